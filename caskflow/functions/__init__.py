@@ -3,7 +3,7 @@
 from caskflow.functions.dates import iso_date, us_date
 from caskflow.functions.names import normalize_name
 from caskflow.functions.numeric import ratio, round_half_away
-from caskflow.functions.sizes import SIZE_RULES, size_litres
+from caskflow.functions.sizes import SIZE_RULES, litres_of, size_litres, size_millilitres
 
 __all__ = [
     "SIZE_RULES",

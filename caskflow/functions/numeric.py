@@ -26,3 +26,27 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def pct(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """``100 * numerator / denominator`` rounded to ``scale``; NULL on a 0 or NULL denominator."""
     return F.round(F.lit(100.0) * ratio(numerator, denominator), scale)
+
+
+def scaled(value: Column, places: int) -> Column:
+    """A value known to have at most ``places`` decimals, as a whole number of 10^-places units."""
+    return F.round(value * F.lit(10.0**places)).cast("long")
+
+
+def exact_mean(units_sum: Column, count: Column, value_places: int, out_places: int) -> Column:
+    """Mean of values held as whole 10^-value_places units, rounded half away from zero.
+
+    ``units_sum`` is the exact (integer) sum of the scaled values and ``count``
+    how many there are. The rounding is done on integers, so a mean that sits
+    exactly on a half unit (3.125 for two margins of 3.12 and 3.13) always goes
+    away from zero, whatever order the values were added in. NULL when
+    ``count`` is 0 or NULL. Exact while |sum| * 10^out_places stays below 2^52.
+    """
+    if out_places >= value_places:
+        num = units_sum * F.lit(10 ** (out_places - value_places))
+        den = count
+    else:
+        num = units_sum
+        den = count * F.lit(10 ** (value_places - out_places))
+    half_up = F.floor((F.abs(num) * 2 + den) / (den * 2))
+    return F.when(den > 0, F.signum(num) * half_up / F.lit(10.0**out_places))

@@ -13,34 +13,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ordered (substrings of the upper-cased label, litres) rules and the default.
-SIZE_RULES: tuple[tuple[tuple[str, ...], float], ...] = (
-    (("1.75L", "1750"), 1.75),
-    (("1L", "1000"), 1.0),
-    (("750",), 0.75),
-    (("500",), 0.5),
-    (("375",), 0.375),
-    (("200",), 0.2),
-    (("100",), 0.1),
+# Ordered (substrings of the upper-cased label, millilitres) rules and the default.
+SIZE_RULES: tuple[tuple[tuple[str, ...], int], ...] = (
+    (("1.75L", "1750"), 1750),
+    (("1L", "1000"), 1000),
+    (("750",), 750),
+    (("500",), 500),
+    (("375",), 375),
+    (("200",), 200),
+    (("100",), 100),
 )
-DEFAULT_LITRES = 0.75
+DEFAULT_MILLILITRES = 750
 
 
-def size_litres(
+def size_millilitres(
     size: Column | str,
-    rules: Sequence[tuple[Sequence[str], float]] = SIZE_RULES,
-    default: float = DEFAULT_LITRES,
+    rules: Sequence[tuple[Sequence[str], int]] = SIZE_RULES,
+    default: int = DEFAULT_MILLILITRES,
 ) -> Column:
-    """Litres per bottle for a size label column, by the ordered substring rules."""
+    """Whole millilitres per bottle for a size label column, by the ordered substring rules.
+
+    Volumes are summed in whole millilitres and turned into litres once, so
+    totals are exact and rounding them to cents-like places never depends on
+    the order of a floating-point sum.
+    """
     label = F.upper(F.col(size) if isinstance(size, str) else size)
     expr = None
-    for needles, litres in rules:
+    for needles, ml in rules:
         cond = None
         for needle in needles:
             hit = label.contains(needle)
             cond = hit if cond is None else (cond | hit)
-        expr = F.when(cond, F.lit(litres)) if expr is None else expr.when(cond, F.lit(litres))
+        expr = F.when(cond, F.lit(ml)) if expr is None else expr.when(cond, F.lit(ml))
     if expr is None:
         return F.lit(default)
     # A NULL label makes every test NULL, so it falls through to the default.
     return expr.otherwise(F.lit(default))
+
+
+def size_litres(size: Column | str) -> Column:
+    """Litres per bottle for a size label column."""
+    return size_millilitres(size) / F.lit(1000.0)
+
+
+def litres_of(units: Column, size: Column | str) -> Column:
+    """Exact litres for ``units`` bottles of a size label: whole millilitres, then litres."""
+    return (units.cast("long") * size_millilitres(size)) / F.lit(1000.0)

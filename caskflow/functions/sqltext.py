@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from caskflow.functions.sizes import DEFAULT_LITRES, SIZE_RULES
+from caskflow.functions.sizes import DEFAULT_MILLILITRES, SIZE_RULES
 
 
 def r(expr: str, scale: int) -> str:
@@ -39,15 +39,42 @@ def order_by(columns: Sequence[str]) -> str:
     return ", ".join(f"{c} ASC NULLS LAST" for c in columns)
 
 
-def size_litres(col: str) -> str:
-    """Litres per bottle by the ordered size-label rules."""
+def size_millilitres(col: str) -> str:
+    """Whole millilitres per bottle by the ordered size-label rules."""
     whens = []
-    for needles, litres in SIZE_RULES:
+    for needles, ml in SIZE_RULES:
         cond = " OR ".join(f"contains(upper({col}), '{n}')" for n in needles)
-        whens.append(f"WHEN {cond} THEN {litres}")
-    return f"(CASE {' '.join(whens)} ELSE {DEFAULT_LITRES} END)"
+        whens.append(f"WHEN {cond} THEN {ml}")
+    return f"(CASE {' '.join(whens)} ELSE {DEFAULT_MILLILITRES} END)"
+
+
+def size_litres(col: str) -> str:
+    """Litres per bottle by the ordered size-label rules."""
+    return f"({size_millilitres(col)} / 1000.0)"
+
+
+def litres_of(units: str, col: str) -> str:
+    """Exact litres for ``units`` bottles: whole millilitres summed first."""
+    return f"(CAST({units} AS BIGINT) * {size_millilitres(col)} / 1000.0)"
 
 
 def pct(num: str, den: str, scale: int = 2) -> str:
     """100 * num / den rounded; NULL when den is 0 or NULL."""
     return f"CASE WHEN ({den}) <> 0 THEN {r(f'100.0 * (({num}) / ({den}))', scale)} END"
+
+
+def exact_mean(units_sum: str, count: str, value_places: int, out_places: int) -> str:
+    """Mean of whole 10^-value_places units, rounded half away from zero with integer division."""
+    if out_places >= value_places:
+        num, den = f"(({units_sum}) * {10 ** (out_places - value_places)})", f"({count})"
+    else:
+        num, den = f"({units_sum})", f"(({count}) * {10 ** (value_places - out_places)})"
+    return (
+        f"CASE WHEN {den} > 0 THEN CAST(sign({num}) * ((2 * abs({num}) + {den}) // (2 * {den})) AS DOUBLE)"
+        f" / {10.0 ** out_places} END"
+    )
+
+
+def scaled(col: str, places: int) -> str:
+    """A value with at most ``places`` decimals as whole 10^-places units."""
+    return f"CAST(round({col} * {10 ** places}) AS BIGINT)"

@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskflow.functions import sqltext as sql
 from caskflow.functions.numeric import pct, ratio, round_half_away
+from caskflow.operators.cleaning import CLEAN_CLOSING_STOCK_SQL, CLEAN_OPENING_STOCK_SQL, CLEAN_PURCHASES_SQL
+from caskflow.operators.costing import COSTED_SALES_SQL
 from caskflow.schemas import COST_KEY, PRODUCT
 
 OVERSTOCK_RATIO = 1.2
@@ -245,3 +248,134 @@ def new_and_dropped_products(opening: DataFrame, closing: DataFrame) -> DataFram
         F.when(F.col("o").isNull(), F.lit("NEW")).otherwise(F.lit("DROPPED")).alias("change"),
         F.coalesce(F.col("c"), F.col("o")).alias("on_hand"),
     )
+
+
+# ------------------------------------------------------ SQL restatements
+_OPEN = f"({CLEAN_OPENING_STOCK_SQL})"
+_CLOSE = f"({CLEAN_CLOSING_STOCK_SQL})"
+_STATUS = (
+    "CASE WHEN end_on_hand = 0 AND beg_on_hand > 0 THEN 'DEPLETED' "
+    f"WHEN end_on_hand > {OVERSTOCK_RATIO} * beg_on_hand THEN 'OVERSTOCKED' ELSE 'STABLE' END"
+)
+
+PRODUCT_PRIMARY_VENDOR_SQL = f"""
+SELECT brand, description, min(vendor_name) AS vendor_name, count(DISTINCT vendor_name) AS vendor_count
+FROM ({CLEAN_PURCHASES_SQL}) WHERE vendor_name IS NOT NULL GROUP BY brand, description"""
+
+INVENTORY_DELTA_SQL = f"""
+WITH o AS (SELECT brand, description, size, sum(on_hand) AS q, avg(price) AS p
+           FROM {_OPEN} WHERE on_hand IS NOT NULL GROUP BY 1, 2, 3),
+     c AS (SELECT brand, description, size, sum(on_hand) AS q, avg(price) AS p
+           FROM {_CLOSE} WHERE on_hand IS NOT NULL GROUP BY 1, 2, 3),
+     v AS (SELECT brand, description, min(vendor_name) AS vendor_name
+           FROM ({CLEAN_PURCHASES_SQL}) WHERE vendor_name IS NOT NULL GROUP BY 1, 2),
+     j AS (SELECT coalesce(o.brand, c.brand) AS brand, coalesce(o.description, c.description) AS description,
+                  coalesce(o.size, c.size) AS size, CAST(coalesce(o.q, 0) AS BIGINT) AS beg_on_hand,
+                  CAST(coalesce(c.q, 0) AS BIGINT) AS end_on_hand, coalesce(o.p, 0) AS bp, coalesce(c.p, 0) AS ep
+           FROM o FULL JOIN c ON o.brand = c.brand AND o.description = c.description AND o.size = c.size)
+SELECT j.brand, j.description, j.size, coalesce(v.vendor_name, 'Unknown') AS vendor_name, beg_on_hand, end_on_hand,
+       end_on_hand - beg_on_hand AS inventory_change, {sql.r('end_on_hand * ep - beg_on_hand * bp', 2)} AS inventory_value_change,
+       {_STATUS} AS stock_status
+FROM j LEFT JOIN v ON j.brand = v.brand AND j.description = v.description
+WHERE beg_on_hand > 0 OR end_on_hand > 0"""
+
+STORE_INVENTORY_DELTA_SQL = f"""
+WITH o AS (SELECT store, brand, description, size, sum(on_hand) AS q FROM {_OPEN}
+           WHERE on_hand IS NOT NULL AND store IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL
+             AND size IS NOT NULL GROUP BY 1, 2, 3, 4),
+     c AS (SELECT store, brand, description, size, sum(on_hand) AS q FROM {_CLOSE}
+           WHERE on_hand IS NOT NULL AND store IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL
+             AND size IS NOT NULL GROUP BY 1, 2, 3, 4),
+     j AS (SELECT coalesce(o.store, c.store) AS store, coalesce(o.brand, c.brand) AS brand,
+                  coalesce(o.description, c.description) AS description, coalesce(o.size, c.size) AS size,
+                  CAST(coalesce(o.q, 0) AS BIGINT) AS beg_on_hand, CAST(coalesce(c.q, 0) AS BIGINT) AS end_on_hand
+           FROM o FULL JOIN c USING (store, brand, description, size))
+SELECT store, brand, description, size, beg_on_hand, end_on_hand, end_on_hand - beg_on_hand AS inventory_change,
+       {_STATUS} AS stock_status
+FROM j WHERE beg_on_hand > 0 OR end_on_hand > 0"""
+
+STORE_STOCK_VALUATION_SQL = f"""
+WITH o AS (SELECT store, count(*) AS n, sum(on_hand) AS u, sum(on_hand * price) AS v
+           FROM {_OPEN} WHERE on_hand IS NOT NULL GROUP BY store),
+     c AS (SELECT store, count(*) AS n, sum(on_hand) AS u, sum(on_hand * price) AS v
+           FROM {_CLOSE} WHERE on_hand IS NOT NULL GROUP BY store)
+SELECT coalesce(o.store, c.store) AS store, coalesce(o.n, 0) AS open_products, coalesce(c.n, 0) AS close_products,
+       CAST(o.u AS BIGINT) AS open_units, CAST(c.u AS BIGINT) AS close_units,
+       {sql.r('o.v', 2)} AS open_value, {sql.r('c.v', 2)} AS close_value,
+       {sql.r(f"coalesce({sql.r('c.v', 2)}, 0) - coalesce({sql.r('o.v', 2)}, 0)", 2)} AS value_change
+FROM o FULL JOIN c ON o.store = c.store"""
+
+INVENTORY_TURNOVER_SQL = f"""
+WITH s AS (SELECT brand, description, size, sum(cost_per_unit * sales_quantity) AS cogs
+           FROM ({COSTED_SALES_SQL}) WHERE brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL
+           GROUP BY 1, 2, 3),
+     o AS (SELECT brand, description, size, sum(on_hand * price) AS v FROM {_OPEN}
+           WHERE on_hand IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL
+           GROUP BY 1, 2, 3),
+     c AS (SELECT brand, description, size, sum(on_hand * price) AS v FROM {_CLOSE}
+           WHERE on_hand IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL
+           GROUP BY 1, 2, 3),
+     k AS (SELECT brand, description, size FROM s UNION SELECT brand, description, size FROM o
+           UNION SELECT brand, description, size FROM c),
+     m AS (SELECT k.brand, k.description, k.size, {sql.r('coalesce(s.cogs, 0)', 2)} AS cogs,
+                  {sql.r('coalesce(o.v, 0)', 2)} AS opening_value, {sql.r('coalesce(c.v, 0)', 2)} AS closing_value
+           FROM k LEFT JOIN s USING (brand, description, size) LEFT JOIN o USING (brand, description, size)
+           LEFT JOIN c USING (brand, description, size))
+SELECT *, CASE WHEN (opening_value + closing_value) / 2 <> 0
+               THEN {sql.r('cogs / ((opening_value + closing_value) / 2)', 2)} END AS turnover
+FROM m"""
+
+SELL_THROUGH_RATE_SQL = f"""
+WITH s AS (SELECT brand, description, size, sum(sales_quantity) AS q FROM retail_sales
+           WHERE brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL GROUP BY 1, 2, 3),
+     o AS (SELECT brand, description, size, sum(on_hand) AS q FROM {_OPEN}
+           WHERE on_hand IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL
+           GROUP BY 1, 2, 3),
+     p AS (SELECT brand, description, size, sum(quantity) AS q FROM ({CLEAN_PURCHASES_SQL})
+           WHERE brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL GROUP BY 1, 2, 3),
+     k AS (SELECT brand, description, size FROM s UNION SELECT brand, description, size FROM o
+           UNION SELECT brand, description, size FROM p),
+     m AS (SELECT k.brand, k.description, k.size, CAST(coalesce(s.q, 0) AS BIGINT) AS units_sold,
+                  CAST(coalesce(o.q, 0) AS BIGINT) AS opening_units, CAST(coalesce(p.q, 0) AS BIGINT) AS units_received
+           FROM k LEFT JOIN s USING (brand, description, size) LEFT JOIN o USING (brand, description, size)
+           LEFT JOIN p USING (brand, description, size))
+SELECT *, opening_units + units_received AS available,
+       CASE WHEN opening_units + units_received > 0
+            THEN {sql.r('100.0 * (units_sold / (opening_units + units_received))', 2)} END AS sell_through_pct
+FROM m"""
+
+DAYS_OF_SUPPLY_SQL = f"""
+WITH e AS (SELECT store, brand, description, size, sum(on_hand) AS end_on_hand FROM {_CLOSE}
+           WHERE on_hand IS NOT NULL AND store IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL
+             AND size IS NOT NULL GROUP BY 1, 2, 3, 4),
+     s AS (SELECT store, brand, description, size, sum(sales_quantity) AS units_sold FROM retail_sales
+           WHERE sales_date IS NOT NULL GROUP BY 1, 2, 3, 4),
+     d AS (SELECT count(DISTINCT sales_date) AS days FROM retail_sales WHERE sales_date IS NOT NULL)
+SELECT e.store, e.brand, e.description, e.size, CAST(e.end_on_hand AS BIGINT) AS end_on_hand,
+       CAST(s.units_sold AS BIGINT) AS units_sold,
+       CASE WHEN s.units_sold > 0 THEN {sql.r('e.end_on_hand / (s.units_sold / d.days)', 1)} END AS days_of_supply
+FROM e LEFT JOIN s USING (store, brand, description, size), d
+WHERE e.end_on_hand > 0"""
+
+DEAD_STOCK_SQL = f"""
+SELECT c.store, c.brand, c.description, c.size, CAST(sum(c.on_hand) AS BIGINT) AS end_on_hand,
+       {sql.r('sum(c.on_hand * c.price)', 2)} AS stock_value
+FROM {_CLOSE} c
+WHERE c.on_hand > 0 AND c.store IS NOT NULL AND c.brand IS NOT NULL AND c.description IS NOT NULL
+  AND c.size IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM retail_sales s WHERE s.store = c.store AND s.brand = c.brand
+                  AND s.description = c.description AND s.size = c.size AND s.sales_quantity > 0)
+GROUP BY 1, 2, 3, 4"""
+
+NEW_AND_DROPPED_PRODUCTS_SQL = f"""
+WITH o AS (SELECT store, brand, description, size, sum(on_hand) AS q FROM {_OPEN}
+           WHERE on_hand > 0 AND store IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL
+             AND size IS NOT NULL GROUP BY 1, 2, 3, 4),
+     c AS (SELECT store, brand, description, size, sum(on_hand) AS q FROM {_CLOSE}
+           WHERE on_hand > 0 AND store IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL
+             AND size IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT coalesce(o.store, c.store) AS store, coalesce(o.brand, c.brand) AS brand,
+       coalesce(o.description, c.description) AS description, coalesce(o.size, c.size) AS size,
+       CASE WHEN o.q IS NULL THEN 'NEW' ELSE 'DROPPED' END AS change, CAST(coalesce(c.q, o.q) AS BIGINT) AS on_hand
+FROM o FULL JOIN c USING (store, brand, description, size)
+WHERE o.q IS NULL OR c.q IS NULL"""

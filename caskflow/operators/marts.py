@@ -10,7 +10,9 @@ distinct counts stay exact because the cube keeps every grain column.
 
 Shared measures: units = sum of ``sales_quantity``; revenue and profit = sums
 of ``sales_dollars`` and ``profit_dollars`` rounded to cents; margin = the
-unweighted mean of the per-line ``margin_pct``, rounded to 2 places.
+unweighted mean of the per-line ``margin_pct``, rounded to 2 places. Line
+margins are whole hundredths, so the mean is taken on their integer sum and
+rounded exactly; a mean sitting on a half hundredth always rounds away from zero.
 """
 
 from __future__ import annotations
@@ -21,22 +23,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
-from caskflow.functions.numeric import ratio, round_half_away
-from caskflow.functions.sizes import size_litres
+from caskflow.functions.numeric import exact_mean, ratio, round_half_away, scaled
+from caskflow.functions.sizes import litres_of
 from caskflow.operators.costing import COSTED_SALES_SQL
 from caskflow.operators.ordering import global_rank
 from caskflow.schemas import PRODUCT, PRODUCT_CLASS
 
 # Finest grain every sales mart can be derived from.
 CUBE_GRAIN = ("brand", "description", "size", "classification", "store", "sale_year", "sale_month")
-MEASURES = ("units", "revenue", "profit", "margin_sum", "margin_n", "price_sum", "price_n", "lines")
+MEASURES = ("units", "revenue", "profit", "margin_cents", "margin_n", "price_sum", "price_n", "lines")
 
 # Loss-maker action labels by rounded margin (the dash is an em dash).
 DROP_LABEL = "DROP — Severe loss, consider discontinuing"
 REVIEW_LABEL = "REVIEW — Renegotiate cost or reprice"
 MONITOR_LABEL = "MONITOR — Minor loss, watch trend"
 SEVERE_MARGIN = -10.0
-OVERSTOCK_RATIO = 1.2
 
 
 # ------------------------------------------------------------------- facts
@@ -53,7 +54,7 @@ def sales_facts(costed: DataFrame) -> DataFrame:
         F.col("sales_quantity").cast("long").alias("units"),
         F.col("sales_dollars").alias("revenue"),
         F.col("profit_dollars").alias("profit"),
-        F.col("margin_pct").alias("margin_sum"),
+        scaled(F.col("margin_pct"), 2).alias("margin_cents"),
         F.col("margin_pct").isNotNull().cast("long").alias("margin_n"),
         F.col("sales_price").alias("price_sum"),
         F.col("sales_price").isNotNull().cast("long").alias("price_n"),
@@ -79,7 +80,7 @@ def profit(name: str = "total_profit_dollars") -> Column:
 
 
 def margin(name: str = "avg_margin_pct") -> Column:
-    return round_half_away(ratio(F.sum("margin_sum"), F.sum("margin_n")), 2).alias(name)
+    return exact_mean(F.sum("margin_cents"), F.sum("margin_n"), 2, 2).alias(name)
 
 
 def lines(name: str = "transaction_count") -> Column:
@@ -113,7 +114,7 @@ def sales_enriched(facts: DataFrame) -> DataFrame:
         revenue("sales_dollars"),
         profit("profit_dollars"),
     )
-    volume = round_half_away(F.col("sales_quantity") * size_litres("size"), 2)
+    volume = round_half_away(litres_of(F.col("sales_quantity"), "size"), 2)
     return agg.withColumn("volume", volume)
 
 
@@ -306,10 +307,11 @@ def kpi_totals_filtered(
 
 # ------------------------------------------------------ SQL restatements
 _CS = f"WITH cs AS ({COSTED_SALES_SQL})"
+_MARGIN = sql.exact_mean(f"sum({sql.scaled('margin_pct', 2)})", "count(margin_pct)", 2, 2)
 _UNITS = "CAST(sum(sales_quantity) AS BIGINT)"
 _MEASURES = (
     f"{_UNITS} AS total_units_sold, {sql.r('sum(sales_dollars)', 2)} AS total_revenue, "
-    f"{sql.r('sum(profit_dollars)', 2)} AS total_profit_dollars, {sql.r('avg(margin_pct)', 2)} AS avg_margin_pct"
+    f"{sql.r('sum(profit_dollars)', 2)} AS total_profit_dollars, {_MARGIN} AS avg_margin_pct"
 )
 
 
@@ -325,7 +327,7 @@ FROM ({base}) WHERE total_units_sold > 0"""
 SALES_ENRICHED_SQL = f"""{_CS}
 SELECT brand, description, size, classification, store, {_UNITS} AS sales_quantity,
        {sql.r('sum(sales_dollars)', 2)} AS sales_dollars, {sql.r('sum(profit_dollars)', 2)} AS profit_dollars,
-       {sql.r(f"{_UNITS} * {sql.size_litres('size')}", 2)} AS volume
+       {sql.r(sql.litres_of(_UNITS, 'size'), 2)} AS volume
 FROM cs GROUP BY brand, description, size, classification, store"""
 
 PRODUCT_PROFITABILITY_SQL = f"""{_CS}
@@ -360,7 +362,7 @@ SALES_TIME_SERIES_SQL = f"""{_CS}
 SELECT CAST(year(sales_date) AS INTEGER) AS sale_year, CAST(month(sales_date) AS INTEGER) AS sale_month,
        monthname(min(sales_date)) AS sale_month_name,
        {sql.r('sum(sales_dollars)', 2)} AS monthly_revenue, {sql.r('sum(profit_dollars)', 2)} AS monthly_profit,
-       {sql.r('avg(margin_pct)', 2)} AS avg_margin_pct, {_UNITS} AS total_units_sold,
+       {_MARGIN} AS avg_margin_pct, {_UNITS} AS total_units_sold,
        count(DISTINCT brand) AS active_brands, count(DISTINCT store) AS active_stores,
        count(*) AS transaction_count
 FROM cs WHERE sales_date IS NOT NULL GROUP BY 1, 2"""
@@ -368,13 +370,13 @@ FROM cs WHERE sales_date IS NOT NULL GROUP BY 1, 2"""
 SIZE_ANALYSIS_SQL = f"""{_CS}
 SELECT size, count(DISTINCT description) AS unique_skus, count(DISTINCT brand) AS unique_brands,
        {_UNITS} AS total_units_sold, {sql.r('sum(profit_dollars)', 2)} AS total_profit_dollars,
-       {sql.r('avg(margin_pct)', 2)} AS avg_margin_pct, {sql.r('avg(sales_price)', 2)} AS avg_selling_price
+       {_MARGIN} AS avg_margin_pct, {sql.r('avg(sales_price)', 2)} AS avg_selling_price
 FROM cs WHERE size IS NOT NULL GROUP BY size"""
 
 CLASSIFICATION_PERFORMANCE_SQL = f"""{_CS}
 SELECT classification, count(DISTINCT brand) AS unique_brands, count(DISTINCT description) AS unique_skus,
        {_UNITS} AS total_units_sold, {sql.r('sum(sales_dollars)', 2)} AS total_revenue,
-       {sql.r('sum(profit_dollars)', 2)} AS total_profit_dollars, {sql.r('avg(margin_pct)', 2)} AS overall_margin_pct
+       {sql.r('sum(profit_dollars)', 2)} AS total_profit_dollars, {_MARGIN} AS overall_margin_pct
 FROM cs WHERE classification IS NOT NULL GROUP BY classification"""
 
 TOP_PRODUCTS_BY_PROFIT_SQL = f"""

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskflow.functions.numeric import pct, round_half_away
-from caskflow.operators.cleaning import filtered_purchases
+from caskflow.functions import sqltext as sql
+from caskflow.functions.numeric import exact_mean, pct, round_half_away, scaled
+from caskflow.operators.cleaning import (
+    CLEAN_PRICE_LIST_SQL,
+    CLEAN_PURCHASES_SQL,
+    CLEAN_VENDOR_INVOICES_SQL,
+    filtered_purchases,
+)
+from caskflow.operators.costing import COST_PURCHASES_SQL
 from caskflow.operators.marts import top_n
 from caskflow.schemas import COST_KEY, PURCHASE_KEY
 
@@ -25,8 +32,10 @@ def vendor_performance(costed_purchases: DataFrame) -> DataFrame:
             F.countDistinct("brand").alias("brands_supplied"),
             F.countDistinct("description").alias("skus_supplied"),
             _spend().alias("total_purchase_spend"),
-            round_half_away(F.avg("cost_per_unit"), 2).alias("avg_cost_per_unit"),
-            round_half_away(F.avg(lead), 1).alias("avg_lead_time_days"),
+            exact_mean(F.sum(scaled(F.col("cost_per_unit"), 4)), F.count("cost_per_unit"), 4, 2).alias(
+                "avg_cost_per_unit"
+            ),
+            exact_mean(F.sum(lead), F.count(lead), 0, 1).alias("avg_lead_time_days"),
             F.count(F.lit(1)).alias("total_po_count"),
         )
     )
@@ -122,7 +131,7 @@ def vendor_payment_days(clean_invoices: DataFrame, late_after_days: int = 30) ->
     paid = clean_invoices.filter(F.col("invoice_date").isNotNull() & F.col("pay_date").isNotNull())
     agg = paid.groupBy("vendor_number").agg(
         F.count(F.lit(1)).alias("paid_invoices"),
-        round_half_away(F.avg(days), 1).alias("avg_days_to_pay"),
+        exact_mean(F.sum(days), F.count(days), 0, 1).alias("avg_days_to_pay"),
         F.max(days).alias("max_days_to_pay"),
         F.sum((days > late_after_days).cast("long")).alias("__late"),
     )
@@ -223,3 +232,103 @@ def vendor_brand_pairs(clean_purchases: DataFrame) -> DataFrame:
         .select("vendor_number", "brand")
         .distinct()
     )
+
+
+# ------------------------------------------------------ SQL restatements
+_CP = f"({COST_PURCHASES_SQL})"
+_SPEND = sql.r("sum(cost_per_unit * quantity)", 2)
+
+VENDOR_PERFORMANCE_SQL = f"""
+SELECT vendor_name, count(DISTINCT brand) AS brands_supplied, count(DISTINCT description) AS skus_supplied,
+       {_SPEND} AS total_purchase_spend,
+       {sql.exact_mean(f"sum({sql.scaled('cost_per_unit', 4)})", "count(cost_per_unit)", 4, 2)} AS avg_cost_per_unit,
+       {sql.exact_mean("sum(receiving_date - po_date)", "count(receiving_date - po_date)", 0, 1)} AS avg_lead_time_days,
+       count(*) AS total_po_count
+FROM {_CP} WHERE vendor_name IS NOT NULL GROUP BY vendor_name"""
+
+TOP_VENDORS_BY_SPEND_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_purchase_spend DESC NULLS LAST, vendor_name ASC) AS INTEGER) AS position,
+       vendor_name, total_purchase_spend, avg_lead_time_days, total_po_count
+FROM ({VENDOR_PERFORMANCE_SQL})
+QUALIFY position <= 10"""
+
+VENDOR_MONTHLY_SPEND_SQL = f"""
+SELECT vendor_number, CAST(year(receiving_date) AS INTEGER) AS receive_year,
+       CAST(month(receiving_date) AS INTEGER) AS receive_month, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units, {_SPEND} AS spend, count(DISTINCT po_number) AS orders
+FROM {_CP} WHERE receiving_date IS NOT NULL AND vendor_number IS NOT NULL GROUP BY 1, 2, 3"""
+
+VENDOR_PRODUCT_SPEND_SQL = f"""
+SELECT vendor_number, brand, description, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       {_SPEND} AS spend, {sql.r('avg(purchase_price)', 4)} AS avg_paid_price,
+       min(receiving_date) AS first_received, max(receiving_date) AS last_received
+FROM {_CP} GROUP BY 1, 2, 3"""
+
+INVOICE_PURCHASE_RECONCILIATION_SQL = f"""
+WITH i AS (SELECT vendor_number, po_number, CAST(sum(quantity) AS BIGINT) AS q, {sql.r('sum(dollars)', 2)} AS d
+           FROM ({CLEAN_VENDOR_INVOICES_SQL}) GROUP BY 1, 2),
+     l AS (SELECT vendor_number, po_number, CAST(sum(quantity) AS BIGINT) AS q, {sql.r('sum(dollars)', 2)} AS d
+           FROM ({CLEAN_PURCHASES_SQL}) GROUP BY 1, 2)
+SELECT coalesce(i.vendor_number, l.vendor_number) AS vendor_number, coalesce(i.po_number, l.po_number) AS po_number,
+       i.q AS invoice_quantity, i.d AS invoice_dollars, l.q AS line_quantity, l.d AS line_dollars,
+       CASE WHEN l_present IS NULL THEN 'NO_LINES'
+            WHEN i_present IS NULL THEN 'NO_INVOICE'
+            WHEN i.q = l.q AND abs(i.d - l.d) <= 0.010001 THEN 'MATCH'
+            ELSE 'MISMATCH' END AS status
+FROM (SELECT *, true AS i_present FROM i) i
+FULL JOIN (SELECT *, true AS l_present FROM l) l
+  ON i.vendor_number = l.vendor_number AND i.po_number = l.po_number"""
+
+VENDOR_FREIGHT_SHARE_SQL = f"""
+SELECT vendor_number, count(*) AS invoice_count, {sql.r('sum(dollars)', 2)} AS total_dollars,
+       {sql.r('sum(freight)', 2)} AS total_freight, {sql.pct('sum(freight)', 'sum(dollars)')} AS freight_pct
+FROM ({CLEAN_VENDOR_INVOICES_SQL}) GROUP BY vendor_number"""
+
+VENDOR_PAYMENT_DAYS_SQL = f"""
+SELECT vendor_number, count(*) AS paid_invoices,
+       {sql.exact_mean("sum(pay_date - invoice_date)", "count(*)", 0, 1)} AS avg_days_to_pay,
+       CAST(max(pay_date - invoice_date) AS INTEGER) AS max_days_to_pay,
+       {sql.pct('count(*) FILTER (WHERE pay_date - invoice_date > 30)', 'count(*)')} AS late_share_pct
+FROM ({CLEAN_VENDOR_INVOICES_SQL}) WHERE invoice_date IS NOT NULL AND pay_date IS NOT NULL GROUP BY vendor_number"""
+
+VENDOR_NAME_VARIANTS_SQL = """
+WITH p AS (SELECT vendor_number, vendor_name FROM purchase_lines
+           UNION ALL SELECT vendor_number, vendor_name FROM vendor_invoices)
+SELECT vendor_number, count(DISTINCT vendor_name) AS name_count,
+       count(DISTINCT upper(trim(vendor_name))) AS trimmed_upper_count,
+       list_sort(list(DISTINCT vendor_name)) AS names, count(*) AS lines
+FROM p WHERE vendor_number IS NOT NULL AND vendor_name IS NOT NULL
+GROUP BY vendor_number HAVING count(DISTINCT vendor_name) >= 2"""
+
+LIST_VS_PAID_PRICE_SQL = f"""
+WITH p AS (SELECT brand, description, avg(purchase_price) AS a, count(*) AS lines
+           FROM ({CLEAN_PURCHASES_SQL}) GROUP BY 1, 2)
+SELECT l.brand, l.description, l.price AS list_price, {sql.r('p.a', 4)} AS avg_paid, p.lines,
+       {sql.pct('l.price - p.a', 'p.a')} AS gap_pct
+FROM ({CLEAN_PRICE_LIST_SQL}) l JOIN p ON l.brand = p.brand AND l.description = p.description"""
+
+PURCHASED_NEVER_SOLD_SQL = f"""
+SELECT brand, description, CAST(sum(quantity) AS BIGINT) AS units_received, {_SPEND} AS spend,
+       count(DISTINCT vendor_number) AS vendors
+FROM {_CP} p
+WHERE brand IS NOT NULL AND description IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM retail_sales s WHERE s.brand = p.brand AND s.description = p.description)
+GROUP BY 1, 2"""
+
+PRICE_LIST_CONFLICTS_SQL = f"""
+SELECT brand, description, count(*) AS rows, count(DISTINCT price) AS distinct_prices, min(price) AS min_price,
+       max(price) AS max_price, {sql.pct('max(price) - min(price)', 'min(price)')} AS spread_pct
+FROM price_list WHERE brand IS NOT NULL AND description IS NOT NULL AND price > 0
+GROUP BY 1, 2 HAVING count(DISTINCT price) >= 2"""
+
+PURCHASE_DUPLICATE_KEYS_SQL = f"""
+WITH f AS (SELECT *, {sql.us_date('receiving_date')} AS rd FROM purchase_lines WHERE brand IS NOT NULL AND quantity > 0)
+SELECT vendor_number, po_number, brand, description, rd AS receiving_date, row_count, distinct_quantities,
+       row_count - distinct_rows AS exact_repeats
+FROM (SELECT vendor_number, po_number, brand, description, rd, count(*) AS row_count,
+             count(DISTINCT quantity) AS distinct_quantities,
+             count(DISTINCT (inventory_id, store, brand, description, size, vendor_number, vendor_name, po_number,
+                             po_date, receiving_date, invoice_date, pay_date, purchase_price, quantity, dollars,
+                             classification)) AS distinct_rows
+      FROM f GROUP BY vendor_number, po_number, brand, description, rd)
+WHERE row_count > 1"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caskflow.functions import sqltext as sql
 from caskflow.functions.dates import iso_date, us_date
 from caskflow.operators import cleaning
 from caskflow.schemas import INVOICE_KEY, PRICE_KEY, PURCHASE_KEY, REQUIRED_COLUMNS, STOCK_KEY
@@ -195,3 +196,82 @@ def purchase_quarantine(purchase_lines: DataFrame, key: tuple[str, ...] = PURCHA
     )
     restored = [F.col(f"__raw_{c}").alias(c) if f"__raw_{c}" in parsed.columns else F.col(c) for c in columns]
     return out.select(*restored, "reason")
+
+
+# ------------------------------------------------------ SQL restatements
+DATE_TEXT_PARSING_SQL = f"""
+WITH t AS (SELECT unnest([po_date, receiving_date, invoice_date, pay_date]) AS date_text FROM purchase_lines
+           UNION ALL SELECT unnest([invoice_date, po_date, pay_date]) FROM vendor_invoices)
+SELECT date_text, count(*) AS occurrences, {sql.us_date('date_text')} AS parsed_date
+FROM t WHERE date_text IS NOT NULL GROUP BY date_text"""
+
+_PURCHASE_INPUT = (
+    "inventory_id, store, brand, description, size, vendor_number, vendor_name, po_number, po_date, receiving_date, "
+    "invoice_date, pay_date, purchase_price, quantity, dollars, classification"
+)
+
+PURCHASE_QUARANTINE_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN brand IS NULL THEN 'NULL_BRAND'
+                          WHEN quantity IS NULL OR quantity <= 0 THEN 'QUANTITY_NOT_POSITIVE' END AS reason
+           FROM purchase_lines),
+     d AS (SELECT *, row_number() OVER (PARTITION BY vendor_number, po_number, brand, description,
+                                                     {sql.us_date('receiving_date')}
+                                        ORDER BY {sql.order_by(_PURCHASE_INPUT.split(', '))}) AS rn
+           FROM s WHERE reason IS NULL)
+SELECT {_PURCHASE_INPUT}, reason FROM s WHERE reason IS NOT NULL
+UNION ALL
+SELECT {_PURCHASE_INPUT}, 'DUPLICATE' FROM d WHERE rn > 1"""
+
+
+def _bad_sql(parsers: dict[str, str]) -> str:
+    return " OR ".join(f"({c} IS NOT NULL AND {p} IS NULL)" for c, p in parsers.items()) or "false"
+
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        "SELECT 'retail_sales' AS dataset, count(*) AS rows_in, 0 AS missing_required, 0 AS not_positive, "
+        "0 AS bad_dates, 0 AS duplicates_dropped, count(*) AS rows_out FROM retail_sales",
+        f"""SELECT * FROM (WITH x AS (SELECT *, CASE WHEN brand IS NULL THEN 1 WHEN NOT coalesce(quantity > 0, false)
+                                    THEN 2 ELSE 3 END AS st,
+                                    {_bad_sql({c: sql.us_date(c) for c in ('po_date', 'receiving_date', 'invoice_date')})} AS bad,
+                                    {sql.us_date('receiving_date')} AS rd FROM purchase_lines)
+    SELECT 'purchase_lines' AS dataset, count(*) AS rows_in, count(*) FILTER (WHERE st = 1) AS missing_required,
+           count(*) FILTER (WHERE st = 2) AS not_positive, count(*) FILTER (WHERE bad) AS bad_dates,
+           count(*) FILTER (WHERE st = 3)
+             - (SELECT count(*) FROM (SELECT DISTINCT vendor_number, po_number, brand, description, rd FROM x WHERE st = 3))
+             AS duplicates_dropped,
+           (SELECT count(*) FROM (SELECT DISTINCT vendor_number, po_number, brand, description, rd FROM x WHERE st = 3))
+             AS rows_out
+    FROM x)""",
+        f"""SELECT * FROM (WITH x AS (SELECT *, CASE WHEN brand IS NULL OR description IS NULL THEN 1
+                                    WHEN NOT coalesce(price > 0, false) THEN 2 ELSE 3 END AS st FROM price_list)
+    SELECT 'price_list' AS dataset, count(*) AS rows_in, count(*) FILTER (WHERE st = 1) AS missing_required,
+           count(*) FILTER (WHERE st = 2) AS not_positive, 0 AS bad_dates,
+           count(*) FILTER (WHERE st = 3)
+             - (SELECT count(*) FROM (SELECT DISTINCT brand, description FROM x WHERE st = 3)) AS duplicates_dropped,
+           (SELECT count(*) FROM (SELECT DISTINCT brand, description FROM x WHERE st = 3)) AS rows_out
+    FROM x)""",
+        *[
+            f"""SELECT * FROM (WITH x AS (SELECT *, CASE WHEN inventory_id IS NULL OR brand IS NULL THEN 1
+                                    WHEN NOT coalesce(price > 0, false) THEN 2 ELSE 3 END AS st,
+                                    {_bad_sql({d: sql.iso_date(d)})} AS bad FROM {t})
+    SELECT '{t}' AS dataset, count(*) AS rows_in, count(*) FILTER (WHERE st = 1) AS missing_required,
+           count(*) FILTER (WHERE st = 2) AS not_positive, count(*) FILTER (WHERE bad) AS bad_dates,
+           count(*) FILTER (WHERE st = 3)
+             - (SELECT count(*) FROM (SELECT DISTINCT inventory_id FROM x WHERE st = 3)) AS duplicates_dropped,
+           (SELECT count(*) FROM (SELECT DISTINCT inventory_id FROM x WHERE st = 3)) AS rows_out
+    FROM x)"""
+            for t, d in (("stock_open", "start_date"), ("stock_close", "end_date"))
+        ],
+        f"""SELECT * FROM (WITH x AS (SELECT *, CASE WHEN po_number IS NULL THEN 1 ELSE 3 END AS st,
+                                    {_bad_sql({c: sql.us_date(c) for c in ('invoice_date', 'pay_date')})} AS bad,
+                                    {sql.us_date('invoice_date')} AS idt FROM vendor_invoices)
+    SELECT 'vendor_invoices' AS dataset, count(*) AS rows_in, count(*) FILTER (WHERE st = 1) AS missing_required,
+           0 AS not_positive, count(*) FILTER (WHERE bad) AS bad_dates,
+           count(*) FILTER (WHERE st = 3)
+             - (SELECT count(*) FROM (SELECT DISTINCT vendor_number, po_number, idt FROM x WHERE st = 3))
+             AS duplicates_dropped,
+           (SELECT count(*) FROM (SELECT DISTINCT vendor_number, po_number, idt FROM x WHERE st = 3)) AS rows_out
+    FROM x)""",
+    ]
+)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskflow.functions.numeric import pct, ratio, round_half_away
-from caskflow.functions.sizes import size_litres
+from caskflow.functions import sqltext as sql
+from caskflow.functions.numeric import exact_mean, pct, ratio, round_half_away, scaled
+from caskflow.operators.costing import COSTED_SALES_SQL, PURCHASE_COST_LOOKUP_SQL
+from caskflow.functions.sizes import litres_of, size_litres, size_millilitres
 from caskflow.operators.ordering import global_rank, ordered_prefix
 from caskflow.schemas import COST_KEY, PRODUCT
 
@@ -37,7 +39,7 @@ def monthly_store_sales(costed: DataFrame) -> DataFrame:
         F.sum("sales_quantity").alias("total_units_sold"),
         round_half_away(F.sum("sales_dollars"), 2).alias("total_revenue"),
         round_half_away(F.sum("profit_dollars"), 2).alias("total_profit_dollars"),
-        round_half_away(F.avg("margin_pct"), 2).alias("avg_margin_pct"),
+        exact_mean(F.sum(scaled(F.col("margin_pct"), 2)), F.count("margin_pct"), 2, 2).alias("avg_margin_pct"),
     )
 
 
@@ -145,7 +147,7 @@ def store_size_mix(sales: DataFrame) -> DataFrame:
         "store",
         "size",
         "units",
-        round_half_away(F.col("units") * size_litres("size"), 3).alias("litres"),
+        round_half_away(litres_of(F.col("units"), "size"), 3).alias("litres"),
         pct(F.col("units"), store_units).alias("unit_share_pct"),
     )
 
@@ -176,7 +178,7 @@ def excise_tax_by_month(sales: DataFrame) -> DataFrame:
     rows = _year_month(_dated(sales))
     return rows.groupBy("sale_year", "sale_month", "classification").agg(
         round_half_away(F.sum("excise_tax"), 2).alias("tax"),
-        round_half_away(F.sum(F.col("sales_quantity") * size_litres("size")), 2).alias("litres"),
+        round_half_away(F.sum(F.col("sales_quantity").cast("long") * size_millilitres("size")) / F.lit(1000.0), 2).alias("litres"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -230,3 +232,98 @@ def abc_revenue_classes(
         F.round(F.lit(100.0) * ratio(F.col("__cum"), F.lit(total)), 4).alias("cum_share_pct"),
         cls.alias("abc_class"),
     )
+
+
+# ------------------------------------------------------ SQL restatements
+_YM = "CAST(year(sales_date) AS INTEGER) AS sale_year, CAST(month(sales_date) AS INTEGER) AS sale_month"
+
+SIZE_LITRES_SQL = f"SELECT DISTINCT size, {sql.size_litres('size')} AS litres FROM retail_sales"
+
+MONTHLY_STORE_SALES_SQL = f"""
+SELECT store, {_YM}, count(*) AS transaction_count, CAST(sum(sales_quantity) AS BIGINT) AS total_units_sold,
+       {sql.r('sum(sales_dollars)', 2)} AS total_revenue, {sql.r('sum(profit_dollars)', 2)} AS total_profit_dollars,
+       {sql.exact_mean(f"sum({sql.scaled('margin_pct', 2)})", "count(margin_pct)", 2, 2)} AS avg_margin_pct
+FROM ({COSTED_SALES_SQL}) WHERE sales_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+MONTHLY_PRODUCT_PROFIT_SQL = f"""
+SELECT brand, description, size, {_YM}, CAST(sum(sales_quantity) AS BIGINT) AS total_units_sold,
+       {sql.r('sum(sales_dollars)', 2)} AS total_revenue, {sql.r('sum(profit_dollars)', 2)} AS total_profit_dollars,
+       count(*) AS transaction_count
+FROM ({COSTED_SALES_SQL}) WHERE sales_date IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
+
+BRAND_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS (SELECT brand, {_YM}, {sql.r('sum(sales_dollars)', 2)} AS revenue FROM retail_sales
+           WHERE brand IS NOT NULL AND sales_date IS NOT NULL GROUP BY 1, 2, 3),
+     p AS (SELECT *, lag(revenue) OVER (PARTITION BY brand ORDER BY sale_year, sale_month) AS prev_revenue FROM m)
+SELECT brand, sale_year, sale_month, revenue, prev_revenue, {sql.r('revenue - prev_revenue', 2)} AS change,
+       {sql.pct('revenue - prev_revenue', 'prev_revenue')} AS change_pct
+FROM p"""
+
+STORE_REVENUE_SHARE_SQL = f"""
+WITH s AS (SELECT store, sum(sales_dollars) AS raw FROM retail_sales WHERE store IS NOT NULL GROUP BY store),
+     t AS (SELECT sum(raw) AS total FROM s)
+SELECT store, {sql.r('raw', 2)} AS revenue, {sql.pct('raw', 'total', 4)} AS share_pct,
+       CAST(row_number() OVER (ORDER BY {sql.r('raw', 2)} DESC NULLS LAST, store) AS INTEGER) AS revenue_rank
+FROM s, t"""
+
+STORE_MONTH_RANK_SQL = f"""
+WITH m AS (SELECT {_YM}, store, {sql.r('sum(sales_dollars)', 2)} AS revenue FROM retail_sales
+           WHERE store IS NOT NULL AND sales_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT sale_year, sale_month, store, revenue,
+       CAST(rank() OVER (PARTITION BY sale_year, sale_month ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS month_rank,
+       count(*) OVER (PARTITION BY sale_year, sale_month) AS stores_in_month
+FROM m"""
+
+DAILY_STORE_SALES_SQL = f"""
+SELECT store, sales_date, count(*) AS line_count, CAST(sum(sales_quantity) AS BIGINT) AS units,
+       {sql.r('sum(sales_dollars)', 2)} AS revenue,
+       CAST(coalesce(-sum(sales_quantity) FILTER (WHERE sales_quantity < 0), 0) AS BIGINT) AS returns_units
+FROM retail_sales WHERE sales_date IS NOT NULL GROUP BY 1, 2"""
+
+STORE_CLASS_MIX_SQL = f"""
+WITH c AS (SELECT store, classification, sum(sales_dollars) AS raw, CAST(sum(sales_quantity) AS BIGINT) AS units
+           FROM retail_sales WHERE store IS NOT NULL AND classification IS NOT NULL GROUP BY 1, 2)
+SELECT store, classification, {sql.r('raw', 2)} AS revenue, units,
+       {sql.pct('raw', 'sum(raw) OVER (PARTITION BY store)')} AS share_pct
+FROM c"""
+
+STORE_SIZE_MIX_SQL = f"""
+WITH c AS (SELECT store, size, CAST(sum(sales_quantity) AS BIGINT) AS units FROM retail_sales
+           WHERE store IS NOT NULL GROUP BY 1, 2)
+SELECT store, size, units, {sql.r(sql.litres_of('units', 'size'), 3)} AS litres,
+       {sql.pct('units', 'sum(units) OVER (PARTITION BY store)')} AS unit_share_pct
+FROM c"""
+
+SALES_RETURNS_SQL = f"""
+SELECT store, {_YM}, count(*) FILTER (WHERE sales_quantity < 0) AS return_lines,
+       CAST(-sum(sales_quantity) FILTER (WHERE sales_quantity < 0) AS BIGINT) AS returned_units,
+       {sql.r('-sum(sales_dollars) FILTER (WHERE sales_quantity < 0)', 2)} AS refunded,
+       {sql.pct('count(*) FILTER (WHERE sales_quantity < 0)', 'count(*)')} AS return_rate_pct
+FROM retail_sales WHERE sales_date IS NOT NULL GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE sales_quantity < 0) > 0"""
+
+EXCISE_TAX_BY_MONTH_SQL = f"""
+SELECT {_YM}, classification, {sql.r('sum(excise_tax)', 2)} AS tax,
+       {sql.r(f"sum(CAST(sales_quantity AS BIGINT) * {sql.size_millilitres('size')}) / 1000.0", 2)} AS litres, count(*) AS lines
+FROM retail_sales WHERE sales_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+COST_FALLBACK_REPORT_SQL = f"""
+WITH f AS (SELECT s.*, c.brand IS NULL AS fb FROM retail_sales s
+           LEFT JOIN ({PURCHASE_COST_LOOKUP_SQL}) c ON s.brand = c.brand AND s.description = c.description)
+SELECT classification, count(*) AS sales_rows, count(*) FILTER (WHERE fb) AS fallback_rows,
+       {sql.r('sum(sales_dollars) FILTER (WHERE fb)', 2)} AS fallback_revenue,
+       {sql.pct('count(*) FILTER (WHERE fb)', 'count(*)')} AS fallback_row_pct,
+       count(DISTINCT (brand, description)) FILTER (WHERE fb AND brand IS NOT NULL AND description IS NOT NULL)
+         AS fallback_products
+FROM f GROUP BY classification"""
+
+ABC_REVENUE_CLASSES_SQL = f"""
+WITH p AS (SELECT brand, description, size, sum(sales_dollars) AS rev FROM retail_sales
+           WHERE brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL GROUP BY 1, 2, 3
+           HAVING sum(sales_dollars) > 0),
+     c AS (SELECT *, sum(rev) OVER (ORDER BY rev DESC, brand, description, size
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+                  sum(rev) OVER () AS total FROM p)
+SELECT brand, description, size, {sql.r('rev', 2)} AS revenue, {sql.r('100.0 * (cum / total)', 4)} AS cum_share_pct,
+       CASE WHEN cum - rev < 0.8 * total THEN 'A' WHEN cum - rev < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM c"""
