@@ -15,6 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import cleaning, costing, inventory, marts, purchasing, quality, sales_reports
+from caskflow.plans import export, incremental, refresh
+from caskflow.schemas import EXTRACTS
+from caskflow.streaming import purchasing as stream_purchasing
+from caskflow.streaming import sales as stream_sales
+from caskflow.streaming.sales import StreamPaths
+from caskflow.streaming.sources import extract_glob
 from caskflow.session import new_run_dir
 from caskflow.sources.extracts import Extracts, read_extract, read_extracts
 from caskflow.sources.lake import SILVER, Lake
@@ -345,3 +351,113 @@ def purchased_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_list_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.price_list_conflicts(read_extract(spark, source_dir, "price_list"))
+
+
+# ------------------------------------------------------------ layer plans
+def _raw_declared(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: refresh.read_declared(spark, source_dir, name) for name in EXTRACTS}
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the six extracts as bronze tables and report rows and columns stored."""
+    return refresh.bronze_ingest(spark, source_dir, _lake(spark, "bronze_ingest"))
+
+
+def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the six extracts into silver tables and report rows stored."""
+    return refresh.silver_refresh(spark, _raw_declared(spark, source_dir), _lake(spark, "silver_refresh"))
+
+
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build silver from the extracts, then publish the ten marts and report rows and columns."""
+    lake = _lake(spark, "gold_refresh")
+    refresh.silver_refresh(spark, _raw_declared(spark, source_dir), lake)
+    return refresh.gold_refresh(spark, lake)
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw extracts through bronze, silver and gold; one row per stored table."""
+    return refresh.full_refresh(spark, source_dir, _lake(spark, "full_refresh"))
+
+
+def layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the marts, then audit them: rows and columns per mart and a total."""
+    lake = _lake(spark, "layer_summary")
+    refresh.silver_refresh(spark, _raw_declared(spark, source_dir), lake)
+    refresh.gold_refresh(spark, lake)
+    return refresh.layer_summary(spark, lake)
+
+
+def partitioned_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Costed sales written partitioned by sale year and month, summarised from the written folder."""
+    lake = _lake(spark, "partitioned_sales_export")
+    path = lake.path("gold", "costed_sales_by_month")
+    export.write_partitioned_sales(Chain(spark, source_dir).costed_sales(), path)
+    return export.partition_summary(export.read_partitioned_sales(spark, path))
+
+
+def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product profitability folded in month by month, read back after the last batch."""
+    chain = Chain(spark, source_dir)
+    return incremental.incremental_refresh(
+        spark, chain.sales(), chain.lookup(), new_run_dir(spark, "incremental_mart_refresh")
+    )
+
+
+# --------------------------------------------------------------- streaming
+def _stream_paths(spark: SparkSession, source_dir: str, name: str, job: str) -> StreamPaths:
+    run = new_run_dir(spark, job)
+    return StreamPaths(extract_glob(source_dir, name), f"{run}/sink", f"{run}/checkpoint")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def streaming_costed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the sale lines through costing into an append-only sink; return the sink's rows."""
+    paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_costed_sales")
+    _run(stream_sales.costed_sales(spark, paths, Chain(spark, source_dir).lookup()))
+    return stream_sales.read_costed_sales(spark, paths.sink)
+
+
+def streaming_daily_store_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the sale lines into per-store daily totals; return the table after the stream."""
+    paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_daily_store_totals")
+    _run(stream_sales.daily_store_totals(spark, paths))
+    return stream_sales.read_table(spark, paths.sink)
+
+
+def streaming_weekly_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the sale lines into per-store weekly totals, late lines included."""
+    paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_weekly_store_sales")
+    _run(stream_sales.weekly_store_sales(spark, paths))
+    return stream_sales.read_table(spark, paths.sink)
+
+
+def streaming_weekly_sales_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the sale lines into per-store weekly totals, dropping lines beyond the lateness bound."""
+    paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_weekly_sales_watermarked")
+    _run(stream_sales.weekly_sales_watermarked(spark, paths))
+    return stream_sales.read_table(spark, paths.sink)
+
+
+def streaming_running_store_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream costed sale lines into a running store scorecard; return it after the stream."""
+    paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_running_store_kpis")
+    _run(stream_sales.running_store_kpis(spark, paths, Chain(spark, source_dir).lookup()))
+    return stream_sales.read_store_kpis(spark, paths.sink)
+
+
+def streaming_purchase_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream purchase lines into the purchases table by order-line key; return the table."""
+    paths = _stream_paths(spark, source_dir, "purchase_lines", "streaming_purchase_upsert")
+    _run(stream_purchasing.purchase_upsert(spark, paths))
+    return stream_sales.read_table(spark, paths.sink)
+
+
+def streaming_invoice_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream vendor invoices, keeping the first copy of each; return the kept rows."""
+    paths = _stream_paths(spark, source_dir, "vendor_invoices", "streaming_invoice_dedupe")
+    _run(stream_purchasing.invoice_dedupe(spark, paths))
+    return stream_purchasing.read_deduped_invoices(spark, paths.sink)
