@@ -14,7 +14,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskflow.operators import cleaning, costing, inventory, marts, purchasing, quality, sales_reports
+from caskflow.operators import (
+    analytics,
+    cleaning,
+    costing,
+    graph,
+    inventory,
+    marts,
+    purchasing,
+    quality,
+    sales_reports,
+    sketches,
+)
 from caskflow.plans import export, incremental, refresh
 from caskflow.schemas import EXTRACTS
 from caskflow.streaming import purchasing as stream_purchasing
@@ -461,3 +472,45 @@ def streaming_invoice_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = _stream_paths(spark, source_dir, "vendor_invoices", "streaming_invoice_dedupe")
     _run(stream_purchasing.invoice_dedupe(spark, paths))
     return stream_purchasing.read_deduped_invoices(spark, paths.sink)
+
+
+# -------------------------------------------------------- sketches, graphs
+def approx_distinct_skus_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_skus_by_store(Chain(spark, source_dir).sales())
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_price_quantiles(Chain(spark, source_dir).sales())
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_products(Chain(spark, source_dir).sales())
+
+
+def vendor_brand_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.vendor_brand_components(Chain(spark, source_dir).clean_purchases())
+
+
+# ---------------------------------------------------------------- analytics
+def daily_revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_revenue_anomalies(Chain(spark, source_dir).sales())
+
+
+def brand_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.brand_price_elasticity(Chain(spark, source_dir).sales())
+
+
+def store_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.store_revenue_trend(Chain(spark, source_dir).sales())
+
+
+def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_demand_forecast(Chain(spark, source_dir).sales())
+
+
+def store_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.store_segments_kmeans(Chain(spark, source_dir).sales())
+
+
+def loss_maker_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.loss_maker_classifier(Chain(spark, source_dir).costed_sales())
