@@ -3,7 +3,8 @@
 Exports are read with a declared schema: no inference pass over the file, and
 the column types do not depend on what the first rows happen to hold. A field
 that cannot be read as its declared type becomes NULL and the line is kept
-(``PERMISSIVE`` mode), so no raw line is dropped at the door.
+(``PERMISSIVE`` mode), so no raw line is dropped at the door. Text is kept
+exactly, surrounding spaces included: trailing spaces tell vendor spellings apart.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def read_csv(
         .option("quote", quote)
         .option("escape", escape)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
         .csv(path)
     )
