@@ -26,7 +26,7 @@ from caskflow.functions import sqltext as sql
 from caskflow.functions.numeric import exact_mean, ratio, round_half_away, scaled
 from caskflow.functions.sizes import litres_of
 from caskflow.operators.costing import COSTED_SALES_SQL
-from caskflow.operators.ordering import global_rank
+from caskflow.operators.ordering import global_ranks
 from caskflow.schemas import PRODUCT, PRODUCT_CLASS
 
 # Finest grain every sales mart can be derived from.
@@ -97,8 +97,11 @@ def _by(keys: Sequence[str], measure: str) -> list[Column]:
 
 
 def _ranked(df: DataFrame, keys: Sequence[str], single_task_rows: int | None) -> DataFrame:
-    df = global_rank(df, _by(keys, "total_profit_dollars"), "rank_by_profit", single_task_rows)
-    return global_rank(df, _by(keys, "avg_margin_pct"), "rank_by_margin", single_task_rows)
+    orders = {
+        "rank_by_profit": _by(keys, "total_profit_dollars"),
+        "rank_by_margin": _by(keys, "avg_margin_pct"),
+    }
+    return global_ranks(df, orders, single_task_rows)
 
 
 def _loss_flag() -> Column:

@@ -107,3 +107,22 @@ def global_rank(
     return ordered_prefix(
         df, order, row_number=name, single_task_rows=single_task_rows, rows_per_range=rows_per_range
     )
+
+
+def global_ranks(
+    df: DataFrame,
+    orders: dict[str, Sequence[Column]],
+    single_task_rows: int | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Several independent global row numbers (output column -> total order), counting rows once."""
+    limit = _single_task_rows(df) if single_task_rows is None else single_task_rows
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = int(kept.agg(F.count(F.lit(1))).first()[0])
+    out = kept
+    for name, order in orders.items():
+        if n <= limit:
+            out = out.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+        else:
+            out = ordered_prefix(out, order, row_number=name, single_task_rows=0, rows_per_range=rows_per_range)
+    return out

@@ -73,8 +73,8 @@ def fingerprint(*parts: object) -> str:
 class Stage:
     """Writes tables of one layer, skipping complete ones on a resumed run."""
 
-    def __init__(self, spark: SparkSession, lake: Lake, layer: str, reuse: bool):
-        self.spark, self.lake, self.layer, self.reuse = spark, lake, layer, reuse
+    def __init__(self, spark: SparkSession, lake: Lake, layer: str, reuse: bool, track: bool = True):
+        self.spark, self.lake, self.layer, self.reuse, self.track = spark, lake, layer, reuse, track
         self.rows: dict[str, int] = {}
         self.prints: dict[str, str] = {}
 
@@ -93,7 +93,8 @@ class Stage:
         if rows is None:
             self.lake.write(build(), self.layer, table)
             rows = count_rows(self.lake.read(self.spark, self.layer, table))
-            _write_manifest(self.spark, self.lake, self.layer, table, print_, rows)
+            if self.track:
+                _write_manifest(self.spark, self.lake, self.layer, table, print_, rows)
         self.rows[table], self.prints[table] = rows, print_
 
     def catalog_table(self, table: str, print_: str, build: Callable[[], DataFrame]) -> None:
@@ -109,7 +110,8 @@ class Stage:
         else:
             self.lake.publish(self.spark, build(), table)
             rows = count_rows(self.lake.read_gold(self.spark, table))
-            _write_manifest(self.spark, self.lake, self.layer, table, print_, rows)
+            if self.track:
+                _write_manifest(self.spark, self.lake, self.layer, table, print_, rows)
         self.rows[table], self.prints[table] = rows, print_
 
     def report(self) -> list[tuple]:
@@ -151,10 +153,15 @@ def read_bronze(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
 
 # ------------------------------------------------------------------- silver
 def silver_stage(
-    spark: SparkSession, raw: Mapping[str, DataFrame], lake: Lake, upstream: Mapping[str, str], reuse: bool = False
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    lake: Lake,
+    upstream: Mapping[str, str],
+    reuse: bool = False,
+    track: bool = True,
 ) -> Stage:
     """Clean ``raw`` (extract name -> DataFrame) into the six silver tables."""
-    stage = Stage(spark, lake, SILVER, reuse)
+    stage = Stage(spark, lake, SILVER, reuse, track)
 
     def up(*names: str) -> str:
         return fingerprint(*[upstream.get(n, n) for n in names])
@@ -179,7 +186,7 @@ def silver_stage(
 
 def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
     """Write the six silver tables from ``raw`` extracts; one row per table with rows stored."""
-    stage = silver_stage(spark, raw, lake, {})
+    stage = silver_stage(spark, raw, lake, {}, track=False)
     return spark.createDataFrame(list(stage.rows.items()), "table_name string, row_count bigint")
 
 
@@ -212,8 +219,10 @@ def build_marts(spark: SparkSession, lake: Lake) -> dict[str, Callable[[], DataF
     }
 
 
-def gold_stage(spark: SparkSession, lake: Lake, upstream: Mapping[str, str], reuse: bool = False) -> Stage:
-    stage = Stage(spark, lake, GOLD, reuse)
+def gold_stage(
+    spark: SparkSession, lake: Lake, upstream: Mapping[str, str], reuse: bool = False, track: bool = True
+) -> Stage:
+    stage = Stage(spark, lake, GOLD, reuse, track)
     print_ = fingerprint(sorted(upstream.items()))
     builders = build_marts(spark, lake)
     for table in GOLD_MARTS:
@@ -223,7 +232,7 @@ def gold_stage(spark: SparkSession, lake: Lake, upstream: Mapping[str, str], reu
 
 def gold_refresh(spark: SparkSession, lake: Lake) -> DataFrame:
     """Publish the ten marts from the silver tables in ``lake``; rows and columns per mart."""
-    stage = gold_stage(spark, lake, {})
+    stage = gold_stage(spark, lake, {}, track=False)
     rows = [(t, n, len(lake.read_gold(spark, t).columns)) for t, n in stage.rows.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 

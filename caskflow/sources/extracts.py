@@ -18,9 +18,30 @@ def extract_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+FAN_OUT_CONF = "spark.caskflow.scan.minPartitions"
+
+
+def fan_out(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over the cluster's cores.
+
+    A scan yields one task per file split; a small extract stored as one Parquet
+    row group is read, parsed and sorted by a single task. When the scan has
+    fewer partitions than the session's parallelism (or ``spark.caskflow.scan.minPartitions``),
+    its rows are spread round-robin first. Large inputs already have at least
+    that many splits and are left untouched, so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    wanted = spark.conf.get(FAN_OUT_CONF, None)
+    target = int(wanted) if wanted else spark.sparkContext.defaultParallelism
+    if target <= 1 or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_extract(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Lazily read one extract (``retail_sales``, ``purchase_lines``, ...) from ``folder``."""
-    return spark.read.parquet(extract_path(folder, name))
+    df = spark.read.parquet(extract_path(folder, name))
+    return fan_out(df) if spread else df
 
 
 @dataclass(frozen=True)
