@@ -319,6 +319,11 @@ def cost_fallback_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.cost_fallback_report(costing.fallback_flagged_sales(c.sales(), c.lookup()))
 
 
+def store_top_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """Each store's best-selling products by revenue."""
+    return sales_reports.store_top_products(Chain(spark, source_dir).sales(), n)
+
+
 def abc_revenue_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.abc_revenue_classes(Chain(spark, source_dir).sales())
 

@@ -234,6 +234,27 @@ def abc_revenue_classes(
     )
 
 
+def store_top_products(sales: DataFrame, n: int = 5) -> DataFrame:
+    """Each store's ``n`` best-selling products by revenue, ties to the smaller product key.
+
+    A per-store top-k: Spark keeps at most ``n`` rows per store in each task
+    before the shuffle (a partial window group limit), so a store holding a large
+    share of the lines costs ``n`` rows per task, not its whole product list.
+    """
+    complete = F.col("brand").isNotNull() & F.col("description").isNotNull() & F.col("size").isNotNull()
+    per_product = (
+        sales.filter(F.col("store").isNotNull() & complete)
+        .groupBy("store", *PRODUCT)
+        .agg(F.sum("sales_dollars").alias("__raw"), F.sum("sales_quantity").alias("units"))
+    )
+    order = [F.col("__raw").desc_nulls_last(), *[F.col(k).asc() for k in PRODUCT]]
+    position = F.row_number().over(Window.partitionBy("store").orderBy(*order))
+    ranked = per_product.withColumn("position", position).filter(F.col("position") <= n)
+    return ranked.select(
+        "store", "position", *PRODUCT, round_half_away(F.col("__raw"), 2).alias("revenue"), "units"
+    )
+
+
 # ------------------------------------------------------ SQL restatements
 _YM = "CAST(year(sales_date) AS INTEGER) AS sale_year, CAST(month(sales_date) AS INTEGER) AS sale_month"
 
@@ -327,3 +348,13 @@ WITH p AS (SELECT brand, description, size, sum(sales_dollars) AS rev FROM retai
 SELECT brand, description, size, {sql.r('rev', 2)} AS revenue, {sql.r('100.0 * (cum / total)', 4)} AS cum_share_pct,
        CASE WHEN cum - rev < 0.8 * total THEN 'A' WHEN cum - rev < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
 FROM c"""
+
+STORE_TOP_PRODUCTS_SQL = f"""
+WITH p AS (SELECT store, brand, description, size, sum(sales_dollars) AS raw,
+                  CAST(sum(sales_quantity) AS BIGINT) AS units
+           FROM retail_sales
+           WHERE store IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL
+           GROUP BY 1, 2, 3, 4),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY store ORDER BY raw DESC NULLS LAST, brand, description, size)
+                          AS INTEGER) AS position FROM p)
+SELECT store, position, brand, description, size, {sql.r('raw', 2)} AS revenue, units FROM r WHERE position <= 5"""
