@@ -308,6 +308,27 @@ def kpi_totals_filtered(
     return kpi_totals(chosen)
 
 
+# -------------------------------------------------------------- presenting
+# Marts are stored unordered; this is the order a dashboard shows them in.
+PRESENTATION_ORDER: dict[str, tuple[tuple[str, bool], ...]] = {
+    "loss_makers": (("total_profit_dollars", True),),
+    "sales_time_series": (("sale_year", True), ("sale_month", True)),
+    "sales_by_store": (("total_revenue", False),),
+    "classification_performance": (("total_revenue", False),),
+    "vendor_performance": (("total_purchase_spend", False),),
+    "size_analysis": (("total_profit_dollars", False),),
+    "product_profitability": (("rank_by_profit", True),),
+    "brand_profitability": (("rank_by_profit", True),),
+}
+
+
+def presented(mart: str, df: DataFrame) -> DataFrame:
+    """``df`` sorted for display as mart ``mart`` (ascending when the flag is true), NULLs last."""
+    spec = PRESENTATION_ORDER.get(mart, ())
+    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in spec]
+    return df.orderBy(*order) if order else df
+
+
 # ------------------------------------------------------ SQL restatements
 _CS = f"WITH cs AS ({COSTED_SALES_SQL})"
 _MARGIN = sql.exact_mean(f"sum({sql.scaled('margin_pct', 2)})", "count(margin_pct)", 2, 2)

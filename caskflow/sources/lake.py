@@ -91,3 +91,10 @@ class Lake:
 def count_rows(df: DataFrame) -> int:
     """Row count through a single aggregate (no rows reach the driver)."""
     return int(df.agg(F.count(F.lit(1))).first()[0])
+
+
+def register_views(tables: dict[str, DataFrame]) -> list[str]:
+    """Expose DataFrames to ``spark.sql`` as temporary views under their names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return sorted(tables)

@@ -132,3 +132,13 @@ def test_plans_push_filters_and_prune_columns(spark):
     lines = jobs.Chain(spark, data_dir("sf0.001")).clean_prices()._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(price), IsNotNull(brand), IsNotNull(description), GreaterThan(price,0.0)]" in lines
     assert scan.count() > 0
+
+
+def test_presentation_order_and_views(spark):
+    from caskflow.operators.marts import presented
+    from caskflow.sources.lake import register_views
+
+    df = spark.createDataFrame([(1, 5.0), (2, -3.0), (3, None)], "store int, total_revenue double")
+    assert [r["store"] for r in presented("sales_by_store", df).collect()] == [1, 2, 3]
+    register_views({"store_mart": df})
+    assert spark.sql("SELECT count(*) FROM store_mart").first()[0] == 3
