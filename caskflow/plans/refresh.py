@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,23 @@ from caskflow.sources.extracts import extract_path
 from caskflow.sources.lake import BRONZE, GOLD, SILVER, Lake, count_rows
 
 REPORT_SCHEMA = "layer string, table_name string, row_count bigint"
+PARALLEL_JOBS_CONF = "spark.caskflow.refresh.parallelJobs"
+
+
+def in_parallel(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
+    """Run independent table builds as concurrent Spark jobs (errors are re-raised).
+
+    Each table of a layer is a separate, often small, job; submitting them
+    together lets the scheduler fill the cluster instead of idling between jobs.
+    """
+    workers = int(spark.conf.get(PARALLEL_JOBS_CONF, None) or 4)
+    if workers <= 1 or len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
 
 
 # ---------------------------------------------------------------- manifests
@@ -86,6 +104,9 @@ class Stage:
             return int(manifest["row_count"])
         return None
 
+    def reusable_table(self, table: str, print_: str) -> bool:
+        return self._reusable(table, self.lake.path(self.layer, table), print_) is not None
+
     def path_table(self, table: str, print_: str, build: Callable[[], DataFrame]) -> None:
         """Store ``build()`` as path table ``layer/table`` unless an equal complete copy exists."""
         path = self.lake.path(self.layer, table)
@@ -114,8 +135,9 @@ class Stage:
                 _write_manifest(self.spark, self.lake, self.layer, table, print_, rows)
         self.rows[table], self.prints[table] = rows, print_
 
-    def report(self) -> list[tuple]:
-        return [(self.layer, t, n) for t, n in self.rows.items()]
+    def report(self, order: Sequence[str] | None = None) -> list[tuple]:
+        tables = list(order) if order else list(self.rows)
+        return [(self.layer, t, self.rows[t]) for t in tables]
 
 
 # ------------------------------------------------------------------- bronze
@@ -131,9 +153,16 @@ def _source_print(df: DataFrame, name: str) -> str:
 
 def bronze_stage(spark: SparkSession, source_dir: str, lake: Lake, reuse: bool = False) -> Stage:
     stage = Stage(spark, lake, BRONZE, reuse)
-    for name, bronze in BRONZE_NAMES.items():
-        df = read_declared(spark, source_dir, name)
-        stage.path_table(bronze, _source_print(df, name), lambda df=df: df)
+
+    def land(name: str, bronze: str) -> Callable[[], None]:
+        def step() -> None:
+            df = read_declared(spark, source_dir, name)
+            stage.path_table(bronze, _source_print(df, name), lambda: df)
+
+        return step
+
+    in_parallel(spark, [land(name, bronze) for name, bronze in BRONZE_NAMES.items()])
+    stage.rows = {b: stage.rows[b] for b in BRONZE_NAMES.values()}
     return stage
 
 
@@ -166,11 +195,16 @@ def silver_stage(
     def up(*names: str) -> str:
         return fingerprint(*[upstream.get(n, n) for n in names])
 
-    stage.path_table("beg_inventory", up("stock_open"), lambda: cleaning.clean_opening_stock(raw["stock_open"]))
-    stage.path_table("end_inventory", up("stock_close"), lambda: cleaning.clean_closing_stock(raw["stock_close"]))
-    stage.path_table("purchase_prices", up("price_list"), lambda: cleaning.clean_price_list(raw["price_list"]))
-    stage.path_table(
-        "invoice_purchases", up("vendor_invoices"), lambda: cleaning.clean_vendor_invoices(raw["vendor_invoices"])
+    first = {
+        "beg_inventory": (up("stock_open"), lambda: cleaning.clean_opening_stock(raw["stock_open"])),
+        "end_inventory": (up("stock_close"), lambda: cleaning.clean_closing_stock(raw["stock_close"])),
+        "purchase_prices": (up("price_list"), lambda: cleaning.clean_price_list(raw["price_list"])),
+        "invoice_purchases": (up("vendor_invoices"), lambda: cleaning.clean_vendor_invoices(raw["vendor_invoices"])),
+        "sales": (up("retail_sales"), lambda: cleaning.clean_sales(raw["retail_sales"])),
+    }
+    in_parallel(
+        spark,
+        [lambda t=t, p=p, b=b: stage.path_table(t, p, b) for t, (p, b) in first.items()],
     )
     # Costing reads the price list back from silver, after it has been written.
     stage.path_table(
@@ -180,7 +214,8 @@ def silver_stage(
             cleaning.clean_purchases(raw["purchase_lines"]), lake.read(spark, SILVER, "purchase_prices")
         ),
     )
-    stage.path_table("sales", up("retail_sales"), lambda: cleaning.clean_sales(raw["retail_sales"]))
+    order = ("beg_inventory", "end_inventory", "purchase_prices", "invoice_purchases", "purchases", "sales")
+    stage.rows = {t: stage.rows[t] for t in order}
     return stage
 
 
@@ -191,8 +226,8 @@ def silver_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], lake: Lake
 
 
 # --------------------------------------------------------------------- gold
-def build_marts(spark: SparkSession, lake: Lake) -> dict[str, Callable[[], DataFrame]]:
-    """The ten marts as builders over the silver tables; sales are costed and cubed once."""
+def build_marts(spark: SparkSession, lake: Lake) -> tuple[dict[str, Callable[[], DataFrame]], Callable[[], None]]:
+    """The ten marts as builders over the silver tables, and a step that costs and cubes the sales once."""
     silver = {t: lake.read(spark, SILVER, t) for t in ("sales", "purchases", "beg_inventory", "end_inventory")}
     state: dict[str, DataFrame] = {}
 
@@ -203,7 +238,7 @@ def build_marts(spark: SparkSession, lake: Lake) -> dict[str, Callable[[], DataF
             state["cube"] = marts.sales_cube(marts.sales_facts(costed)).checkpoint(eager=True)
         return state["cube"]
 
-    return {
+    builders = {
         "sales_enriched": lambda: marts.sales_enriched(cube()),
         "product_profitability": lambda: marts.product_profitability(cube()),
         "brand_profitability": lambda: marts.brand_profitability(cube()),
@@ -218,15 +253,27 @@ def build_marts(spark: SparkSession, lake: Lake) -> dict[str, Callable[[], DataF
         "classification_performance": lambda: marts.classification_performance(cube()),
     }
 
+    def prepare() -> None:
+        cube()
+
+    return builders, prepare
+
 
 def gold_stage(
     spark: SparkSession, lake: Lake, upstream: Mapping[str, str], reuse: bool = False, track: bool = True
 ) -> Stage:
     stage = Stage(spark, lake, GOLD, reuse, track)
     print_ = fingerprint(sorted(upstream.items()))
-    builders = build_marts(spark, lake)
-    for table in GOLD_MARTS:
-        stage.catalog_table(table, fingerprint(print_, table), builders[table])
+    builders, prepare = build_marts(spark, lake)
+    lake.ensure_gold_database(spark)
+    prints = {table: fingerprint(print_, table) for table in GOLD_MARTS}
+    if not all(stage.reusable_table(t, prints[t]) for t in GOLD_MARTS):
+        prepare()
+    in_parallel(
+        spark,
+        [lambda t=t: stage.catalog_table(t, prints[t], builders[t]) for t in GOLD_MARTS],
+    )
+    stage.rows = {t: stage.rows[t] for t in GOLD_MARTS}
     return stage
 
 
