@@ -455,7 +455,7 @@ def streaming_weekly_sales_watermarked(spark: SparkSession, source_dir: str) ->
     """Stream the sale lines into per-store weekly totals, dropping lines beyond the lateness bound."""
     paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_weekly_sales_watermarked")
     _run(stream_sales.weekly_sales_watermarked(spark, paths))
-    return stream_sales.read_table(spark, paths.sink)
+    return stream_sales.read_watermarked_weeks(spark, paths.sink)
 
 
 def streaming_running_store_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@
 * ``daily_store_totals`` / ``weekly_store_sales``: native streaming
   aggregations (state in the checkpoint's state store, no line dropped for
   lateness), upserted per micro-batch into a table keyed by store and period.
-* ``weekly_sales_watermarked``: the same weekly totals, but lines older than a
-  lateness bound behind the newest sale date seen are dropped by a watermark.
+* ``weekly_sales_watermarked``: the same weekly totals, but lines dated more
+  than a lateness bound before the newest sale date seen are dropped.
 * ``running_store_kpis``: a store scorecard whose exact distinct counts are
   kept as tables of distinct (store, brand) and (store, product) pairs and whose
   sums are added per micro-batch.
@@ -28,7 +28,6 @@ from caskflow.schemas import SALES
 from caskflow.streaming.sources import drop_order, read_stream
 from caskflow.streaming.state import BatchVersionedTable, add_by_key, replace_by_key, union_distinct
 
-WEEK_START_OFFSET = "4 days"  # 1970-01-01 was a Thursday; weeks start on Monday
 
 
 @dataclass(frozen=True)
@@ -134,30 +133,55 @@ def weekly_store_sales(
 def weekly_sales_watermarked(
     spark: SparkSession,
     paths: StreamPaths,
-    lateness: str = "14 days",
+    lateness_days: int = 14,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Weekly totals per store, dropping lines more than ``lateness`` behind the newest sale date seen."""
-    lines = (
-        read_stream(spark, paths.source, SALES, max_files_per_trigger)
-        .filter(F.col("sales_date").isNotNull())
-        .withColumn("__event_time", F.col("sales_date").cast("timestamp"))
-        .withWatermark("__event_time", lateness)
-    )
-    weekly = lines.groupBy(
-        F.window("__event_time", "7 days", "7 days", WEEK_START_OFFSET).alias("__week"), "store"
-    ).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("sales_quantity").alias("units"),
-        round_half_away(F.sum("sales_dollars"), 2).alias("revenue"),
-    )
-    shaped = weekly.select(
-        "store", F.to_date(F.col("__week.start")).alias("week_start"), "line_count", "units", "revenue"
+    """Weekly totals per store, dropping lines dated more than ``lateness_days`` before the newest date seen.
+
+    Spark's watermark only bounds how long aggregation state is kept; rows older
+    than it may still be counted. Here the bound is exact: each micro-batch drops
+    lines dated before (newest sale date of the earlier micro-batches minus the
+    lateness), adds the rest to the weekly totals, and records the new newest
+    date. Both are committed per micro-batch, so a replay changes nothing.
+    """
+    lines = drop_order(read_stream(spark, paths.source, SALES, max_files_per_trigger))
+    totals = BatchVersionedTable(spark, f"{paths.sink}/weekly")
+    newest = BatchVersionedTable(spark, f"{paths.sink}/_newest_date")
+    keys, measures = ("store", "week_start"), ("line_count", "units", "revenue_sum")
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        if epoch in totals.committed():
+            return
+        dated = batch.filter(F.col("sales_date").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        seen = newest.before(epoch)
+        bound = None if seen is None else seen.first()["newest"]
+        kept = dated if bound is None else dated.filter(F.col("sales_date") >= F.date_sub(F.lit(bound), lateness_days))
+        delta = (
+            kept.withColumn("week_start", week_start())
+            .groupBy(*keys)
+            .agg(
+                F.count(F.lit(1)).alias("line_count"),
+                F.sum("sales_quantity").cast("long").alias("units"),
+                F.sum("sales_dollars").alias("revenue_sum"),
+            )
+        )
+        batch_newest = dated.agg(F.max("sales_date")).first()[0]
+        newest_now = max(d for d in (bound, batch_newest) if d is not None) if (bound or batch_newest) else None
+        newest.commit(epoch, lambda base: spark.createDataFrame([(newest_now,)], "newest date"))
+        totals.commit(epoch, lambda base: add_by_key(base, delta, keys, measures))
+        dated.unpersist()
+
+    return _start(lines, paths, "streaming_weekly_sales_watermarked", "append", apply, available_now)
+
+
+def read_watermarked_weeks(spark: SparkSession, sink: str) -> DataFrame | None:
+    weekly = BatchVersionedTable(spark, f"{sink}/weekly").latest()
+    if weekly is None:
+        return None
+    return weekly.select(
+        "store", "week_start", "line_count", "units", round_half_away(F.col("revenue_sum"), 2).alias("revenue")
     )
-    table = BatchVersionedTable(spark, paths.sink)
-    return _start(shaped, paths, "streaming_weekly_sales_watermarked", "update",
-                  _upsert_into(table, ("store", "week_start")), available_now)
 
 
 def read_table(spark: SparkSession, sink: str) -> DataFrame | None:

@@ -42,6 +42,13 @@ class BatchVersionedTable:
             return None
         return self.spark.read.format(self.fmt).load(self.version_path(done[-1]))
 
+    def before(self, batch: int) -> DataFrame | None:
+        """The last version committed by a micro-batch earlier than ``batch``."""
+        done = [b for b in self.committed() if b < batch]
+        if not done:
+            return None
+        return self.spark.read.format(self.fmt).load(self.version_path(done[-1]))
+
     def commit(self, batch: int, build: Callable[[DataFrame | None], DataFrame]) -> bool:
         """Write version ``batch`` = ``build(latest)``; False if that batch was already committed."""
         done = self.committed()
