@@ -441,14 +441,14 @@ def streaming_daily_store_totals(spark: SparkSession, source_dir: str) -> DataFr
     """Stream the sale lines into per-store daily totals; return the table after the stream."""
     paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_daily_store_totals")
     _run(stream_sales.daily_store_totals(spark, paths))
-    return stream_sales.read_table(spark, paths.sink)
+    return stream_sales.read_daily_store_totals(spark, paths.sink)
 
 
 def streaming_weekly_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the sale lines into per-store weekly totals, late lines included."""
     paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_weekly_store_sales")
     _run(stream_sales.weekly_store_sales(spark, paths))
-    return stream_sales.read_table(spark, paths.sink)
+    return stream_sales.read_weekly_store_sales(spark, paths.sink)
 
 
 def streaming_weekly_sales_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -469,7 +469,7 @@ def streaming_purchase_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     """Stream purchase lines into the purchases table by order-line key; return the table."""
     paths = _stream_paths(spark, source_dir, "purchase_lines", "streaming_purchase_upsert")
     _run(stream_purchasing.purchase_upsert(spark, paths))
-    return stream_sales.read_table(spark, paths.sink)
+    return stream_purchasing.read_purchases(spark, paths.sink)
 
 
 def streaming_invoice_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:

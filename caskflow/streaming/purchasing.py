@@ -3,26 +3,23 @@
 * ``purchase_upsert``: each micro-batch is cleaned like silver purchases and
   merged into the purchases table by order-line key; within a batch the last
   line in stored order wins, and a later batch replaces an earlier one.
-* ``invoice_dedupe``: re-sent invoices are dropped. The keys seen so far are a
-  table; each micro-batch keeps its first copy of every unseen key (stored
-  order), appends those rows to the sink under the batch's own folder, and
-  adds their keys. Keys never expire.
+* ``invoice_dedupe``: re-sent invoices are dropped. Each micro-batch keeps its
+  first copy (stored order) of every key not kept by an earlier micro-batch and
+  logs those rows; the kept rows are the seen keys, which never expire.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from caskflow.functions.dates import us_date
 from caskflow.operators import cleaning
 from caskflow.schemas import INVOICE_KEY, INVOICES, PURCHASE_KEY, PURCHASES
 from caskflow.streaming.sales import StreamPaths, _start
 from caskflow.streaming.sources import drop_order, read_stream, stored_order
-from caskflow.streaming.state import BatchVersionedTable, null_safe_keys, replace_by_key, union_distinct
+from caskflow.streaming.state import BATCH, MicroBatchLog, latest_by_key, null_safe_keys
 
 
 def _pick(df: DataFrame, keys, ascending: bool) -> DataFrame:
@@ -44,15 +41,19 @@ def purchase_upsert(
 ) -> StreamingQuery:
     """Merge arriving purchase lines into the purchases table by order-line key."""
     lines = read_stream(spark, paths.source, PURCHASES, max_files_per_trigger)
-    table = BatchVersionedTable(spark, paths.sink)
+    log = MicroBatchLog(spark, paths.sink)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        latest = drop_order(_pick(clean_purchase_batch(batch), PURCHASE_KEY, ascending=False))
-        table.commit(epoch, lambda base: replace_by_key(base, latest, PURCHASE_KEY))
+        log.write(epoch, drop_order(_pick(clean_purchase_batch(batch), PURCHASE_KEY, ascending=False)))
 
     return _start(lines, paths, "streaming_purchase_upsert", "append", apply, available_now)
 
 
+def read_purchases(spark: SparkSession, sink: str) -> DataFrame | None:
+    """The purchases table: for every order-line key, the line from the latest micro-batch."""
+    return latest_by_key(MicroBatchLog(spark, sink).read(), PURCHASE_KEY)
+
+
 def clean_invoice_batch(batch: DataFrame) -> DataFrame:
     parsed = batch.withColumns({"invoice_date": us_date("invoice_date"), "pay_date": us_date("pay_date")})
     return parsed.filter(F.col("po_number").isNotNull())
@@ -63,27 +64,21 @@ def invoice_dedupe(
 ) -> StreamingQuery:
     """Append the first copy of every invoice key to the sink; later copies are dropped."""
     lines = read_stream(spark, paths.source, INVOICES, max_files_per_trigger)
-    seen = BatchVersionedTable(spark, f"{paths.sink}/_seen_keys")
+    log = MicroBatchLog(spark, paths.sink)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch in seen.committed():
+        if epoch in log.committed():
             return
         first = _pick(clean_invoice_batch(batch), INVOICE_KEY, ascending=True)
-        known = seen.latest()
-        if known is not None:
+        kept = log.read(before=epoch)
+        if kept is not None:
+            known = kept.select(*INVOICE_KEY)
             first = first.join(known, null_safe_keys(first, known, INVOICE_KEY), "left_anti")
-        fresh = drop_order(first).persist(StorageLevel.MEMORY_AND_DISK)
-        # The batch's rows go to their own folder, so a replay overwrites instead of adding.
-        fresh.write.mode("overwrite").parquet(f"{paths.sink}/rows/batch={epoch}")
-        seen.commit(epoch, lambda base: union_distinct(base, fresh.select(*INVOICE_KEY)))
-        fresh.unpersist()
+        log.write(epoch, drop_order(first))
 
     return _start(lines, paths, "streaming_invoice_dedupe", "append", apply, available_now)
 
 
 def read_deduped_invoices(spark: SparkSession, sink: str) -> DataFrame | None:
-    try:
-        rows = spark.read.parquet(f"{sink}/rows")
-    except AnalysisException:
-        return None
-    return rows.drop("batch")
+    rows = MicroBatchLog(spark, sink).read()
+    return None if rows is None else rows.drop(BATCH)

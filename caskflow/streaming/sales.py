@@ -5,12 +5,13 @@
   the output exactly-once across restarts.
 * ``daily_store_totals`` / ``weekly_store_sales``: native streaming
   aggregations (state in the checkpoint's state store, no line dropped for
-  lateness), upserted per micro-batch into a table keyed by store and period.
+  lateness); each micro-batch's changed totals are logged, and the table is the
+  latest total per store and period.
 * ``weekly_sales_watermarked``: the same weekly totals, but lines dated more
   than a lateness bound before the newest sale date seen are dropped.
-* ``running_store_kpis``: a store scorecard whose exact distinct counts are
-  kept as tables of distinct (store, brand) and (store, product) pairs and whose
-  sums are added per micro-batch.
+* ``running_store_kpis``: a store scorecard; each micro-batch logs its per-store
+  sums and its distinct (store, brand) and (store, product) pairs, so the exact
+  distinct counts and the sums are read from the logs.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from caskflow.functions.numeric import exact_mean, round_half_away, scaled
 from caskflow.operators import costing
 from caskflow.schemas import SALES
 from caskflow.streaming.sources import drop_order, read_stream
-from caskflow.streaming.state import BatchVersionedTable, add_by_key, replace_by_key, union_distinct
+from caskflow.streaming.state import MicroBatchLog, latest_by_key, summed_by_key
 
 
 
@@ -88,22 +89,29 @@ def _period_totals(lines: DataFrame, period: str) -> DataFrame:
     )
 
 
-def _upsert_into(table: BatchVersionedTable, keys: tuple[str, ...]):
+def _log_into(log: MicroBatchLog):
     def apply(batch: DataFrame, epoch: int) -> None:
-        table.commit(epoch, lambda base: replace_by_key(base, batch, keys))
+        log.write(epoch, batch)
 
     return apply
 
 
+DAILY_KEYS = ("store", "sales_date")
+WEEKLY_KEYS = ("store", "week_start")
+
+
 def daily_store_totals(
     spark: SparkSession, paths: StreamPaths, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep per-store daily totals current; every line counts however late it arrives."""
     lines = read_stream(spark, paths.source, SALES, max_files_per_trigger).filter(F.col("sales_date").isNotNull())
     totals = _period_totals(lines, "sales_date")
-    table = BatchVersionedTable(spark, paths.sink)
     return _start(totals, paths, "streaming_daily_store_totals", "update",
-                  _upsert_into(table, ("store", "sales_date")), available_now)
+                  _log_into(MicroBatchLog(spark, paths.sink)), available_now)
+
+
+def read_daily_store_totals(spark: SparkSession, sink: str) -> DataFrame | None:
+    return latest_by_key(MicroBatchLog(spark, sink).read(), DAILY_KEYS)
 
 
 def week_start(date_col: str = "sales_date"):
@@ -125,9 +133,12 @@ def weekly_store_sales(
             round_half_away(F.sum("sales_dollars"), 2).alias("revenue"),
         )
     )
-    table = BatchVersionedTable(spark, paths.sink)
     return _start(weekly, paths, "streaming_weekly_store_sales", "update",
-                  _upsert_into(table, ("store", "week_start")), available_now)
+                  _log_into(MicroBatchLog(spark, paths.sink)), available_now)
+
+
+def read_weekly_store_sales(spark: SparkSession, sink: str) -> DataFrame | None:
+    return latest_by_key(MicroBatchLog(spark, sink).read(), WEEKLY_KEYS)
 
 
 def weekly_sales_watermarked(
@@ -146,16 +157,16 @@ def weekly_sales_watermarked(
     date. Both are committed per micro-batch, so a replay changes nothing.
     """
     lines = drop_order(read_stream(spark, paths.source, SALES, max_files_per_trigger))
-    totals = BatchVersionedTable(spark, f"{paths.sink}/weekly")
-    newest = BatchVersionedTable(spark, f"{paths.sink}/_newest_date")
-    keys, measures = ("store", "week_start"), ("line_count", "units", "revenue_sum")
+    totals = MicroBatchLog(spark, f"{paths.sink}/weekly")
+    newest = MicroBatchLog(spark, f"{paths.sink}/newest_date")
+    keys = WEEKLY_KEYS
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if epoch in totals.committed():
             return
         dated = batch.filter(F.col("sales_date").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-        seen = newest.before(epoch)
-        bound = None if seen is None else seen.first()["newest"]
+        seen = newest.read(before=epoch)
+        bound = None if seen is None else seen.agg(F.max("newest")).first()[0]
         kept = dated if bound is None else dated.filter(F.col("sales_date") >= F.date_sub(F.lit(bound), lateness_days))
         delta = (
             kept.withColumn("week_start", week_start())
@@ -167,16 +178,17 @@ def weekly_sales_watermarked(
             )
         )
         batch_newest = dated.agg(F.max("sales_date")).first()[0]
-        newest_now = max(d for d in (bound, batch_newest) if d is not None) if (bound or batch_newest) else None
-        newest.commit(epoch, lambda base: spark.createDataFrame([(newest_now,)], "newest date"))
-        totals.commit(epoch, lambda base: add_by_key(base, delta, keys, measures))
+        newest.write(epoch, spark.createDataFrame([(batch_newest,)], "newest date"))
+        totals.write(epoch, delta)
         dated.unpersist()
 
     return _start(lines, paths, "streaming_weekly_sales_watermarked", "append", apply, available_now)
 
 
 def read_watermarked_weeks(spark: SparkSession, sink: str) -> DataFrame | None:
-    weekly = BatchVersionedTable(spark, f"{sink}/weekly").latest()
+    weekly = summed_by_key(
+        MicroBatchLog(spark, f"{sink}/weekly").read(), WEEKLY_KEYS, ("line_count", "units", "revenue_sum")
+    )
     if weekly is None:
         return None
     return weekly.select(
@@ -184,11 +196,6 @@ def read_watermarked_weeks(spark: SparkSession, sink: str) -> DataFrame | None:
     )
 
 
-def read_table(spark: SparkSession, sink: str) -> DataFrame | None:
-    """Latest committed version of a table maintained by a streaming job."""
-    return BatchVersionedTable(spark, sink).latest()
-
-
 # ------------------------------------------------------ running store KPIs
 SCORECARD_MEASURES = ("transaction_count", "total_units_sold", "revenue_sum", "profit_sum", "margin_cents", "margin_n")
 
@@ -202,9 +209,9 @@ def running_store_kpis(
 ) -> StreamingQuery:
     """Maintain per-store sums and distinct brand and product pairs, one commit per micro-batch."""
     lines = drop_order(read_stream(spark, paths.source, SALES, max_files_per_trigger))
-    sums = BatchVersionedTable(spark, f"{paths.sink}/store_sums")
-    brands = BatchVersionedTable(spark, f"{paths.sink}/store_brands")
-    skus = BatchVersionedTable(spark, f"{paths.sink}/store_products")
+    sums = MicroBatchLog(spark, f"{paths.sink}/store_sums")
+    brands = MicroBatchLog(spark, f"{paths.sink}/store_brands")
+    skus = MicroBatchLog(spark, f"{paths.sink}/store_products")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         costed = costing.costed_sales(batch, lookup).persist(StorageLevel.MEMORY_AND_DISK)
@@ -216,11 +223,9 @@ def running_store_kpis(
             F.sum(scaled(F.col("margin_pct"), 2)).alias("margin_cents"),
             F.count("margin_pct").alias("margin_n"),
         )
-        sums.commit(epoch, lambda base: add_by_key(base, delta, ("store",), SCORECARD_MEASURES))
-        pairs_b = costed.select("store", "brand").filter(F.col("brand").isNotNull())
-        brands.commit(epoch, lambda base: union_distinct(base, pairs_b))
-        pairs_s = costed.select("store", "description").filter(F.col("description").isNotNull())
-        skus.commit(epoch, lambda base: union_distinct(base, pairs_s))
+        sums.write(epoch, delta)
+        brands.write(epoch, costed.select("store", "brand").filter(F.col("brand").isNotNull()).distinct())
+        skus.write(epoch, costed.select("store", "description").filter(F.col("description").isNotNull()).distinct())
         costed.unpersist()
 
     return _start(lines, paths, "streaming_running_store_kpis", "append", apply, available_now)
@@ -228,11 +233,11 @@ def running_store_kpis(
 
 def read_store_kpis(spark: SparkSession, sink: str) -> DataFrame:
     """The current scorecard: one row per store (NULL store is a group)."""
-    sums = BatchVersionedTable(spark, f"{sink}/store_sums").latest()
-    brands = BatchVersionedTable(spark, f"{sink}/store_brands").latest()
-    skus = BatchVersionedTable(spark, f"{sink}/store_products").latest()
-    nb = brands.groupBy("store").agg(F.count(F.lit(1)).alias("unique_brands"))
-    ns = skus.groupBy("store").agg(F.count(F.lit(1)).alias("unique_skus"))
+    sums = summed_by_key(MicroBatchLog(spark, f"{sink}/store_sums").read(), ("store",), SCORECARD_MEASURES)
+    brands = MicroBatchLog(spark, f"{sink}/store_brands").read()
+    skus = MicroBatchLog(spark, f"{sink}/store_products").read()
+    nb = brands.groupBy("store").agg(F.countDistinct("brand").alias("unique_brands"))
+    ns = skus.groupBy("store").agg(F.countDistinct("description").alias("unique_skus"))
     card = sums.join(nb, sums["store"].eqNullSafe(nb["store"]), "left").drop(nb["store"])
     card = card.join(ns, card["store"].eqNullSafe(ns["store"]), "left").drop(ns["store"])
     return card.select(

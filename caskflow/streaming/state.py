@@ -1,64 +1,58 @@
-"""Tables maintained micro-batch by micro-batch, safe to replay.
-
-``BatchVersionedTable`` keeps a table as numbered versions plus a commit log.
-Micro-batch ``k`` builds version ``k`` from the last committed version and its
-own rows, writes it, then appends ``k`` to the log. A replayed micro-batch
-(after a restart) finds ``k`` in the log and does nothing; one that stopped
-before committing rebuilds the same version from the same base. This gives a
-key-merge sink on plain Parquet; with a table format that supports MERGE the
-same ``build`` step becomes a MERGE statement.
+"""Tables fed by micro-batches, safe to replay and cheap to append to.
+
+``MicroBatchLog`` keeps one folder per micro-batch (``batch=<id>``) plus a commit
+list. Writing batch ``k`` overwrites its own folder and then records ``k``; a
+replayed batch (after a restart) finds ``k`` recorded and writes nothing, and one
+that stopped before recording simply rewrites its folder. Readers only see
+recorded batches. A write costs the size of the batch, never of the table.
+
+Tables are read from the log: the latest row per key (upserts, running totals
+emitted in update mode) or the sum of per-batch deltas (additive measures).
+With a table format that supports MERGE, the same reads become MERGE statements.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+BATCH = "batch"
 
-class BatchVersionedTable:
+
+class MicroBatchLog:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark, self.root, self.fmt = spark, root.rstrip("/"), fmt
 
     @property
-    def log_path(self) -> str:
+    def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:010d}"
-
     def committed(self) -> list[int]:
         try:
-            rows = self.spark.read.format(self.fmt).load(self.log_path).collect()
+            rows = self.spark.read.format(self.fmt).load(self.commits_path).collect()
         except AnalysisException:
             return []
-        return sorted(int(r["batch"]) for r in rows)
+        return sorted(int(r[BATCH]) for r in rows)
 
-    def latest(self) -> DataFrame | None:
-        done = self.committed()
-        if not done:
-            return None
-        return self.spark.read.format(self.fmt).load(self.version_path(done[-1]))
+    def write(self, batch: int, rows: DataFrame) -> bool:
+        """Store ``rows`` as micro-batch ``batch``; False if that batch was already recorded."""
+        if batch in self.committed():
+            return False
+        rows.write.format(self.fmt).mode("overwrite").save(f"{self.root}/{BATCH}={batch}")
+        entry = self.spark.createDataFrame([(int(batch),)], f"{BATCH} long")
+        entry.coalesce(1).write.format(self.fmt).mode("append").save(self.commits_path)
+        return True
 
-    def before(self, batch: int) -> DataFrame | None:
-        """The last version committed by a micro-batch earlier than ``batch``."""
-        done = [b for b in self.committed() if b < batch]
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """All recorded rows with their ``batch`` id (only batches earlier than ``before`` if given)."""
+        done = [b for b in self.committed() if before is None or b < before]
         if not done:
             return None
-        return self.spark.read.format(self.fmt).load(self.version_path(done[-1]))
-
-    def commit(self, batch: int, build: Callable[[DataFrame | None], DataFrame]) -> bool:
-        """Write version ``batch`` = ``build(latest)``; False if that batch was already committed."""
-        done = self.committed()
-        if batch in done:
-            return False
-        base = self.spark.read.format(self.fmt).load(self.version_path(done[-1])) if done else None
-        build(base).hint("rebalance").write.format(self.fmt).mode("overwrite").save(self.version_path(batch))
-        entry = self.spark.createDataFrame([(int(batch),)], "batch long")
-        entry.coalesce(1).write.format(self.fmt).mode("append").save(self.log_path)
-        return True
+        rows = self.spark.read.format(self.fmt).load(self.root)
+        return rows.filter(F.col(BATCH).isin(done))
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -69,20 +63,16 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
-def replace_by_key(base: DataFrame | None, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``base`` with every row whose key (NULLs equal) appears in ``changed`` replaced by it."""
-    if base is None:
-        return changed
-    changed_keys = changed.select(*keys)
-    kept = base.join(changed_keys, null_safe_keys(base, changed_keys, keys), "left_anti")
-    return kept.unionByName(changed)
-
-
-def add_by_key(base: DataFrame | None, delta: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Per key (NULLs form a group), ``base`` measures plus ``delta`` measures."""
-    merged = delta if base is None else base.unionByName(delta)
-    return merged.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+def latest_by_key(log: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
+    """The row of the latest batch for every key (NULLs equal)."""
+    if log is None:
+        return None
+    pick = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(BATCH).desc()))
+    return log.withColumn("__pick", pick).filter(F.col("__pick") == 1).drop("__pick", BATCH)
 
 
-def union_distinct(base: DataFrame | None, rows: DataFrame) -> DataFrame:
-    return rows.distinct() if base is None else base.unionByName(rows).distinct()
+def summed_by_key(log: DataFrame | None, keys: Sequence[str], measures: Sequence[str]) -> DataFrame | None:
+    """Per key (NULLs form a group), the sum of every batch's deltas."""
+    if log is None:
+        return None
+    return log.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])

@@ -11,7 +11,7 @@ from caskflow.streaming import purchasing as sp
 from caskflow.streaming import sales as ss
 from caskflow.streaming.sales import StreamPaths
 from caskflow.streaming.sources import extract_glob
-from caskflow.streaming.state import BatchVersionedTable
+from caskflow.streaming.state import MicroBatchLog
 
 from compare import diff_rows
 from conftest import data_dir, duck
@@ -46,7 +46,7 @@ def test_costed_sales_stream_equals_batch(spark, folder, tmp_path):
 def test_daily_totals_stream_equals_batch(spark, folder, tmp_path):
     paths = _paths(tmp_path, folder, "retail_sales")
     ss.daily_store_totals(spark, paths).awaitTermination()
-    got = ss.read_table(spark, paths.sink)
+    got = ss.read_daily_store_totals(spark, paths.sink)
     want = sales_reports.daily_store_sales(jobs.Chain(spark, folder).sales())
     assert not diff_rows(_rows(got.select(*want.columns)), _rows(want))
 
@@ -70,14 +70,14 @@ FROM retail_sales WHERE sales_date IS NOT NULL GROUP BY 1, 2"""
 def test_weekly_store_sales_stream(spark, folder, tmp_path):
     paths = _paths(tmp_path, folder, "retail_sales")
     ss.weekly_store_sales(spark, paths).awaitTermination()
-    got = ss.read_table(spark, paths.sink)
+    got = ss.read_weekly_store_sales(spark, paths.sink)
     assert not diff_rows(_rows(got), duck(folder).sql(WEEKLY_SQL).fetchall())
 
 
 def test_purchase_upsert_keeps_last_line_per_key(spark, folder, tmp_path):
     paths = _paths(tmp_path, folder, "purchase_lines")
     sp.purchase_upsert(spark, paths).awaitTermination()
-    got = ss.read_table(spark, paths.sink)
+    got = sp.read_purchases(spark, paths.sink)
     d = "CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
     sql = f"""
     WITH p AS (SELECT * REPLACE ({d.format(c='po_date')} AS po_date, {d.format(c='receiving_date')} AS receiving_date,
@@ -122,17 +122,22 @@ def test_stream_restart_with_new_files(spark, folder, tmp_path):
     ss.daily_store_totals(spark, paths, max_files_per_trigger=1).awaitTermination()
     parts[2].coalesce(1).write.parquet(str(landing / "drop=2"))
     ss.daily_store_totals(spark, paths, max_files_per_trigger=1).awaitTermination()
-    got = ss.read_table(spark, paths.sink)
+    got = ss.read_daily_store_totals(spark, paths.sink)
     want = sales_reports.daily_store_sales(sales)
     assert not diff_rows(_rows(got.select(*want.columns)), _rows(want))
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
-    table = BatchVersionedTable(spark, str(tmp_path / "t"))
+    log = MicroBatchLog(spark, str(tmp_path / "t"))
     rows = spark.createDataFrame([(1, 2)], "k int, v int")
-    assert table.commit(0, lambda base: rows)
-    assert not table.commit(0, lambda base: rows.unionByName(rows))
-    assert table.latest().count() == 1
+    assert log.write(0, rows)
+    assert not log.write(0, rows.unionByName(rows))
+    assert log.read().count() == 1
+    assert log.write(1, spark.createDataFrame([(1, 5)], "k int, v int"))
+    from caskflow.streaming.state import latest_by_key, summed_by_key
+
+    assert [tuple(r) for r in latest_by_key(log.read(), ["k"]).collect()] == [(1, 5)]
+    assert [tuple(r) for r in summed_by_key(log.read(), ["k"], ["v"]).collect()] == [(1, 7)]
 
 
 def test_watermark_drops_lines_beyond_lateness(spark, folder, tmp_path):
@@ -150,7 +155,7 @@ def test_watermark_drops_lines_beyond_lateness(spark, folder, tmp_path):
     assert counted == december.count()
     late_paths = StreamPaths(str(landing / "drop=*"), str(tmp_path / "sink2"), str(tmp_path / "checkpoint2"))
     ss.weekly_store_sales(spark, late_paths, max_files_per_trigger=1).awaitTermination()
-    everything = ss.read_table(spark, late_paths.sink).agg({"line_count": "sum"}).first()[0]
+    everything = ss.read_weekly_store_sales(spark, late_paths.sink).agg({"line_count": "sum"}).first()[0]
     assert everything == december.count() + january.count()
     # Lines within the bound are kept: the last week of December arrives after the rest.
     late_ok = tmp_path / "late_ok"
