@@ -48,5 +48,5 @@ def exact_mean(units_sum: Column, count: Column, value_places: int, out_places:
     else:
         num = units_sum
         den = count * F.lit(10 ** (value_places - out_places))
-    half_up = F.floor((F.abs(num) * 2 + den) / (den * 2))
+    half_up = F.floor(F.try_divide((F.abs(num) * 2 + den).cast("double"), (den * 2).cast("double")))
     return F.when(den > 0, F.signum(num) * half_up / F.lit(10.0**out_places))

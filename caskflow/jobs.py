@@ -33,7 +33,7 @@ from caskflow.streaming import sales as stream_sales
 from caskflow.streaming.sales import StreamPaths
 from caskflow.streaming.sources import extract_glob
 from caskflow.session import new_run_dir
-from caskflow.sources.extracts import Extracts, read_extract, read_extracts
+from caskflow.sources.extracts import read_extract, read_extracts
 from caskflow.sources.lake import SILVER, Lake
 
 
@@ -44,25 +44,31 @@ class Chain:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        self.raw: Extracts = read_extracts(spark, source_dir)
+        self._raw: dict[str, DataFrame] = {}
+
+    def extract(self, name: str) -> DataFrame:
+        """One raw extract, read on first use."""
+        if name not in self._raw:
+            self._raw[name] = read_extract(self.spark, self.source_dir, name)
+        return self._raw[name]
 
     def clean_purchases(self) -> DataFrame:
-        return cleaning.clean_purchases(self.raw.purchase_lines)
+        return cleaning.clean_purchases(self.extract("purchase_lines"))
 
     def clean_prices(self) -> DataFrame:
-        return cleaning.clean_price_list(self.raw.price_list)
+        return cleaning.clean_price_list(self.extract("price_list"))
 
     def opening(self) -> DataFrame:
-        return cleaning.clean_opening_stock(self.raw.stock_open)
+        return cleaning.clean_opening_stock(self.extract("stock_open"))
 
     def closing(self) -> DataFrame:
-        return cleaning.clean_closing_stock(self.raw.stock_close)
+        return cleaning.clean_closing_stock(self.extract("stock_close"))
 
     def invoices(self) -> DataFrame:
-        return cleaning.clean_vendor_invoices(self.raw.vendor_invoices)
+        return cleaning.clean_vendor_invoices(self.extract("vendor_invoices"))
 
     def sales(self) -> DataFrame:
-        return cleaning.clean_sales(self.raw.retail_sales)
+        return cleaning.clean_sales(self.extract("retail_sales"))
 
     def costed_purchases(self) -> DataFrame:
         return costing.cost_purchases(self.clean_purchases(), self.clean_prices())

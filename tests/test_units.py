@@ -142,3 +142,16 @@ def test_presentation_order_and_views(spark):
     assert [r["store"] for r in presented("sales_by_store", df).collect()] == [1, 2, 3]
     register_views({"store_mart": df})
     assert spark.sql("SELECT count(*) FROM store_mart").first()[0] == 3
+
+
+def test_flat_store_days_do_not_divide_by_zero(spark):
+    import datetime as dt2
+
+    from caskflow.operators.analytics import daily_revenue_anomalies
+
+    # Made-up sales: store 1 sells the same amount every day, store 2 has one outlier day.
+    rows = [(1, dt2.date(2025, 1, d), 10.0) for d in range(1, 21)]
+    rows += [(2, dt2.date(2025, 1, d), 10.0) for d in range(1, 21)] + [(2, dt2.date(2025, 1, 21), 500.0)]
+    sales = spark.createDataFrame(rows, "store int, sales_date date, sales_dollars double")
+    got = daily_revenue_anomalies(sales).collect()
+    assert [(r["store"], r["sales_date"].day) for r in got] == [(2, 21)]
