@@ -50,3 +50,34 @@ def exact_mean(units_sum: Column, count: Column, value_places: int, out_places:
         den = count * F.lit(10 ** (value_places - out_places))
     half_up = F.floor(F.try_divide((F.abs(num) * 2 + den).cast("double"), (den * 2).cast("double")))
     return F.when(den > 0, F.signum(num) * half_up / F.lit(10.0**out_places))
+
+
+# Exact decimal form of a money value held as double (its shortest decimal digits).
+MONEY_DECIMAL = "decimal(20,6)"
+
+
+def money(value: Column) -> Column:
+    """A double money value as an exact decimal, so sums do not depend on order."""
+    return value.cast(MONEY_DECIMAL)
+
+
+def decimal_mean(total: Column, count: Column, places: int) -> Column:
+    """``total / count`` (a decimal sum and a count) rounded half away from zero, as double.
+
+    Decimal division keeps at least 14 places here, far below the rounding
+    place, so only an exact half can round either way. NULL when ``count`` is 0.
+    """
+    return F.round(F.try_divide(total, count), places).cast("double")
+
+
+def exact_pct(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """``100 * numerator / denominator`` for whole-number counts, rounded half away from zero exactly.
+
+    NULL when the denominator is 0 or NULL. Both operands must be integers.
+    """
+    num = numerator.cast("long") * F.lit(100 * 10**places)
+    den = denominator.cast("long")
+    half_up = F.floor(
+        F.try_divide((F.abs(num) * 2 + F.abs(den)).cast("double"), (F.abs(den) * 2).cast("double"))
+    )
+    return F.when(den != 0, F.signum(num) * F.signum(den) * half_up / F.lit(10.0**places))

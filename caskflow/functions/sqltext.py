@@ -78,3 +78,18 @@ def exact_mean(units_sum: str, count: str, value_places: int, out_places: int) -
 def scaled(col: str, places: int) -> str:
     """A value with at most ``places`` decimals as whole 10^-places units."""
     return f"CAST(round({col} * {10 ** places}) AS BIGINT)"
+
+
+def money_mean(col: str, places: int, count: str | None = None) -> str:
+    """Exact mean of a money column (scaled to whole millionths), rounded half away from zero."""
+    return exact_mean(f"sum({scaled(col, 6)})", count or f"count({col})", 6, places)
+
+
+def exact_pct(num: str, den: str, places: int = 2) -> str:
+    """100 * num / den for whole-number counts, rounded half away from zero with integer division."""
+    n = f"(CAST({num} AS BIGINT) * {100 * 10 ** places})"
+    d = f"CAST({den} AS BIGINT)"
+    return (
+        f"CASE WHEN {d} <> 0 THEN CAST(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))) AS DOUBLE)"
+        f" / {10.0 ** places} END"
+    )

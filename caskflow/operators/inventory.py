@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
-from caskflow.functions.numeric import pct, ratio, round_half_away
+from caskflow.functions.numeric import exact_pct, ratio, round_half_away
 from caskflow.operators.cleaning import CLEAN_CLOSING_STOCK_SQL, CLEAN_OPENING_STOCK_SQL, CLEAN_PURCHASES_SQL
 from caskflow.operators.costing import COSTED_SALES_SQL
 from caskflow.schemas import COST_KEY, PRODUCT
@@ -198,7 +198,7 @@ def sell_through_rate(sales: DataFrame, opening: DataFrame, clean_purchases: Dat
     out = merged.select(
         *PRODUCT, s.alias("units_sold"), o.alias("opening_units"), r.alias("units_received"), (o + r).alias("available")
     )
-    rate = F.when(F.col("available") > 0, pct(F.col("units_sold"), F.col("available")))
+    rate = F.when(F.col("available") > 0, exact_pct(F.col("units_sold"), F.col("available")))
     return out.withColumn("sell_through_pct", rate)
 
 
@@ -341,7 +341,7 @@ WITH s AS (SELECT brand, description, size, sum(sales_quantity) AS q FROM retail
            LEFT JOIN p USING (brand, description, size))
 SELECT *, opening_units + units_received AS available,
        CASE WHEN opening_units + units_received > 0
-            THEN {sql.r('100.0 * (units_sold / (opening_units + units_received))', 2)} END AS sell_through_pct
+            THEN {sql.exact_pct('units_sold', 'opening_units + units_received')} END AS sell_through_pct
 FROM m"""
 
 DAYS_OF_SUPPLY_SQL = f"""

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
-from caskflow.functions.numeric import exact_mean, ratio, round_half_away, scaled
+from caskflow.functions.numeric import decimal_mean, exact_mean, money, round_half_away, scaled
 from caskflow.functions.sizes import litres_of
 from caskflow.operators.costing import COSTED_SALES_SQL
 from caskflow.operators.ordering import global_ranks
@@ -56,7 +56,7 @@ def sales_facts(costed: DataFrame) -> DataFrame:
         F.col("profit_dollars").alias("profit"),
         scaled(F.col("margin_pct"), 2).alias("margin_cents"),
         F.col("margin_pct").isNotNull().cast("long").alias("margin_n"),
-        F.col("sales_price").alias("price_sum"),
+        money(F.col("sales_price")).alias("price_sum"),
         F.col("sales_price").isNotNull().cast("long").alias("price_n"),
         F.lit(1).cast("long").alias("lines"),
     )
@@ -233,7 +233,7 @@ def size_analysis(facts: DataFrame) -> DataFrame:
             units(),
             profit(),
             margin(),
-            round_half_away(ratio(F.sum("price_sum"), F.sum("price_n")), 2).alias("avg_selling_price"),
+            decimal_mean(F.sum("price_sum"), F.sum("price_n"), 2).alias("avg_selling_price"),
         )
     )
 
@@ -394,7 +394,7 @@ FROM cs WHERE sales_date IS NOT NULL GROUP BY 1, 2"""
 SIZE_ANALYSIS_SQL = f"""{_CS}
 SELECT size, count(DISTINCT description) AS unique_skus, count(DISTINCT brand) AS unique_brands,
        {_UNITS} AS total_units_sold, {sql.r('sum(profit_dollars)', 2)} AS total_profit_dollars,
-       {_MARGIN} AS avg_margin_pct, {sql.r('avg(sales_price)', 2)} AS avg_selling_price
+       {_MARGIN} AS avg_margin_pct, {sql.money_mean('sales_price', 2)} AS avg_selling_price
 FROM cs WHERE size IS NOT NULL GROUP BY size"""
 
 CLASSIFICATION_PERFORMANCE_SQL = f"""{_CS}

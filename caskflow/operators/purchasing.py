@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
-from caskflow.functions.numeric import exact_mean, pct, round_half_away, scaled
+from caskflow.functions.numeric import decimal_mean, exact_mean, exact_pct, money, pct, round_half_away, scaled
 from caskflow.operators.cleaning import (
     CLEAN_PRICE_LIST_SQL,
     CLEAN_PURCHASES_SQL,
@@ -69,7 +69,7 @@ def vendor_product_spend(costed_purchases: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         _spend().alias("spend"),
-        round_half_away(F.avg("purchase_price"), 4).alias("avg_paid_price"),
+        decimal_mean(F.sum(money(F.col("purchase_price"))), F.count("purchase_price"), 4).alias("avg_paid_price"),
         F.min("receiving_date").alias("first_received"),
         F.max("receiving_date").alias("last_received"),
     )
@@ -140,7 +140,7 @@ def vendor_payment_days(clean_invoices: DataFrame, late_after_days: int = 30) ->
         "paid_invoices",
         "avg_days_to_pay",
         "max_days_to_pay",
-        pct(F.col("__late"), F.col("paid_invoices")).alias("late_share_pct"),
+        exact_pct(F.col("__late"), F.col("paid_invoices")).alias("late_share_pct"),
     )
 
 
@@ -165,13 +165,15 @@ def vendor_name_variants(purchase_lines: DataFrame, vendor_invoices: DataFrame)
 def list_vs_paid_price(clean_prices: DataFrame, clean_purchases: DataFrame) -> DataFrame:
     """Per listed product that was purchased: list price against the mean price paid."""
     paid = clean_purchases.groupBy(*COST_KEY).agg(
-        F.avg("purchase_price").alias("__avg"), F.count(F.lit(1)).alias("lines")
+        F.avg("purchase_price").alias("__avg"),
+        decimal_mean(F.sum(money(F.col("purchase_price"))), F.count("purchase_price"), 4).alias("__avg_rounded"),
+        F.count(F.lit(1)).alias("lines"),
     )
     joined = clean_prices.select(*COST_KEY, F.col("price").alias("list_price")).join(paid, list(COST_KEY), "inner")
     return joined.select(
         *COST_KEY,
         "list_price",
-        round_half_away(F.col("__avg"), 4).alias("avg_paid"),
+        F.col("__avg_rounded").alias("avg_paid"),
         "lines",
         pct(F.col("list_price") - F.col("__avg"), F.col("__avg")).alias("gap_pct"),
     )
@@ -260,7 +262,7 @@ FROM {_CP} WHERE receiving_date IS NOT NULL AND vendor_number IS NOT NULL GROUP
 
 VENDOR_PRODUCT_SPEND_SQL = f"""
 SELECT vendor_number, brand, description, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
-       {_SPEND} AS spend, {sql.r('avg(purchase_price)', 4)} AS avg_paid_price,
+       {_SPEND} AS spend, {sql.money_mean('purchase_price', 4)} AS avg_paid_price,
        min(receiving_date) AS first_received, max(receiving_date) AS last_received
 FROM {_CP} GROUP BY 1, 2, 3"""
 
@@ -288,7 +290,7 @@ VENDOR_PAYMENT_DAYS_SQL = f"""
 SELECT vendor_number, count(*) AS paid_invoices,
        {sql.exact_mean("sum(pay_date - invoice_date)", "count(*)", 0, 1)} AS avg_days_to_pay,
        CAST(max(pay_date - invoice_date) AS INTEGER) AS max_days_to_pay,
-       {sql.pct('count(*) FILTER (WHERE pay_date - invoice_date > 30)', 'count(*)')} AS late_share_pct
+       {sql.exact_pct('count(*) FILTER (WHERE pay_date - invoice_date > 30)', 'count(*)')} AS late_share_pct
 FROM ({CLEAN_VENDOR_INVOICES_SQL}) WHERE invoice_date IS NOT NULL AND pay_date IS NOT NULL GROUP BY vendor_number"""
 
 VENDOR_NAME_VARIANTS_SQL = """
@@ -301,9 +303,10 @@ FROM p WHERE vendor_number IS NOT NULL AND vendor_name IS NOT NULL
 GROUP BY vendor_number HAVING count(DISTINCT vendor_name) >= 2"""
 
 LIST_VS_PAID_PRICE_SQL = f"""
-WITH p AS (SELECT brand, description, avg(purchase_price) AS a, count(*) AS lines
+WITH p AS (SELECT brand, description, avg(purchase_price) AS a, {sql.money_mean('purchase_price', 4)} AS ar,
+                  count(*) AS lines
            FROM ({CLEAN_PURCHASES_SQL}) GROUP BY 1, 2)
-SELECT l.brand, l.description, l.price AS list_price, {sql.r('p.a', 4)} AS avg_paid, p.lines,
+SELECT l.brand, l.description, l.price AS list_price, p.ar AS avg_paid, p.lines,
        {sql.pct('l.price - p.a', 'p.a')} AS gap_pct
 FROM ({CLEAN_PRICE_LIST_SQL}) l JOIN p ON l.brand = p.brand AND l.description = p.description"""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
-from caskflow.functions.numeric import exact_mean, pct, ratio, round_half_away, scaled
+from caskflow.functions.numeric import exact_mean, exact_pct, pct, ratio, round_half_away, scaled
 from caskflow.operators.costing import COSTED_SALES_SQL, PURCHASE_COST_LOOKUP_SQL
 from caskflow.functions.sizes import litres_of, size_litres, size_millilitres
 from caskflow.operators.ordering import global_rank, ordered_prefix
@@ -148,7 +148,7 @@ def store_size_mix(sales: DataFrame) -> DataFrame:
         "size",
         "units",
         round_half_away(litres_of(F.col("units"), "size"), 3).alias("litres"),
-        pct(F.col("units"), store_units).alias("unit_share_pct"),
+        exact_pct(F.col("units"), store_units).alias("unit_share_pct"),
     )
 
 
@@ -169,7 +169,7 @@ def sales_returns(sales: DataFrame) -> DataFrame:
         "return_lines",
         (-F.col("__qty")).alias("returned_units"),
         round_half_away(-F.col("__dollars"), 2).alias("refunded"),
-        pct(F.col("return_lines"), F.col("__all")).alias("return_rate_pct"),
+        exact_pct(F.col("return_lines"), F.col("__all")).alias("return_rate_pct"),
     )
 
 
@@ -201,7 +201,7 @@ def cost_fallback_report(flagged_sales: DataFrame) -> DataFrame:
         "sales_rows",
         "fallback_rows",
         "fallback_revenue",
-        pct(F.col("fallback_rows"), F.col("sales_rows")).alias("fallback_row_pct"),
+        exact_pct(F.col("fallback_rows"), F.col("sales_rows")).alias("fallback_row_pct"),
         "fallback_products",
     )
 
@@ -312,14 +312,14 @@ STORE_SIZE_MIX_SQL = f"""
 WITH c AS (SELECT store, size, CAST(sum(sales_quantity) AS BIGINT) AS units FROM retail_sales
            WHERE store IS NOT NULL GROUP BY 1, 2)
 SELECT store, size, units, {sql.r(sql.litres_of('units', 'size'), 3)} AS litres,
-       {sql.pct('units', 'sum(units) OVER (PARTITION BY store)')} AS unit_share_pct
+       {sql.exact_pct('units', 'sum(units) OVER (PARTITION BY store)')} AS unit_share_pct
 FROM c"""
 
 SALES_RETURNS_SQL = f"""
 SELECT store, {_YM}, count(*) FILTER (WHERE sales_quantity < 0) AS return_lines,
        CAST(-sum(sales_quantity) FILTER (WHERE sales_quantity < 0) AS BIGINT) AS returned_units,
        {sql.r('-sum(sales_dollars) FILTER (WHERE sales_quantity < 0)', 2)} AS refunded,
-       {sql.pct('count(*) FILTER (WHERE sales_quantity < 0)', 'count(*)')} AS return_rate_pct
+       {sql.exact_pct('count(*) FILTER (WHERE sales_quantity < 0)', 'count(*)')} AS return_rate_pct
 FROM retail_sales WHERE sales_date IS NOT NULL GROUP BY 1, 2, 3
 HAVING count(*) FILTER (WHERE sales_quantity < 0) > 0"""
 
@@ -333,7 +333,7 @@ WITH f AS (SELECT s.*, c.brand IS NULL AS fb FROM retail_sales s
            LEFT JOIN ({PURCHASE_COST_LOOKUP_SQL}) c ON s.brand = c.brand AND s.description = c.description)
 SELECT classification, count(*) AS sales_rows, count(*) FILTER (WHERE fb) AS fallback_rows,
        {sql.r('sum(sales_dollars) FILTER (WHERE fb)', 2)} AS fallback_revenue,
-       {sql.pct('count(*) FILTER (WHERE fb)', 'count(*)')} AS fallback_row_pct,
+       {sql.exact_pct('count(*) FILTER (WHERE fb)', 'count(*)')} AS fallback_row_pct,
        count(DISTINCT (brand, description)) FILTER (WHERE fb AND brand IS NOT NULL AND description IS NOT NULL)
          AS fallback_products
 FROM f GROUP BY classification"""
