@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructField, StructType
 
 SINGLE_TASK_ROWS_CONF = "spark.caskflow.ordering.singleTaskRows"
 DEFAULT_SINGLE_TASK_ROWS = 2_000_000
@@ -23,6 +25,15 @@ ROWS_PER_RANGE = 1_000_000
 _RANGE = "_range_id"
 
 
+def _as(dtype: DataType, value):
+    """A Python value of the given Spark numeric type."""
+    if isinstance(dtype, DecimalType):
+        return Decimal(value)
+    if isinstance(dtype, (LongType, IntegerType)):
+        return int(value)
+    return float(value)
+
+
 def _single_task_rows(df: DataFrame) -> int:
     value = df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, None)
     return int(value) if value else DEFAULT_SINGLE_TASK_ROWS
@@ -65,6 +76,8 @@ def ordered_prefix(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sums = {f"_s{i}": value for i, value in enumerate(running_sums.values())}
+    # Offsets keep the type of each running sum (an exact decimal stays exact).
+    types = {k: kept.select(F.sum(v)).schema[0].dataType for k, v in sums.items()}
     per_range = (
         ranged.groupBy(_RANGE)
         .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(k) for k, v in sums.items()])
@@ -73,17 +86,20 @@ def ordered_prefix(
     per_range.sort(key=lambda r: r[_RANGE])
     offsets = []
     rows_before = 0
-    sums_before = {k: 0.0 for k in sums}
+    sums_before = {k: 0 for k in sums}
     for r in per_range:
         offsets.append((r[_RANGE], rows_before, *[sums_before[k] for k in sums]))
         rows_before += r["_n"]
         for k in sums:
-            sums_before[k] += float(r[k] or 0.0)
+            sums_before[k] += r[k] or 0
     offset_cols = ["_rows_before", *[f"{k}_before" for k in sums]]
     spark = df.sparkSession
+    schema = StructType(
+        [StructField(_RANGE, IntegerType()), StructField("_rows_before", LongType())]
+        + [StructField(f"{k}_before", types[k]) for k in sums]
+    )
     offsets_df = spark.createDataFrame(
-        offsets,
-        ", ".join([f"{_RANGE} int", "_rows_before long", *[f"{k}_before double" for k in sums]]),
+        [(o[0], o[1], *[_as(types[k], v) for k, v in zip(sums, o[2:])]) for o in offsets], schema
     )
 
     frame = Window.partitionBy(_RANGE).orderBy(*order)

@@ -7,11 +7,13 @@ already aggregated rows, partitioned by brand, store or month.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
-from caskflow.functions.numeric import exact_mean, exact_pct, pct, ratio, round_half_away, scaled
+from caskflow.functions.numeric import exact_mean, exact_pct, money, pct, ratio, round_half_away, scaled
 from caskflow.operators.costing import COSTED_SALES_SQL, PURCHASE_COST_LOOKUP_SQL
 from caskflow.functions.sizes import litres_of, size_litres, size_millilitres
 from caskflow.operators.ordering import global_rank, ordered_prefix
@@ -216,20 +218,26 @@ def abc_revenue_classes(
     complete = sales.filter(
         F.col("brand").isNotNull() & F.col("description").isNotNull() & F.col("size").isNotNull()
     )
-    products = complete.groupBy(*PRODUCT).agg(F.sum("sales_dollars").alias("__rev")).filter(F.col("__rev") > 0)
+    # Revenue is summed as an exact decimal: products with equal revenue must tie exactly,
+    # so the key decides their order whatever order the lines were added in.
+    products = (
+        complete.groupBy(*PRODUCT).agg(F.sum(money(F.col("sales_dollars"))).alias("__rev")).filter(F.col("__rev") > 0)
+    )
     order = [F.col("__rev").desc(), *[F.col(k).asc() for k in PRODUCT]]
     prefixed = ordered_prefix(products, order, running_sums={"__cum": F.col("__rev")}, single_task_rows=single_task_rows)
-    total = products.agg(F.sum("__rev")).first()[0] or 0.0
+    total = products.agg(F.sum("__rev")).first()[0] or 0
     before = F.col("__cum") - F.col("__rev")
+    # Shares compare exactly: 100 * before < share * total, all in decimals.
     cls = (
-        F.when(before < F.lit(a_share / 100.0) * F.lit(total), F.lit("A"))
-        .when(before < F.lit(b_share / 100.0) * F.lit(total), F.lit("B"))
+        F.when(before * F.lit(100) < F.lit(Decimal(str(a_share))) * F.lit(total), F.lit("A"))
+        .when(before * F.lit(100) < F.lit(Decimal(str(b_share))) * F.lit(total), F.lit("B"))
         .otherwise(F.lit("C"))
     )
+    share = F.try_divide(F.col("__cum") * F.lit(100), F.lit(total))
     return prefixed.select(
         *PRODUCT,
-        round_half_away(F.col("__rev"), 2).alias("revenue"),
-        F.round(F.lit(100.0) * ratio(F.col("__cum"), F.lit(total)), 4).alias("cum_share_pct"),
+        F.round(F.col("__rev"), 2).cast("double").alias("revenue"),
+        F.round(share, 4).cast("double").alias("cum_share_pct"),
         cls.alias("abc_class"),
     )
 
@@ -245,13 +253,13 @@ def store_top_products(sales: DataFrame, n: int = 5) -> DataFrame:
     per_product = (
         sales.filter(F.col("store").isNotNull() & complete)
         .groupBy("store", *PRODUCT)
-        .agg(F.sum("sales_dollars").alias("__raw"), F.sum("sales_quantity").alias("units"))
+        .agg(F.sum(money(F.col("sales_dollars"))).alias("__raw"), F.sum("sales_quantity").alias("units"))
     )
     order = [F.col("__raw").desc_nulls_last(), *[F.col(k).asc() for k in PRODUCT]]
     position = F.row_number().over(Window.partitionBy("store").orderBy(*order))
     ranked = per_product.withColumn("position", position).filter(F.col("position") <= n)
     return ranked.select(
-        "store", "position", *PRODUCT, round_half_away(F.col("__raw"), 2).alias("revenue"), "units"
+        "store", "position", *PRODUCT, F.round(F.col("__raw"), 2).cast("double").alias("revenue"), "units"
     )
 
 
@@ -339,22 +347,25 @@ SELECT classification, count(*) AS sales_rows, count(*) FILTER (WHERE fb) AS fal
 FROM f GROUP BY classification"""
 
 ABC_REVENUE_CLASSES_SQL = f"""
-WITH p AS (SELECT brand, description, size, sum(sales_dollars) AS rev FROM retail_sales
+WITH p AS (SELECT brand, description, size, sum(CAST(sales_dollars AS DECIMAL(20, 6))) AS rev FROM retail_sales
            WHERE brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL GROUP BY 1, 2, 3
-           HAVING sum(sales_dollars) > 0),
+           HAVING sum(CAST(sales_dollars AS DECIMAL(20, 6))) > 0),
      c AS (SELECT *, sum(rev) OVER (ORDER BY rev DESC, brand, description, size
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
                   sum(rev) OVER () AS total FROM p)
-SELECT brand, description, size, {sql.r('rev', 2)} AS revenue, {sql.r('100.0 * (cum / total)', 4)} AS cum_share_pct,
-       CASE WHEN cum - rev < 0.8 * total THEN 'A' WHEN cum - rev < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+SELECT brand, description, size, CAST(round(rev, 2) AS DOUBLE) AS revenue,
+       CAST(round(CAST(cum * 100 AS DECIMAL(38, 6)) / total, 4) AS DOUBLE) AS cum_share_pct,
+       CASE WHEN (cum - rev) * 100 < 80 * total THEN 'A' WHEN (cum - rev) * 100 < 95 * total THEN 'B' ELSE 'C' END
+         AS abc_class
 FROM c"""
 
 STORE_TOP_PRODUCTS_SQL = f"""
-WITH p AS (SELECT store, brand, description, size, sum(sales_dollars) AS raw,
+WITH p AS (SELECT store, brand, description, size, sum(CAST(sales_dollars AS DECIMAL(20, 6))) AS raw,
                   CAST(sum(sales_quantity) AS BIGINT) AS units
            FROM retail_sales
            WHERE store IS NOT NULL AND brand IS NOT NULL AND description IS NOT NULL AND size IS NOT NULL
            GROUP BY 1, 2, 3, 4),
      r AS (SELECT *, CAST(row_number() OVER (PARTITION BY store ORDER BY raw DESC NULLS LAST, brand, description, size)
                           AS INTEGER) AS position FROM p)
-SELECT store, position, brand, description, size, {sql.r('raw', 2)} AS revenue, units FROM r WHERE position <= 5"""
+SELECT store, position, brand, description, size, CAST(round(raw, 2) AS DOUBLE) AS revenue, units
+FROM r WHERE position <= 5"""

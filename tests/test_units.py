@@ -155,3 +155,14 @@ def test_flat_store_days_do_not_divide_by_zero(spark):
     sales = spark.createDataFrame(rows, "store int, sales_date date, sales_dollars double")
     got = daily_revenue_anomalies(sales).collect()
     assert [(r["store"], r["sales_date"].day) for r in got] == [(2, 21)]
+
+
+def test_pareto_classes_same_through_ranges(spark):
+    from caskflow import jobs
+    from caskflow.operators.sales_reports import abc_revenue_classes
+    from conftest import data_dir
+
+    sales = jobs.Chain(spark, data_dir("odd")).sales()
+    single = sorted(tuple(r) for r in abc_revenue_classes(sales).collect())
+    ranged = sorted(tuple(r) for r in abc_revenue_classes(sales, single_task_rows=0).collect())
+    assert single == ranged
