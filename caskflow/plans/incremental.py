@@ -84,17 +84,20 @@ class IncrementalMart:
         version = max(log.values(), default=0) + 1
         costed = costing.costed_sales(sales, lookup)
         sums = marts.sales_cube(marts.sales_facts(costed), PRODUCT_CLASS).select(*PRODUCT_CLASS, *STATE_MEASURES)
-        previous = self.current_state()
+        previous = (
+            self.spark.read.format(self.fmt).load(self.state_path(max(log.values()))) if log else None
+        )
         merged = sums if previous is None else previous.unionByName(sums)
         state = merged.groupBy(*PRODUCT_CLASS).agg(*[F.sum(m).alias(m) for m in STATE_MEASURES])
         state.hint("rebalance").write.format(self.fmt).mode("overwrite").save(self.state_path(version))
         entry = self.spark.createDataFrame([(batch, version)], "batch_id string, version int")
         entry.coalesce(1).write.format(self.fmt).mode("append").save(self.log_path)
-        self.publish()
+        self.publish(self.spark.read.format(self.fmt).load(self.state_path(version)))
         return True
 
-    def publish(self) -> None:
-        state = self.current_state()
+    def publish(self, state: DataFrame | None = None) -> None:
+        """Republish the mart from ``state`` (default: the latest applied state), ranks recomputed."""
+        state = self.current_state() if state is None else state
         if state is None:
             return
         mart = marts.product_profitability(state)
