@@ -5,10 +5,9 @@ threshold (80 % by default). The join returns, per document, the smallest id
 reachable by links. It works in these steps:
 
 1. Texts with equal sets are folded into one representative.
-2. Representatives with an equal minimum hash are compared with one pivot, and
-   those linked to it join the pivot's group; this repeats among the remaining
-   group heads with other hashes. Large families of copies thus become a few
-   groups after a number of comparisons in proportion to their size.
+2. Representatives with an equal minimum hash, of several, are compared with one
+   pivot, and those linked to it join the pivot's group. Large families of copies
+   thus become a few groups after comparisons in proportion to their size.
 3. The token-group matrix stores, for each token and group, that some member has
    the token. Only each text's first tokens in one global order are needed: linked
    texts share at least ``_SHARED`` of them. Tokens found in a single group are
@@ -26,40 +25,34 @@ text order. Null and empty texts have an empty set and no links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskflow.llm.text import WordHashes, mix, shingle_set, words_of
+from caskflow.llm.text import mix, shingle_sets
 from caskflow.operators.graph import connected_components
 from caskflow.session import checkpoint_dir
 
 THRESHOLD_PERCENT = 80
 # Linked texts must share this many of their first tokens.
 _SHARED = 3
-# Minimum hashes by which similar texts are grouped, one after the other.
-_ROUNDS = 4
+# Minimum hashes by which similar texts are grouped.
+_MINIMA = 4
 # A token in more than this share of the documents of a batch counts as frequent.
 _FREQUENT_SHARE = 0.001
 # The frequent tokens sent to every task: at most 8 bytes each.
 _FREQUENT_TOKENS = 500_000
-
-
-def _sets(texts: list[str | None], hashes: WordHashes) -> Iterator[np.ndarray]:
-    for text in texts:
-        yield shingle_set(hashes.of(words_of(text, lower=True)))
+# Size of the bitmap of wanted ids, in words of 64 bits.
+_BITMAP_WORDS = 1 << 18
 
 
 def frequent_tokens(docs: DataFrame) -> np.ndarray:
     """Sorted shingles that are frequent in some part of the corpus, the most frequent ``_FREQUENT_TOKENS`` of them."""
 
     def scan(batches):
-        hashes = WordHashes()
         for batch in batches:
-            sets = list(_sets(batch.column(0).to_pylist(), hashes))
+            sets = list(shingle_sets(batch.column(0)))
             if not sets:
                 continue
             token, count = np.unique(np.concatenate(sets), return_counts=True)
@@ -86,12 +79,11 @@ def _signatures(docs: DataFrame, percent: int) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_tokens(docs))
 
     def scan(batches):
-        hashes = WordHashes()
         late = frequent.value
-        salts = [np.uint64(0x9E3779B97F4A7C15 * (2 * k + 1) & 0xFFFFFFFFFFFFFFFF) for k in range(_ROUNDS)]
+        salts = [np.uint64(0x9E3779B97F4A7C15 * (2 * k + 1) & 0xFFFFFFFFFFFFFFFF) for k in range(_MINIMA)]
         for batch in batches:
             sizes, low, high, minima, firsts = [], [], [], [], []
-            for tokens in _sets(batch.column(1).to_pylist(), hashes):
+            for tokens in shingle_sets(batch.column(1)):
                 n = len(tokens)
                 sizes.append(n)
                 low.append(int(np.sum(tokens, dtype=np.uint64).view(np.int64)))
@@ -119,33 +111,43 @@ def _signatures(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is among ``ids``, and a few more, without moving any text.
+
+    The ids are marked in a bitmap of fixed size, which is broadcast: at most
+    ``_BITMAP_WORDS`` rows of 16 bytes. A full bitmap lets more documents through.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * _BITMAP_WORDS))
+    word, bit = (place / 64).cast("int"), F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    marks = ids.withColumn("_place", place).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        docs.withColumn("_place", place)
+        .withColumn("_word", word)
+        .join(F.broadcast(marks), "_word")
+        .filter(F.col("_bits").bitwiseAND(bit) != 0)
+        .select(docs.columns)
+    )
+
+
 def linked_pairs(docs: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full shingle sets reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def collect_sets(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [s.view(np.int64) for s in _sets(batch.column(1).to_pylist(), hashes)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "tokens"])
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = _maybe_among(docs.select("doc_id", "text"), involved)
 
     def compare(batches):
         for batch in batches:
-            left, right = batch.column(2), batch.column(3)
             keep = []
-            for k in range(batch.num_rows):
-                x, y = left[k].values.to_numpy(), right[k].values.to_numpy()
+            for x, y in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
                 both = np.intersect1d(x, y, assume_unique=True).size
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
+                pa.array(keep, pa.bool_())
+            )
 
-    sets = (
-        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(collect_sets, "id long, tokens array<long>")
-    )
     return (
         pairs.select("a", "b")
-        .join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
         .select("a", "b", "x", "y")
         .mapInArrow(compare, "a long, b long")
     )
@@ -155,23 +157,18 @@ def _similar_sizes(a: str, b: str, percent: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _group_similar(docs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between texts and the pivots of their groups, found by equal minimum hashes."""
-    heads, links = texts.select("doc_id", "n_shingles", "minima"), None
-    for k in range(_ROUNDS):
-        keyed = heads.withColumn("key", F.col("minima")[k])
-        pivots = keyed.groupBy("key").agg(
-            F.min(F.struct("doc_id", "n_shingles")).alias("pivot"), F.count(F.lit(1)).alias("n")
-        )
-        pairs = (
-            keyed.join(pivots.filter("n > 1"), "key")
-            .filter((F.col("doc_id") != F.col("pivot.doc_id")) & _similar_sizes("n_shingles", "pivot.n_shingles", percent))
-            .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        )
-        found = linked_pairs(docs, pairs.checkpoint(eager=True), percent).checkpoint(eager=True)
-        links = found if links is None else links.unionByName(found)
-        heads = heads.join(found.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    return links
+def _pivot_pairs(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a text b and the first text a that has an equal minimum hash."""
+    keyed = texts.select("doc_id", "n_shingles", F.posexplode("minima").alias("k", "key"))
+    pivots = keyed.groupBy("k", "key").agg(
+        F.min(F.struct("doc_id", "n_shingles")).alias("pivot"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        keyed.join(pivots.filter("n > 1"), ["k", "key"])
+        .filter((F.col("doc_id") != F.col("pivot.doc_id")) & _similar_sizes("n_shingles", "pivot.n_shingles", percent))
+        .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"))
+        .distinct()
+    )
 
 
 def _between_groups(matrix: DataFrame, columns: list[str]) -> DataFrame:
@@ -197,7 +194,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
         members.filter("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first_id"))
     )
     texts = signed.join(folded.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = _group_similar(docs, texts, percent)
+    links = linked_pairs(docs, _pivot_pairs(texts, percent).checkpoint(eager=True), percent).checkpoint(eager=True)
 
     matrix = (
         _regroup(texts.select("doc_id", "n_shingles", "tokens"), links, "doc_id")

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caskflow.llm import jaccard_join
+from caskflow.llm import jaccard_join, language
 from caskflow.llm.text import read_table
 
 
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, how sure it is, and whether the document is kept."""
+    found = language.identify_language(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "language", "language_probability", F.col("language_kept").alias("kept"))
+
+
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate class of every document: texts linked by 80 % shared 5-word shingles."""
     return jaccard_join.near_duplicate_classes(read_table(spark, source_dir, "documents"))
