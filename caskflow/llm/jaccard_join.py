@@ -111,28 +111,28 @@ def _signatures(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is among ``ids``, and a few more, without moving any text.
+def _maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``wanted``, and a few more, without moving any row.
 
-    The ids are marked in a bitmap of fixed size, which is broadcast: at most
-    ``_BITMAP_WORDS`` rows of 16 bytes. A full bitmap lets more documents through.
+    The wanted keys are marked in a bitmap of fixed size, which is broadcast: at most
+    ``_BITMAP_WORDS`` rows of 16 bytes. A full bitmap lets more rows through.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * _BITMAP_WORDS))
+    place = F.pmod(F.xxhash64(key), F.lit(64 * _BITMAP_WORDS))
     word, bit = (place / 64).cast("int"), F.expr("shiftleft(1L, cast(_place % 64 as int))")
-    marks = ids.withColumn("_place", place).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marks = wanted.withColumn("_place", place).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return (
-        docs.withColumn("_place", place)
+        rows.withColumn("_place", place)
         .withColumn("_word", word)
         .join(F.broadcast(marks), "_word")
         .filter(F.col("_bits").bitwiseAND(bit) != 0)
-        .select(docs.columns)
+        .select(rows.columns)
     )
 
 
 def linked_pairs(docs: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full shingle sets reach the threshold."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = _maybe_among(docs.select("doc_id", "text"), involved)
+    texts = _maybe_among(docs.select("doc_id", "text"), involved, "doc_id")
 
     def compare(batches):
         for batch in batches:
@@ -158,7 +158,10 @@ def _similar_sizes(a: str, b: str, percent: int):
 
 
 def _pivot_pairs(texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a text b and the first text a that has an equal minimum hash."""
+    """Pairs (a, b) of a text b and the pivot a that it meets in the most minimum hashes.
+
+    The pivot of a hash is the first text that has it.
+    """
     keyed = texts.select("doc_id", "n_shingles", F.posexplode("minima").alias("k", "key"))
     pivots = keyed.groupBy("k", "key").agg(
         F.min(F.struct("doc_id", "n_shingles")).alias("pivot"), F.count(F.lit(1)).alias("n")
@@ -166,8 +169,11 @@ def _pivot_pairs(texts: DataFrame, percent: int) -> DataFrame:
     return (
         keyed.join(pivots.filter("n > 1"), ["k", "key"])
         .filter((F.col("doc_id") != F.col("pivot.doc_id")) & _similar_sizes("n_shingles", "pivot.n_shingles", percent))
-        .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        .distinct()
+        .groupBy(F.col("doc_id").alias("b"), F.col("pivot.doc_id").alias("a"))
+        .agg(F.count(F.lit(1)).alias("met"))
+        .groupBy("b")
+        .agg(F.max(F.struct("met", (-F.col("a")).alias("low"))).alias("best"))
+        .select((-F.col("best.low")).alias("a"), "b")
     )
 
 
@@ -193,17 +199,18 @@ def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     folded = (
         members.filter("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first_id"))
     )
-    texts = signed.join(folded.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = linked_pairs(docs, _pivot_pairs(texts, percent).checkpoint(eager=True), percent).checkpoint(eager=True)
+    first_texts = folded.select(F.col("first_id").alias("doc_id")).checkpoint(eager=True)
+    pivots = _pivot_pairs(signed.select("doc_id", "n_shingles", "minima").join(first_texts, "doc_id"), percent)
+    links = linked_pairs(docs, pivots.checkpoint(eager=True), percent).checkpoint(eager=True)
 
     matrix = (
-        _regroup(texts.select("doc_id", "n_shingles", "tokens"), links, "doc_id")
+        signed.select("doc_id", "n_shingles", "tokens")
+        .join(_regroup(first_texts, links, "doc_id"), "doc_id")
         .select("doc_id", "n_shingles", "group", F.explode("tokens").alias("token"))
     )
     spans = matrix.groupBy("token").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
-    shared = (
-        matrix.join(spans.filter("lowest < highest").select("token"), "token", "left_semi").checkpoint(eager=True)
-    )
+    spread = spans.filter("lowest < highest").select("token").checkpoint(eager=True)
+    shared = _maybe_among(matrix, spread, "token").join(spread, "token").checkpoint(eager=True)
 
     witness = shared.groupBy("token", "group").agg(F.min(F.struct("doc_id", "n_shingles")).alias("member"))
     first_pairs = (

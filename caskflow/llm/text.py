@@ -21,6 +21,7 @@ BLOCK_BYTES = 1_000_000
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)])
+_PUNCTUATION = np.array([33 <= b <= 126 and not chr(b).isalnum() for b in range(256)])
 # Fixed random numbers: a value for each byte, and odd factors for positions and words.
 _RANDOM = np.random.default_rng(20).integers(1, 2**63, 300, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_VALUE, _FACTORS = _RANDOM[:256], _RANDOM[256:]
@@ -80,6 +81,12 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    sums: np.ndarray
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each byte range; ranges with equal bytes have equal hashes."""
+        _, down = _Powers.first(len(self.sums))
+        return mix((self.sums[ends] - self.sums[starts]) * down[starts])
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -88,9 +95,14 @@ class Words:
         return self.hashes[self.bounds[k] : self.bounds[k + 1]]
 
 
-def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Blocks of texts with a 64-bit hash of every word; ``lower`` takes A-Z as a-z."""
+def hashed_words(column: pa.Array, lower: bool = False, bare: bool = False) -> Iterator[Words]:
+    """Blocks of texts with a 64-bit hash of every word.
+
+    ``lower`` takes A-Z as a-z. ``bare`` leaves out the punctuation that ends a word.
+    """
     values = _BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE
+    if bare:
+        values = np.where(_PUNCTUATION, np.uint64(0), values)
     for raw, offsets in byte_blocks(column):
         ink = ~_SPACE[raw]
         begins, closes = ink.copy(), ink.copy()
@@ -100,11 +112,12 @@ def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         first, last = offsets[:-1][filled], offsets[1:][filled] - 1
         begins[first], closes[last] = ink[first], ink[last]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-        up, down = _Powers.first(len(raw) + 1)
+        up, _ = _Powers.first(len(raw) + 1)
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(values[raw] * up[:-1], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        yield Words(raw, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
+        words = Words(raw, offsets, sums[:0], starts, ends, np.searchsorted(starts, offsets), sums)
+        words.hashes = words.between(starts, ends)
+        yield words
 
 
 def window_hashes(hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
