@@ -5,9 +5,9 @@ be inserted, deleted or replaced to turn one into the other. Words are compared
 without case (A-Z) and without the punctuation that ends them.
 
 Every window of a document that is as long as an item is considered. A window that
-matches must share most of its neighbouring word pairs with some item (each edit
-breaks at most two), which leaves few windows, and no match is lost. These windows
-and the items are embedded by random walks that map edit distance to Hamming
+matches must share many of its word pairs and triples with the items (each edit
+breaks at most two or three), which leaves few windows, and no match is lost. These
+windows and the items are embedded by random walks that map edit distance to Hamming
 distance: a walk reads the current word, writes it out, and moves on or not by a
 random bit of word and step, so two texts fall back into step after an edit. Keys of
 a few sampled positions bring windows and items together, and walks are added until
@@ -35,6 +35,8 @@ TARGET_RECALL = 0.99
 # Bounds of what one search sends to the tasks.
 BLOCK_ITEMS = 50_000
 BLOCK_CHARS = 50_000_000
+# Lengths of the runs of words that windows must share with items; the longer first.
+_RUNS = (3, 2)
 # Keys per walk, and sampled positions per key.
 _KEYS = 8
 _POSITIONS = 3
@@ -79,7 +81,7 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 @dataclass
 class ItemIndex:
-    """Benchmark items with their word pairs and, by size class, the keys of their walks."""
+    """Benchmark items with their word pairs and triples and, by size class, the keys of their walks."""
 
     ids: list
     items: list[np.ndarray]
@@ -88,10 +90,7 @@ class ItemIndex:
 
     def __post_init__(self) -> None:
         self.lengths = np.array([len(x) for x in self.items], np.int64)
-        pairs = [window_hashes(x, 2) for x in self.items] or [np.empty(0, np.uint64)]
-        self.pairs = np.unique(np.concatenate(pairs))
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.pairs >> np.uint64(44)] = True
+        self.runs = {n: self._runs_of_items(n) for n in _RUNS}
         for size in np.unique(self._class(self.lengths)).tolist():
             self._add_walks(size)
 
@@ -128,27 +127,47 @@ class ItemIndex:
             words[at : at + (kind != 0)] = [word] if kind != 1 else []
         return np.array((words + [0] * len(item))[: len(item)], np.uint64)
 
+    def _runs_of_items(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of ``n`` words in the items, sorted, each with a bit set for the lengths of its items (mod 64)."""
+        own = [window_hashes(x, n) for x in self.items]
+        runs, place = np.unique(np.concatenate([*own, np.empty(0, np.uint64)]), return_inverse=True)
+        lengths = np.zeros(runs.size, np.uint64)
+        bits = np.repeat(np.uint64(1) << (self.lengths % 64).astype(np.uint64), [x.size for x in own])
+        np.bitwise_or.at(lengths, place, bits)
+        return runs, lengths
+
+    def _known_runs(self, hashes: np.ndarray, ends: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where a run of ``n`` words starts that some item has too, and the lengths of those items as bits."""
+        (runs, lengths), own = self.runs[n], window_hashes(hashes, n)
+        if not runs.size or not own.size:
+            return np.empty(0, np.int64), lengths[:0]
+        place = np.minimum(np.searchsorted(runs, own), runs.size - 1)
+        at = np.flatnonzero((runs[place] == own) & (np.arange(n - 1, len(hashes)) < ends[: own.size]))
+        return at, lengths[place[at]]
+
     def windows(self, hashes: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-        """(start, length) of every item-sized window that shares enough word pairs with the items.
+        """(start, length) of every item-sized window that shares enough runs of words with items of that length.
 
         ``ends`` gives for each word the end of its text.
         """
-        pairs = window_hashes(hashes, 2)
-        known = np.zeros(len(hashes), bool)
-        hits = np.flatnonzero(self.maybe[pairs >> np.uint64(44)])
-        if self.pairs.size:
-            place = np.minimum(np.searchsorted(self.pairs, pairs[hits]), self.pairs.size - 1)
-            hits = hits[self.pairs[place] == pairs[hits]]
-        known[hits[hits + 1 < ends[hits]]] = True
-        count, out = np.concatenate([[0], np.cumsum(known)]), []
-        starts = np.arange(len(hashes))
+        known, out = {n: self._known_runs(hashes, ends, n) for n in _RUNS}, []
         for length in np.unique(self.lengths).tolist():
-            edits = length * self.percent // 100
-            stop = np.minimum(starts + length, ends)
-            enough = (count[np.maximum(stop - 1, starts)] - count[:-1] >= length - 1 - 2 * edits) & (
-                stop - starts >= length - edits
-            )
-            out += [(at, length) for at in np.flatnonzero(enough).tolist()]
+            edits, bit = length * self.percent // 100, np.uint64(1) << np.uint64(length % 64)
+            starts = None
+            for n, (at, lengths) in known.items():
+                least = length - n + 1 - n * edits
+                if least <= 0:
+                    continue
+                at = at[(lengths & bit) != 0]
+                if starts is None:
+                    # A window with enough runs starts at most that many words before the first of them.
+                    near = (at[:, None] - np.arange(length)).ravel() if at.size >= least else at[:0]
+                    starts = np.unique(near[near >= 0])
+                last = np.minimum(starts + length, ends[starts]) - n + 1
+                starts = starts[np.searchsorted(at, last) - np.searchsorted(at, starts) >= least]
+            if starts is None:
+                starts = np.arange(len(hashes))
+            out += [(at, length) for at in starts[ends[starts] - starts >= length - edits].tolist()]
         return out
 
     def candidates(self, texts: list[np.ndarray], lengths: np.ndarray) -> set[tuple[int, int]]:
