@@ -9,9 +9,9 @@ reachable by links. It works in these steps:
    pivot, and those linked to it join the pivot's group. Large families of copies
    thus become a few groups after comparisons in proportion to their size.
 3. The token-group matrix stores, for each token and group, that some member has
-   the token. Only each text's first tokens in one global order are needed: linked
-   texts share at least ``_SHARED`` of them. Tokens found in a single group are
-   dropped, which leaves a small matrix.
+   the token. Only each text's first tokens in one global order are needed, as
+   linked texts share some of them. Tokens found in a single group are dropped,
+   which leaves a small matrix.
 4. For each two groups that share tokens, one witness pair is compared first and
    linked groups merge. Then only the groups whose overlap with a text is high
    enough are opened, and their members compared.
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.llm.text import mix, shingle_sets
@@ -35,7 +35,7 @@ from caskflow.operators.graph import connected_components
 from caskflow.session import checkpoint_dir
 
 THRESHOLD_PERCENT = 80
-# Linked texts must share this many of their first tokens.
+# The first tokens are as many as ensure that linked texts share this many of them.
 _SHARED = 3
 # Minimum hashes by which similar texts are grouped.
 _MINIMA = 4
@@ -184,6 +184,18 @@ def _between_groups(matrix: DataFrame, columns: list[str]) -> DataFrame:
     return left.join(right, "token").filter("group_1 < group_2")
 
 
+def _least_common(low: str, high: str, percent: int) -> Column:
+    """How many first tokens two linked texts share at least, given the bounds of their sizes.
+
+    Linked sets of x and y tokens share p (x + y) / (100 + p) of them. Those that are
+    not among the first tokens of both lie behind the first tokens of one of them.
+    """
+    overlap = F.ceil(F.lit(percent) * (F.col(f"{low}_1") + F.col(f"{low}_2")) / (100 + percent))
+    longer = F.greatest(f"{high}_1", f"{high}_2")
+    behind = F.greatest(F.ceil(F.lit(percent) * longer / 100) - _SHARED, F.lit(0))
+    return F.greatest(overlap - behind, F.lit(1))
+
+
 def _regroup(rows: DataFrame, links: DataFrame, column: str) -> DataFrame:
     """Add ``group``: the component of ``column`` under ``links``, or the value itself."""
     groups = connected_components(links).select(F.col("node").alias(column), F.col("component").alias("_component"))
@@ -212,27 +224,31 @@ def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     spread = spans.filter("lowest < highest").select("token").checkpoint(eager=True)
     shared = _maybe_among(matrix, spread, "token").join(spread, "token").checkpoint(eager=True)
 
-    witness = shared.groupBy("token", "group").agg(F.min(F.struct("doc_id", "n_shingles")).alias("member"))
+    witness = shared.groupBy("token", "group").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")
+    )
     first_pairs = (
-        _between_groups(witness, ["group", "member"])
+        _between_groups(witness, ["group", "doc_id", "low", "high"])
         .groupBy("group_1", "group_2")
-        .agg(F.min(F.struct("member_1", "member_2")).alias("m"))
-        .filter(_similar_sizes("m.member_1.n_shingles", "m.member_2.n_shingles", percent))
-        .select(F.col("m.member_1.doc_id").alias("a"), F.col("m.member_2.doc_id").alias("b"))
+        .agg(
+            F.count(F.lit(1)).alias("common"),
+            F.min(F.struct("doc_id_1", "doc_id_2")).alias("pair"),
+            *[F.min(c).alias(c) for c in ("low_1", "low_2")],
+            *[F.max(c).alias(c) for c in ("high_1", "high_2")],
+        )
+        .filter(F.col("common") >= _least_common("low", "high", percent))
+        .select(F.col("pair.doc_id_1").alias("a"), F.col("pair.doc_id_2").alias("b"))
         .checkpoint(eager=True)
     )
     links = links.unionByName(linked_pairs(docs, first_pairs, percent).checkpoint(eager=True))
 
-    needed = F.least(
-        F.lit(_SHARED), F.ceil(F.least("n_shingles_1", "n_shingles_2") * F.lit(percent) / 100).cast("int")
-    )
     opened = (
         _between_groups(_regroup(shared.drop("group"), links, "doc_id"), ["group", "doc_id", "n_shingles"])
         .filter(_similar_sizes("n_shingles_1", "n_shingles_2", percent))
-        .groupBy(F.col("doc_id_1").alias("a"), F.col("doc_id_2").alias("b"))
-        .agg(F.count(F.lit(1)).alias("common"), F.first(needed).alias("needed"))
-        .filter("common >= needed")
-        .select("a", "b")
+        .groupBy("doc_id_1", "doc_id_2", "n_shingles_1", "n_shingles_2")
+        .agg(F.count(F.lit(1)).alias("common"))
+        .filter(F.col("common") >= _least_common("n_shingles", "n_shingles", percent))
+        .select(F.col("doc_id_1").alias("a"), F.col("doc_id_2").alias("b"))
         .join(first_pairs, ["a", "b"], "left_anti")
         .checkpoint(eager=True)
     )

@@ -5,16 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.llm import jaccard_join, language
+from caskflow.llm import decontaminate, jaccard_join, language, line_quality, toxicity
 from caskflow.llm.text import read_table
 
 
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from four fifths of the labelled ids; the others are held out."""
+    docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.toxicity_scores(docs, labels.filter(~held_out).select("doc_id", "toxic"))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document, how sure it is, and whether the document is kept."""
     found = language.identify_language(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", "language", "language_probability", F.col("language_kept").alias("kept"))
 
 
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it stays after cleaning its lines."""
+    found = line_quality.line_quality(read_table(spark, source_dir, "documents"), clean_text=False)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "line_chars",
+        "lost_chars",
+    )
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every passage of the documents that is close to a benchmark item."""
+    return decontaminate.benchmark_matches(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate class of every document: texts linked by 80 % shared 5-word shingles."""
     return jaccard_join.near_duplicate_classes(read_table(spark, source_dir, "documents"))
