@@ -236,7 +236,10 @@ def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
             *[F.min(c).alias(c) for c in ("low_1", "low_2")],
             *[F.max(c).alias(c) for c in ("high_1", "high_2")],
         )
-        .filter(F.col("common") >= _least_common("low", "high", percent))
+        .filter(
+            (F.least("high_1", "high_2") * 100 >= F.greatest("low_1", "low_2") * percent)
+            & (F.col("common") >= _least_common("low", "high", percent))
+        )
         .select(F.col("pair.doc_id_1").alias("a"), F.col("pair.doc_id_2").alias("b"))
         .checkpoint(eager=True)
     )

@@ -112,7 +112,7 @@ class ExampleIndex:
         """Toxic share among the nearest examples, weighted by closeness, and those examples."""
         near, cosines = self.nearest(terms, weights, skip)
         closeness = 1 / (_NEAREST + np.maximum(0, 1 - cosines))
-        prior = self.toxic.mean()
+        prior = (self.toxic.sum() + 1) / (len(self.toxic) + 2)
         return float((closeness @ self.toxic[near] + prior) / (closeness.sum() + 1)), near
 
     def _calibrate(self, votes: np.ndarray) -> None:
