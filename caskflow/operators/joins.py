@@ -5,18 +5,20 @@ the facts it labels, and broadcasting it avoids shuffling the facts. Its size is
 not known before it is built, though: it grows with the product catalogue. So
 the lookup is materialised once, its size measured with one aggregate, and it
 is broadcast only below a byte limit; above it the join falls back to a shuffle
-join, with adaptive execution splitting skewed keys.
+join, with adaptive execution splitting skewed keys. The materialised copy is a
+reliable checkpoint, which Spark's cleaner removes once nothing refers to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from caskflow.session import checkpoint_dir
+
 BROADCAST_LIMIT_CONF = "spark.caskflow.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Bytes per non-string value, plus row overhead, for the size estimate.
@@ -50,13 +52,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on equal ``on`` columns (NULL keys never match).
 
-    The lookup is persisted and measured; it is broadcast only when its measured
+    The lookup is materialised and measured; it is broadcast only when its measured
     size is within ``max_broadcast_bytes`` (default from the session setting
     ``spark.caskflow.broadcast.maxBytes``, else 64 MiB). Otherwise both sides are
     shuffled on the keys.
     """
     limit = broadcast_limit(facts) if max_broadcast_bytes is None else max_broadcast_bytes
-    kept = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(facts.sparkSession)
+    kept = lookup.checkpoint(eager=True)
     _, size = measured_bytes(kept)
     right = F.broadcast(kept) if size <= limit else kept
     return facts.join(right, list(on), how)
