@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.llm import decontaminate, jaccard_join, language, line_quality, toxicity
+from caskflow.llm import (
+    decontaminate,
+    jaccard_join,
+    language,
+    line_quality,
+    mixing,
+    token_shards,
+    toxicity,
+    warc,
+)
 from caskflow.llm.text import read_table
+from caskflow.operators.ordering import global_rank
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,3 +66,32 @@ def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate class of every document: texts linked by 80 % shared 5-word shingles."""
     return jaccard_join.near_duplicate_classes(read_table(spark, source_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every page as a WARC record, read the archives back, and list the records."""
+    folder = warc.archive_folder(spark)
+    warc.write_archives(read_table(spark, source_dir, "pages"), folder)
+    return warc.read_archives(spark, folder)
+
+
+def source_weights(docs: DataFrame) -> DataFrame:
+    """Weights 5, 2, 1, repeating, for the sources in code point order, a null source last."""
+    sources = docs.select("source").distinct().select("source", mixing.source_key(F.col("source")).alias("key"))
+    ranked = global_rank(sources, [F.col("source").asc_nulls_last()], "rank")
+    weight = F.element_at(F.array(F.lit(1.0), F.lit(5.0), F.lit(2.0)), F.col("rank") % 3 + 1)
+    return ranked.select("key", weight.alias("weight"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    docs = read_table(spark, source_dir, "documents")
+    return mixing.mix_report(docs, source_weights(docs)).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies"
+    )
+
+
+def training_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as token ids in training order; returns the index of sequences."""
+    docs = read_table(spark, source_dir, "documents")
+    return token_shards.write_shards(docs, token_shards.shard_folder(spark), token_shards.read_ranks())

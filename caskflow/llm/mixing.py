@@ -6,8 +6,8 @@ entropy). They are exponential in the document's size, ``exp(lambda * size)``, c
 ``MAX_COPIES``, with one lambda per source. The lambdas solve a convex dual, found by
 Newton steps that are one grouped aggregation over all sources, with a bracket that
 falls back to halving. Rates are then rounded into whole copies: a fixed hash of the
-document decides, and one threshold per source makes the words taken come nearest to
-the target, within about one document.
+document decides, one threshold per source takes as many as fit under the target, and
+the document that best fills what is missing comes on top.
 
 A null source is a source of its own; a null text has no words. A document without
 words is never taken. Repeated rows are treated alike, so reruns agree. An empty table
@@ -120,7 +120,7 @@ def _steps() -> Column:
 
 
 def plan_mix(sized: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per source ``key``: its size, target, tilt and rounding threshold.
+    """Per source ``key``: its size, target, tilt, rounding threshold, and the document taken on top.
 
     ``sized`` has doc_id, key and size; ``weights`` has key and weight.
     """
@@ -133,26 +133,40 @@ def plan_mix(sized: DataFrame, weights: DataFrame) -> DataFrame:
         .agg(F.sum("size").alias("words"))
     )
     upto = Window.partitionBy("key").orderBy("cell")
-    nearest = (
+    cuts = (
         cells.withColumn("taken", F.sum("words").over(upto))
-        .groupBy("key")
+        .groupBy("key", "target")
         .agg(
-            F.min(F.struct(F.abs(F.col("taken") - F.col("target")).alias("miss"), "cell")).alias("best"),
+            F.max(F.when(F.col("taken") <= F.col("target"), F.struct("cell", "taken"))).alias("last"),
             F.min("cell").alias("first"),
-            F.first("target").alias("aim"),
         )
-        # Taking nothing may be nearest of all.
-        .select("key", F.when(F.col("aim") < F.col("best.miss"), F.col("first") - 1).otherwise(F.col("best.cell")).alias("cut"))
+        .select(
+            "key",
+            F.coalesce("last.cell", F.col("first") - 1).alias("cut"),
+            (F.col("target") - F.coalesce("last.taken", F.lit(0))).alias("missing"),
+        )
+    )
+    plan = sources.select("key", "source_size").join(tilted.drop("source_size"), "key", "left").join(cuts, "key", "left")
+    plan = plan.withColumn("target", F.coalesce("target", F.lit(0.0))).checkpoint(eager=True)
+    fitting = (
+        lookup_join(sized.filter("size > 0"), plan, ["key"])
+        .filter((_copies() < MAX_COPIES) & (F.abs(F.col("size") - F.col("missing")) < F.col("missing")))
+        .groupBy("key")
+        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")).alias("miss"), "doc_id")).alias("best"))
+        .select("key", F.col("best.doc_id").alias("one_more"))
     )
-    plan = sources.select("key", "source_size").join(tilted.drop("source_size"), "key", "left").join(nearest, "key", "left")
-    return plan.withColumn("target", F.coalesce("target", F.lit(0.0))).checkpoint(eager=True)
+    return plan.join(fitting, "key", "left").drop("missing").checkpoint(eager=True)
+
+
+def _copies() -> Column:
+    return F.size(F.filter(_steps(), lambda cell: cell <= F.col("cut")))
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the plan's columns and ``copies`` to rows that have doc_id, key and size."""
-    taken = F.size(F.filter(_steps(), lambda cell: cell <= F.col("cut")))
+    copies = _copies() + F.coalesce((F.col("doc_id") == F.col("one_more")).cast("int"), F.lit(0))
     return lookup_join(docs, plan, ["key"]).withColumn(
-        "copies", F.when((F.col("size") > 0) & F.col("cut").isNotNull(), taken).otherwise(0)
+        "copies", F.when((F.col("size") > 0) & F.col("cut").isNotNull(), copies).otherwise(0)
     )
 
 
