@@ -5,16 +5,15 @@ threshold (80 % by default). The join returns, per document, the smallest id
 reachable by links. It works in these steps:
 
 1. Texts with equal sets are folded into one representative.
-2. Representatives with an equal minimum hash, of several, are compared with one
-   pivot, and those linked to it join the pivot's group. Large families of copies
-   thus become a few groups after comparisons in proportion to their size.
+2. Representatives that agree in several minimum hashes are similar and form a group.
+   The texts of a group are compared with each other in one task, or, for a large
+   group, in blocks of bounded size that each pair up in a task.
 3. The token-group matrix stores, for each token and group, that some member has
    the token. Only each text's first tokens in one global order are needed, as
    linked texts share some of them. Tokens found in a single group are dropped,
    which leaves a small matrix.
-4. For each two groups that share tokens, one witness pair is compared first and
-   linked groups merge. Then only the groups whose overlap with a text is high
-   enough are opened, and their members compared.
+4. What is left bounds how much a text can share with members of other groups. Only
+   pairs that can reach the threshold are opened and compared.
 
 The global order puts tokens that are frequent anywhere in the corpus last, so a
 passage that very many documents share does not bring them together. The order
@@ -37,8 +36,12 @@ from caskflow.session import checkpoint_dir
 THRESHOLD_PERCENT = 80
 # The first tokens are as many as ensure that linked texts share this many of them.
 _SHARED = 3
-# Minimum hashes by which similar texts are grouped.
-_MINIMA = 4
+# Minimum hashes of a text, and how many of them similar texts agree in.
+_MINIMA = 8
+_AGREEING = 3
+# Texts and bytes of a block of a group at most, on average.
+_BLOCK_TEXTS = 400
+_BLOCK_BYTES = 4_000_000
 # A token in more than this share of the documents of a batch counts as frequent.
 _FREQUENT_SHARE = 0.001
 # The frequent tokens sent to every task: at most 8 bytes each.
@@ -153,47 +156,69 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PER
     )
 
 
-def _similar_sizes(a: str, b: str, percent: int):
+def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _pivot_pairs(texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a text b and the pivot a that it meets in the most minimum hashes.
-
-    The pivot of a hash is the first text that has it.
-    """
-    keyed = texts.select("doc_id", "n_shingles", F.posexplode("minima").alias("k", "key"))
-    pivots = keyed.groupBy("k", "key").agg(
-        F.min(F.struct("doc_id", "n_shingles")).alias("pivot"), F.count(F.lit(1)).alias("n")
-    )
+def _similar_texts(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a text b and the first text a with which it agrees in enough minimum hashes."""
+    keyed = texts.select("doc_id", F.posexplode("minima").alias("k", "key"))
+    firsts = keyed.groupBy("k", "key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n"))
     return (
-        keyed.join(pivots.filter("n > 1"), ["k", "key"])
-        .filter((F.col("doc_id") != F.col("pivot.doc_id")) & _similar_sizes("n_shingles", "pivot.n_shingles", percent))
-        .groupBy(F.col("doc_id").alias("b"), F.col("pivot.doc_id").alias("a"))
+        keyed.join(firsts.filter("n > 1"), ["k", "key"])
+        .filter("doc_id <> a")
+        .groupBy("a", F.col("doc_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("met"))
-        .groupBy("b")
-        .agg(F.max(F.struct("met", (-F.col("a")).alias("low"))).alias("best"))
-        .select((-F.col("best.low")).alias("a"), "b")
+        .filter(F.col("met") >= _AGREEING)
+        .select("a", "b")
     )
 
 
-def _between_groups(matrix: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of the matrix that share a token and lie in different groups, as pairs of ``columns``."""
-    left = matrix.select("token", *[F.col(c).alias(f"{c}_1") for c in columns])
-    right = matrix.select("token", *[F.col(c).alias(f"{c}_2") for c in columns])
-    return left.join(right, "token").filter("group_1 < group_2")
-
+def _link_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first of the sets that it can reach by links."""
+    size = np.array([len(x) for x in sets], float)
+    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size.astype(int))
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    new = np.concatenate([[True], tokens[1:] != tokens[:-1]])
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column)[column] > 1
+    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+    both, width = np.diag(size), 20_000
+    for first in range(0, int(column.max(initial=-1)) + 1, width):
+        here = slice(*np.searchsorted(column, [first, first + width]))
+        cells = np.zeros((len(sets), width), np.float32)
+        cells[owner[here], column[here] - first] = 1
+        both += np.where(np.eye(len(sets), dtype=bool), 0, cells @ cells.T)
+    linked = 100 * both >= percent * (size[:, None] + size - both)
+    labels = np.arange(len(sets))
+    while True:
+        lower = np.where(linked, labels, len(sets)).min(axis=1)
+        if (lower == labels).all():
+            return labels
+        labels = lower
+
+
+def _links_in_groups(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among the texts of each group; ``groups`` has doc_id and group."""
+    members = _maybe_among(docs.select("doc_id", "text"), groups.select("doc_id"), "doc_id").join(groups, "doc_id")
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    blocks = F.ceil(F.greatest(F.col("n") / _BLOCK_TEXTS, F.col("bytes") / _BLOCK_BYTES)).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (
+        members.join(sizes.select("group", blocks.alias("blocks")), "group")
+        .select("group", "doc_id", "text", own.alias("own"), other.alias("other"))
+        .select("group", "doc_id", "text", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
 
-def _least_common(low: str, high: str, percent: int) -> Column:
-    """How many first tokens two linked texts share at least, given the bounds of their sizes.
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("doc_id").to_numpy()
+        labels = _link_labels(list(shingle_sets(table.column("text").combine_chunks())), percent)
+        linked = labels != np.arange(len(ids))
+        return pa.table({"a": ids[labels[linked]], "b": ids[linked]})
 
-    Linked sets of x and y tokens share p (x + y) / (100 + p) of them. Those that are
-    not among the first tokens of both lie behind the first tokens of one of them.
-    """
-    overlap = F.ceil(F.lit(percent) * (F.col(f"{low}_1") + F.col(f"{low}_2")) / (100 + percent))
-    longer = F.greatest(f"{high}_1", f"{high}_2")
-    behind = F.greatest(F.ceil(F.lit(percent) * longer / 100) - _SHARED, F.lit(0))
-    return F.greatest(overlap - behind, F.lit(1))
+    return dealt.groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def _regroup(rows: DataFrame, links: DataFrame, column: str) -> DataFrame:
@@ -202,6 +227,28 @@ def _regroup(rows: DataFrame, links: DataFrame, column: str) -> DataFrame:
     return rows.join(groups, column, "left").withColumn("group", F.coalesce("_component", column)).drop("_component")
 
 
+def _pairs_between_groups(matrix: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts in different groups whose first tokens allow a link.
+
+    Linked sets of x and y tokens share at least p (x + y) / (100 + p) of them. So they
+    share ``_SHARED`` of the tokens that remain when that many, less ``_SHARED``, are
+    left off the end of either.
+    """
+    sides = [matrix.select("token", *[F.col(c).alias(f"{c}_{k}") for c in matrix.columns if c != "token"]) for k in (1, 2)]
+    overlap = F.ceil(F.lit(percent) * (F.col("n_shingles_1") + F.col("n_shingles_2")) / (100 + percent))
+    early = [F.col(f"place_{k}") < F.col(f"n_shingles_{k}") - overlap + _SHARED for k in (1, 2)]
+    return (
+        sides[0]
+        .join(sides[1], "token")
+        .filter("group_1 < group_2")
+        .filter(_similar_sizes("n_shingles_1", "n_shingles_2", percent) & early[0] & early[1])
+        .groupBy(F.col("doc_id_1").alias("a"), F.col("doc_id_2").alias("b"))
+        .agg(F.count(F.lit(1)).alias("common"), F.min(F.least(F.lit(_SHARED), overlap)).alias("needed"))
+        .filter("common >= needed")
+        .select("a", "b")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     checkpoint_dir(docs.sparkSession)
@@ -211,50 +258,21 @@ def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     folded = (
         members.filter("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first_id"))
     )
-    first_texts = folded.select(F.col("first_id").alias("doc_id")).checkpoint(eager=True)
-    pivots = _pivot_pairs(signed.select("doc_id", "n_shingles", "minima").join(first_texts, "doc_id"), percent)
-    links = linked_pairs(docs, pivots.checkpoint(eager=True), percent).checkpoint(eager=True)
+    firsts = folded.select(F.col("first_id").alias("doc_id")).checkpoint(eager=True)
+    similar = _similar_texts(signed.select("doc_id", "minima").join(firsts, "doc_id")).checkpoint(eager=True)
+    grouped = _regroup(firsts, similar, "doc_id").checkpoint(eager=True)
+    several = grouped.groupBy("group").count().filter("count > 1").select("group")
+    links = _links_in_groups(docs, grouped.join(several, "group"), percent).checkpoint(eager=True)
 
     matrix = (
         signed.select("doc_id", "n_shingles", "tokens")
-        .join(_regroup(first_texts, links, "doc_id"), "doc_id")
-        .select("doc_id", "n_shingles", "group", F.explode("tokens").alias("token"))
+        .join(grouped, "doc_id")
+        .select("doc_id", "n_shingles", "group", F.posexplode("tokens").alias("place", "token"))
     )
     spans = matrix.groupBy("token").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
     spread = spans.filter("lowest < highest").select("token").checkpoint(eager=True)
     shared = _maybe_among(matrix, spread, "token").join(spread, "token").checkpoint(eager=True)
-
-    witness = shared.groupBy("token", "group").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")
-    )
-    first_pairs = (
-        _between_groups(witness, ["group", "doc_id", "low", "high"])
-        .groupBy("group_1", "group_2")
-        .agg(
-            F.count(F.lit(1)).alias("common"),
-            F.min(F.struct("doc_id_1", "doc_id_2")).alias("pair"),
-            *[F.min(c).alias(c) for c in ("low_1", "low_2")],
-            *[F.max(c).alias(c) for c in ("high_1", "high_2")],
-        )
-        .filter(
-            (F.least("high_1", "high_2") * 100 >= F.greatest("low_1", "low_2") * percent)
-            & (F.col("common") >= _least_common("low", "high", percent))
-        )
-        .select(F.col("pair.doc_id_1").alias("a"), F.col("pair.doc_id_2").alias("b"))
-        .checkpoint(eager=True)
-    )
-    links = links.unionByName(linked_pairs(docs, first_pairs, percent).checkpoint(eager=True))
-
-    opened = (
-        _between_groups(_regroup(shared.drop("group"), links, "doc_id"), ["group", "doc_id", "n_shingles"])
-        .filter(_similar_sizes("n_shingles_1", "n_shingles_2", percent))
-        .groupBy("doc_id_1", "doc_id_2", "n_shingles_1", "n_shingles_2")
-        .agg(F.count(F.lit(1)).alias("common"))
-        .filter(F.col("common") >= _least_common("n_shingles", "n_shingles", percent))
-        .select(F.col("doc_id_1").alias("a"), F.col("doc_id_2").alias("b"))
-        .join(first_pairs, ["a", "b"], "left_anti")
-        .checkpoint(eager=True)
-    )
+    opened = _pairs_between_groups(shared, percent).checkpoint(eager=True)
     links = links.unionByName(linked_pairs(docs, opened, percent).checkpoint(eager=True))
 
     classes = _regroup(folded, links, "first_id").select("n_shingles", "low", "high", F.col("group").alias("component_id"))
