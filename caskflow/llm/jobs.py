@@ -11,6 +11,7 @@ from caskflow.llm import (
     language,
     line_quality,
     mixing,
+    pii,
     token_shards,
     toxicity,
     warc,
@@ -95,3 +96,14 @@ def training_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token ids in training order; returns the index of sequences."""
     docs = read_table(spark, source_dir, "documents")
     return token_shards.write_shards(docs, token_shards.shard_folder(spark), token_shards.read_ranks())
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, digest and list of the personal data in every document."""
+    found = pii.find_personal_data(read_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[pii.count_kind("base", kind).alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(pii.written_spans(F.col("base")), 256).alias("base_sha256"),
+        pii.written_spans(F.concat("base", "more")).alias("spans"),
+    )

@@ -35,9 +35,12 @@ from caskflow.llm.text import Words, hashed_words
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
-# Words kept for the vocabulary at most, and the least chi-squared value they need.
+# Words kept for the vocabulary at most. They need a chi-squared value that chance hardly
+# gives, and one that is large for the number of examples, so that the words of a few
+# copied texts stay out.
 VOCABULARY = 2_000
 MIN_ASSOCIATION = 30.0
+MIN_EFFECT = 0.01
 _BLOCK = 64
 # Votes weigh 1 / (this + distance).
 _NEAREST = 0.05
@@ -173,7 +176,7 @@ def _vocabulary(examples: DataFrame) -> np.ndarray:
     kept = (
         table.filter(spread > 0)
         .withColumn("association", surprise * surprise * n / spread)
-        .filter(F.col("association") >= MIN_ASSOCIATION)
+        .filter(F.col("association") >= max(MIN_ASSOCIATION, MIN_EFFECT * n))
         .orderBy(F.desc("association"), "word")
         .limit(VOCABULARY)
         .select("word")
