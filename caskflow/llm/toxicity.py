@@ -4,13 +4,13 @@ Fitting takes at most ``max_examples`` labelled documents, chosen by a hash of t
 id, with one example per distinct set of words, so copies do not outvote other
 texts. The vocabulary is those of their words that are tied to the label beyond
 chance (chi-squared), so that rare words that happen to be shared do not decide who
-is near. Document frequencies are counted over all documents.
+is near. All other words are one further term, which every text has. Document frequencies are counted over all documents.
 
 Examples lie in an inverted index whose postings are cut into blocks, with each
 word's largest weight per block. A search bounds every block's best cosine from
 those weights, opens blocks in falling order of the bound, and stops once no block
-can beat the ``NEIGHBOURS`` best found: the result equals a full comparison. Equal
-cosines go to the example that comes first in the index.
+can beat the ``NEIGHBOURS`` best found: no example that is left out is nearer than
+one that is taken.
 
 Neighbours vote by closeness. The vote is turned into a probability by a logistic
 curve fitted to the votes that the examples get from each other. A text that shares
@@ -47,14 +47,25 @@ _NEAREST = 0.05
 
 
 def _term_counts(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term, count) of the vocabulary's terms in a block of texts, ordered by text and term."""
+    """(text, term, count) of the terms in a block of texts, ordered by text and term.
+
+    Terms are numbered as in the vocabulary. All other words of a text count as one more
+    term, but only where the text has some term of the vocabulary.
+    """
     if not vocabulary.size:
         return (np.empty(0, np.int64),) * 3
     place = np.minimum(np.searchsorted(vocabulary, words.hashes), vocabulary.size - 1)
     at = np.flatnonzero(vocabulary[place] == words.hashes)
     text = np.searchsorted(words.bounds, at, "right") - 1
-    cells, counts = np.unique(text * vocabulary.size + place[at], return_counts=True)
-    return cells // vocabulary.size, cells % vocabulary.size, counts
+    terms = vocabulary.size + 1
+    cells, counts = np.unique(text * terms + place[at], return_counts=True)
+    known = np.bincount(text, minlength=len(words))
+    others = np.diff(words.bounds) - known
+    mixed = np.flatnonzero((known > 0) & (others > 0))
+    cells = np.concatenate([cells, mixed * terms + vocabulary.size])
+    counts = np.concatenate([counts, others[mixed]])
+    order = np.argsort(cells)
+    return cells[order] // terms, cells[order] % terms, counts[order]
 
 
 @dataclass
@@ -77,15 +88,14 @@ class ExampleIndex:
         self.example, term, self.weight = example[order], term[order], weight[order]
         self.blocks = -(-len(self.ids) // _BLOCK)
         cell = term * self.blocks + self.example // _BLOCK
-        self.first = np.searchsorted(cell, np.arange(len(self.vocabulary) * self.blocks + 1))
-        self.block_max = np.zeros((len(self.vocabulary), self.blocks))
+        self.first = np.searchsorted(cell, np.arange(len(self.idf) * self.blocks + 1))
+        self.block_max = np.zeros((len(self.idf), self.blocks))
         np.maximum.at(self.block_max.reshape(-1), cell, self.weight)
         self.slope, self.offset = 1.0, 0.0
-        votes = [
-            self.vote(term[mine], self.weight[mine], skip=k)[0]
-            for k, mine in enumerate(np.split(np.argsort(self.example, kind="stable"), self._ends()))
-        ]
-        self._calibrate(np.array(votes))
+        by_example = np.split(np.argsort(self.example, kind="stable"), self._ends())
+        judged = [k for k, mine in enumerate(by_example) if term[mine].min() < len(self.vocabulary)]
+        votes = [self.vote(term[by_example[k]], self.weight[by_example[k]], skip=k)[0] for k in judged]
+        self._calibrate(np.array(votes), self.toxic[judged])
 
     def _ends(self) -> np.ndarray:
         return np.cumsum(np.bincount(self.example, minlength=len(self.ids)))[:-1]
@@ -96,7 +106,7 @@ class ExampleIndex:
         near, cosines = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bound, kind="stable"):
             least = cosines[-1] if len(cosines) == NEIGHBOURS else 0.0
-            if bound[block] <= 0 or bound[block] < least - 1e-9:
+            if bound[block] <= least:
                 break
             score = np.zeros(_BLOCK)
             for term, weight in zip(terms.tolist(), weights.tolist()):
@@ -118,18 +128,18 @@ class ExampleIndex:
         prior = (self.toxic.sum() + 1) / (len(self.toxic) + 2)
         return float((closeness @ self.toxic[near] + prior) / (closeness.sum() + 1)), near
 
-    def _calibrate(self, votes: np.ndarray) -> None:
+    def _calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the logistic curve from log-odds of votes to labels, with a slight pull towards no change."""
         x = np.stack([np.log(votes / (1 - votes)), np.ones(len(votes))])
         start = beta = np.array([1.0, 0.0])
 
         def loss(b: np.ndarray) -> float:
             odds = b @ x
-            return float(np.sum(np.logaddexp(0, odds) - self.toxic * odds) + (b - start) @ (b - start) / 2)
+            return float(np.sum(np.logaddexp(0, odds) - toxic * odds) + (b - start) @ (b - start) / 2)
 
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(beta @ x, -30, 30)))
-            slope = x @ (self.toxic - p) - (beta - start)
+            slope = x @ (toxic - p) - (beta - start)
             step = np.linalg.solve((x * p * (1 - p)) @ x.T + np.eye(2), slope)
             while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
                 step /= 2
@@ -186,21 +196,21 @@ def _vocabulary(examples: DataFrame) -> np.ndarray:
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """IDF of each term over all documents."""
+    """IDF of each term over all documents; that of the term for all other words is 1."""
 
     def scan(batches):
         found, n = np.zeros(vocabulary.size, np.int64), 0
         for batch in batches:
             n += batch.num_rows
             for words in hashed_words(batch.column(0), lower=True, bare=True):
-                found += np.bincount(_term_counts(words, vocabulary)[1], minlength=vocabulary.size)
+                found += np.bincount(_term_counts(words, vocabulary)[1], minlength=vocabulary.size + 1)[:-1]
         terms = np.append(np.arange(vocabulary.size), -1)
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.append(found, n))], ["term", "n"])
 
     counts = docs.select("text").mapInArrow(scan, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     counts = dict(counts.toPandas().itertuples(index=False))
     frequency = np.array([counts.get(k, 0) for k in range(vocabulary.size)], float)
-    return np.log((1 + counts.get(-1, 0)) / (1 + frequency)) + 1
+    return np.append(np.log((1 + counts.get(-1, 0)) / (1 + frequency)), 0) + 1
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex | float:
@@ -244,22 +254,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
         .toPandas()
         .sort_values("doc_id")
     )
-    filled = rows["terms"].map(len) > 0
-    known, rest = rows[filled], rows[~filled]
     base = float(rows["toxic"].mean()) if len(rows) else 0.0
-    if known.empty or known["toxic"].nunique() + rest["toxic"].nunique() < 2:
+    bare = rows["terms"].map(len) == 0
+    if bare.all() or rows["toxic"].nunique() < 2:
         return base
+    terms = [x if len(x) else np.array([vocabulary.size]) for x in rows["terms"]]
+    counts = [x if len(x) else np.array([1]) for x in rows["counts"]]
     return ExampleIndex(
         vocabulary,
         _inverse_frequencies(docs, vocabulary),
-        known["doc_id"].to_numpy(),
-        known["toxic"].to_numpy(float),
-        (
-            np.repeat(np.arange(len(known)), known["terms"].map(len)),
-            np.concatenate(known["terms"].tolist()),
-            np.concatenate(known["counts"].tolist()),
-        ),
-        float((rest["toxic"].sum() + base) / (len(rest) + 1)),
+        rows["doc_id"].to_numpy(),
+        rows["toxic"].to_numpy(float),
+        (np.repeat(np.arange(len(rows)), [len(x) for x in terms]), np.concatenate(terms), np.concatenate(counts)),
+        float((rows["toxic"][bare].sum() + base) / (bare.sum() + 1)),
     )
 
 
