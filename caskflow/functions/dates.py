@@ -4,7 +4,8 @@ The extracts carry dates as text in several layouts. Only one layout per column
 is accepted; anything else (other layouts, blanks, ``TBD``, impossible dates such
 as 02/30) becomes NULL instead of failing the job. The regular-expression guard
 keeps the accepted layout exact (two-digit month and day, four-digit year, no
-surrounding spaces) whatever leniency the datetime parser has.
+surrounding spaces) whatever leniency the datetime parser has. A column that holds
+dates already passes through unchanged.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _strict(text: Column, shape: str, pattern: str) -> Column:
-    return F.when(text.rlike(shape), F.try_to_date(text, pattern))
+    parsed = F.when(text.cast("string").rlike(shape), F.try_to_date(text.cast("string"), pattern))
+    return F.when(F.typeof(text) == "date", text.try_cast("date")).otherwise(parsed)
 
 
 def us_date(text: Column | str) -> Column:

@@ -3,9 +3,10 @@
 ``source_dir`` holds the six raw extracts as ``<name>.parquet``. Each function
 reads them lazily, chains the cleaning and costing operators, and returns the
 report as a DataFrame; nothing is collected. Jobs whose purpose is to store
-tables (silver tables, marts, exports, streams) write them into a fresh lake
-folder under the session's lake base (``spark.caskflow.lake.dir``, else the
-warehouse) and return what they read back from storage.
+tables (silver tables, marts, exports, streams) write them into the job's own folder
+under the session's lake base (``spark.caskflow.lake.dir``, else the warehouse) and
+return what they read back from storage. The folder depends on the job and the source
+only, so a rerun replaces its tables, and a stopped stream or mart goes on.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from caskflow.streaming import purchasing as stream_purchasing
 from caskflow.streaming import sales as stream_sales
 from caskflow.streaming.sales import StreamPaths
 from caskflow.streaming.sources import extract_glob
-from caskflow.session import new_run_dir
+from caskflow.session import job_dir
 from caskflow.sources.extracts import read_extract, read_extracts
 from caskflow.sources.lake import SILVER, Lake
 
@@ -83,12 +84,12 @@ class Chain:
         return marts.sales_facts(self.costed_sales())
 
 
-def _lake(spark: SparkSession, name: str) -> Lake:
-    return Lake(new_run_dir(spark, name))
+def _lake(spark: SparkSession, name: str, source_dir: str) -> Lake:
+    return Lake(job_dir(spark, name, source_dir))
 
 
-def _write_silver(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
-    lake = _lake(spark, job)
+def _write_silver(spark: SparkSession, source_dir: str, df: DataFrame, job: str, table: str) -> DataFrame:
+    lake = _lake(spark, job, source_dir)
     lake.write(df, SILVER, table)
     return lake.read(spark, SILVER, table)
 
@@ -96,22 +97,22 @@ def _write_silver(spark: SparkSession, df: DataFrame, job: str, table: str) -> D
 # ------------------------------------------------------------------ silver
 def clean_opening_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver opening stock, written as table ``beg_inventory`` and read back."""
-    return _write_silver(spark, Chain(spark, source_dir).opening(), "clean_opening_stock", "beg_inventory")
+    return _write_silver(spark, source_dir, Chain(spark, source_dir).opening(), "clean_opening_stock", "beg_inventory")
 
 
 def clean_closing_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver closing stock, written as table ``end_inventory`` and read back."""
-    return _write_silver(spark, Chain(spark, source_dir).closing(), "clean_closing_stock", "end_inventory")
+    return _write_silver(spark, source_dir, Chain(spark, source_dir).closing(), "clean_closing_stock", "end_inventory")
 
 
 def clean_price_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver price list, written as table ``purchase_prices`` and read back."""
-    return _write_silver(spark, Chain(spark, source_dir).clean_prices(), "clean_price_list", "purchase_prices")
+    return _write_silver(spark, source_dir, Chain(spark, source_dir).clean_prices(), "clean_price_list", "purchase_prices")
 
 
 def clean_vendor_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver invoices, written as table ``invoice_purchases`` and read back."""
-    return _write_silver(spark, Chain(spark, source_dir).invoices(), "clean_vendor_invoices", "invoice_purchases")
+    return _write_silver(spark, source_dir, Chain(spark, source_dir).invoices(), "clean_vendor_invoices", "invoice_purchases")
 
 
 def clean_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,18 +122,18 @@ def clean_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cost_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Costed silver purchases, written as table ``purchases`` and read back."""
-    return _write_silver(spark, Chain(spark, source_dir).costed_purchases(), "cost_purchases", "purchases")
+    return _write_silver(spark, source_dir, Chain(spark, source_dir).costed_purchases(), "cost_purchases", "purchases")
 
 
 def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales (renamed only), written as table ``sales`` and read back."""
-    return _write_silver(spark, Chain(spark, source_dir).sales(), "clean_sales", "sales")
+    return _write_silver(spark, source_dir, Chain(spark, source_dir).sales(), "clean_sales", "sales")
 
 
 def purchase_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dropped purchase lines with their reason, written to a side table and read back."""
     rows = quality.purchase_quarantine(read_extract(spark, source_dir, "purchase_lines"))
-    return _write_silver(spark, rows, "purchase_quarantine", "purchase_quarantine")
+    return _write_silver(spark, source_dir, rows, "purchase_quarantine", "purchase_quarantine")
 
 
 def purchase_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,29 +383,29 @@ def _raw_declared(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the six extracts as bronze tables and report rows and columns stored."""
-    return refresh.bronze_ingest(spark, source_dir, _lake(spark, "bronze_ingest"))
+    return refresh.bronze_ingest(spark, source_dir, _lake(spark, "bronze_ingest", source_dir))
 
 
 def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the six extracts into silver tables and report rows stored."""
-    return refresh.silver_refresh(spark, _raw_declared(spark, source_dir), _lake(spark, "silver_refresh"))
+    return refresh.silver_refresh(spark, _raw_declared(spark, source_dir), _lake(spark, "silver_refresh", source_dir))
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver from the extracts, then publish the ten marts and report rows and columns."""
-    lake = _lake(spark, "gold_refresh")
+    lake = _lake(spark, "gold_refresh", source_dir)
     refresh.silver_refresh(spark, _raw_declared(spark, source_dir), lake)
     return refresh.gold_refresh(spark, lake)
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw extracts through bronze, silver and gold; one row per stored table."""
-    return refresh.full_refresh(spark, source_dir, _lake(spark, "full_refresh"))
+    return refresh.full_refresh(spark, source_dir, _lake(spark, "full_refresh", source_dir))
 
 
 def layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the marts, then audit them: rows and columns per mart and a total."""
-    lake = _lake(spark, "layer_summary")
+    lake = _lake(spark, "layer_summary", source_dir)
     refresh.silver_refresh(spark, _raw_declared(spark, source_dir), lake)
     refresh.gold_refresh(spark, lake)
     return refresh.layer_summary(spark, lake)
@@ -412,7 +413,7 @@ def layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partitioned_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Costed sales written partitioned by sale year and month, summarised from the written folder."""
-    lake = _lake(spark, "partitioned_sales_export")
+    lake = _lake(spark, "partitioned_sales_export", source_dir)
     path = lake.path("gold", "costed_sales_by_month")
     export.write_partitioned_sales(Chain(spark, source_dir).costed_sales(), path)
     return export.partition_summary(export.read_partitioned_sales(spark, path))
@@ -422,13 +423,13 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product profitability folded in month by month, read back after the last batch."""
     chain = Chain(spark, source_dir)
     return incremental.incremental_refresh(
-        spark, chain.sales(), chain.lookup(), new_run_dir(spark, "incremental_mart_refresh")
+        spark, chain.sales(), chain.lookup(), job_dir(spark, "incremental_mart_refresh", source_dir)
     )
 
 
 # --------------------------------------------------------------- streaming
 def _stream_paths(spark: SparkSession, source_dir: str, name: str, job: str) -> StreamPaths:
-    run = new_run_dir(spark, job)
+    run = job_dir(spark, job, source_dir)
     return StreamPaths(extract_glob(source_dir, name), f"{run}/sink", f"{run}/checkpoint")
 
 

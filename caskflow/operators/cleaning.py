@@ -15,12 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from caskflow.functions import sqltext as sql
 from caskflow.functions.dates import iso_date, us_date
 from caskflow.functions.names import normalize_name
 from caskflow.functions.numeric import round_half_away
-from caskflow.schemas import INVOICE_KEY, PRICE_KEY, PURCHASE_KEY, STOCK_KEY
+from caskflow.schemas import EXTRACT_SCHEMAS, INVOICE_KEY, PRICE_KEY, PURCHASE_KEY, STOCK_KEY
 
 _RAW = "__raw_"
 
@@ -46,6 +47,17 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[n for _, n, _ in mapping])
 
 
+def typed(raw: DataFrame, extract: str) -> DataFrame:
+    """``raw`` under snake-case names, with text in the extract's number columns read as numbers.
+
+    Text that is no number becomes NULL. Columns that have their type already are left alone.
+    """
+    df = normalize_columns(raw)
+    declared = {f.name: f.dataType for f in EXTRACT_SCHEMAS[extract] if isinstance(f.dataType, NumericType)}
+    text = [f.name for f in df.schema if f.name in declared and isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.trim(c).try_cast(declared[c]) for c in text}) if text else df
+
+
 # -------------------------------------------------------------------- dedupe
 def survivor_order(columns: Sequence[str]) -> list[Column]:
     """Input columns in table order, ascending, NULLs last."""
@@ -58,12 +70,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("__pick", rank).filter(F.col("__pick") == 1).drop("__pick")
 
 
-def mark_survivors(df: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
-    """Add boolean ``flag``: true on the row ``keep_first`` would keep."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(flag, rank == 1)
-
-
 def _with_parsed(df: DataFrame, parsers: dict[str, Column]) -> DataFrame:
     """Keep the raw text of each parsed column under a hidden name and parse in place."""
     staged = df.withColumns({f"{_RAW}{c}": F.col(c) for c in parsers})
@@ -86,7 +92,7 @@ def clean_stock(raw: DataFrame, date_column: str) -> DataFrame:
     and a positive ``price`` (NULL or negative ``on_hand`` stays);
     ``inventory_value`` repeats ``total_cost``.
     """
-    df = normalize_columns(raw)
+    df = typed(raw, "stock_open")
     columns = df.columns
     parsed = _with_parsed(df, {date_column: iso_date(date_column)}).withColumn(
         "total_cost", round_half_away(F.col("on_hand") * F.col("price"), 2)
@@ -111,7 +117,7 @@ def clean_closing_stock(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- price list
 def price_list_candidates(raw: DataFrame) -> DataFrame:
     """Price-list rows that can carry a list price: brand, description and a positive price."""
-    df = normalize_columns(raw)
+    df = typed(raw, "price_list")
     return df.filter(
         F.col("brand").isNotNull() & F.col("description").isNotNull() & (F.col("price") > 0)
     )
@@ -126,7 +132,7 @@ def clean_price_list(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ invoices
 def clean_vendor_invoices(raw: DataFrame) -> DataFrame:
     """Silver ``invoice_purchases``: typed dates, an order number, one row per invoice key."""
-    df = normalize_columns(raw)
+    df = typed(raw, "vendor_invoices")
     columns = df.columns
     parsers = {"invoice_date": us_date("invoice_date"), "pay_date": us_date("pay_date")}
     parsed = _with_parsed(df, parsers).filter(F.col("po_number").isNotNull())
@@ -140,7 +146,7 @@ PURCHASE_DATES = ("po_date", "receiving_date", "invoice_date")
 
 def parse_purchase_dates(raw: DataFrame) -> DataFrame:
     """Purchase lines with the order, receipt and invoice dates parsed (raw text kept hidden)."""
-    df = normalize_columns(raw)
+    df = typed(raw, "purchase_lines")
     return _with_parsed(df, {c: us_date(c) for c in PURCHASE_DATES})
 
 
@@ -174,8 +180,8 @@ def clean_purchases(raw: DataFrame, key: Sequence[str] = PURCHASE_KEY) -> DataFr
 
 # --------------------------------------------------------------------- sales
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Silver sales: the extract under snake-case names; no row is dropped or changed."""
-    return normalize_columns(raw)
+    """Silver sales: the extract under snake-case names with its declared number types; no row is dropped."""
+    return typed(raw, "retail_sales")
 
 
 # ------------------------------------------------------ SQL restatements

@@ -223,7 +223,8 @@ def days_of_supply(sales: DataFrame, closing: DataFrame) -> DataFrame:
 def dead_stock(sales: DataFrame, closing: DataFrame) -> DataFrame:
     """Year-end stock of products a store never sold during the year."""
     stocked = _complete(closing.filter(F.col("on_hand") > 0), STORE_PRODUCT)
-    sold = _complete(sales.filter(F.col("sales_quantity") > 0), STORE_PRODUCT).select(*STORE_PRODUCT)
+    # One row per product sold: a product with very many lines would otherwise fill one task.
+    sold = _complete(sales.filter(F.col("sales_quantity") > 0), STORE_PRODUCT).select(*STORE_PRODUCT).distinct()
     unsold = stocked.join(sold, list(STORE_PRODUCT), "left_anti")
     return unsold.groupBy(*STORE_PRODUCT).agg(
         F.sum("on_hand").alias("end_on_hand"),

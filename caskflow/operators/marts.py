@@ -96,12 +96,12 @@ def _by(keys: Sequence[str], measure: str) -> list[Column]:
     return [F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys]]
 
 
-def _ranked(df: DataFrame, keys: Sequence[str], single_task_rows: int | None) -> DataFrame:
+def _ranked(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     orders = {
         "rank_by_profit": _by(keys, "total_profit_dollars"),
         "rank_by_margin": _by(keys, "avg_margin_pct"),
     }
-    return global_ranks(df, orders, single_task_rows)
+    return global_ranks(df, orders)
 
 
 def _loss_flag() -> Column:
@@ -121,7 +121,7 @@ def sales_enriched(facts: DataFrame) -> DataFrame:
     return agg.withColumn("volume", volume)
 
 
-def product_profitability(facts: DataFrame, single_task_rows: int | None = None) -> DataFrame:
+def product_profitability(facts: DataFrame) -> DataFrame:
     """Per product with units sold: units, revenue, profit, margin, loss flag, two global ranks."""
     agg = (
         facts.groupBy(*PRODUCT_CLASS)
@@ -129,10 +129,10 @@ def product_profitability(facts: DataFrame, single_task_rows: int | None = None)
         .filter(F.col("total_units_sold") > 0)
         .withColumn("is_loss_maker", _loss_flag())
     )
-    return _ranked(agg, PRODUCT_CLASS, single_task_rows)
+    return _ranked(agg, PRODUCT_CLASS)
 
 
-def brand_profitability(facts: DataFrame, single_task_rows: int | None = None) -> DataFrame:
+def brand_profitability(facts: DataFrame) -> DataFrame:
     """Per brand code with units sold: class, product count, measures, loss flag, ranks."""
     agg = (
         facts.groupBy("brand")
@@ -147,7 +147,7 @@ def brand_profitability(facts: DataFrame, single_task_rows: int | None = None) -
         .filter(F.col("total_units_sold") > 0)
         .withColumn("is_loss_maker", _loss_flag())
     )
-    return _ranked(agg, ("brand",), single_task_rows)
+    return _ranked(agg, ("brand",))
 
 
 def recommendation(margin_col: Column) -> Column:

@@ -1,27 +1,23 @@
 """Global row numbers and running totals without a single-task sort.
 
-``row_number() OVER (ORDER BY ...)`` with no partition moves every row into one
-task. That is fine for a few hundred thousand mart rows and fatal for a
-catalogue of hundreds of millions. Above a row threshold the rows are range
-partitioned on the ordering, numbered within each range, and shifted by the
-row counts (and running sums) of the ranges before it. Only one row per range
-reaches the driver, so what it receives is bounded by the number of ranges.
+``row_number() OVER (ORDER BY ...)`` with no partition moves every row into one task.
+Here rows are range partitioned on the ordering, numbered within each range, and
+shifted by the row counts (and running sums) of the ranges before it. Only one row per
+range reaches the driver. The ranges are materialised with a reliable checkpoint, so
+every later use sees the same split.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructField, StructType
 
-SINGLE_TASK_ROWS_CONF = "spark.caskflow.ordering.singleTaskRows"
-DEFAULT_SINGLE_TASK_ROWS = 2_000_000
-ROWS_PER_RANGE = 1_000_000
+from caskflow.session import checkpoint_dir
+
 _RANGE = "_range_id"
 
 
@@ -34,73 +30,39 @@ def _as(dtype: DataType, value):
     return float(value)
 
 
-def _single_task_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_SINGLE_TASK_ROWS
-
-
 def ordered_prefix(
     df: DataFrame,
     order: Sequence[Column],
     row_number: str | None = None,
     running_sums: dict[str, Column] | None = None,
-    single_task_rows: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add a 1-based ``row_number`` and inclusive running sums in the total order ``order``.
 
     ``order`` must be a total order (break ties on a key) for the result to be
     deterministic. ``running_sums`` maps an output column to the value summed.
     """
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()).checkpoint(eager=True)
     running_sums = running_sums or {}
-    limit = _single_task_rows(df) if single_task_rows is None else single_task_rows
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = int(kept.agg(F.count(F.lit(1))).first()[0])
-
-    if n <= limit:
-        frame = Window.orderBy(*order)
-        cumulative = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = kept
-        if row_number:
-            out = out.withColumn(row_number, F.row_number().over(frame))
-        for name, value in running_sums.items():
-            out = out.withColumn(name, F.sum(value).over(cumulative))
-        return out
-
-    ranges = max(2, math.ceil(n / rows_per_range))
-    # The range id is materialised with the rows, so every later use sees the
-    # same split even if a block has to be recomputed.
-    ranged = (
-        kept.repartitionByRange(ranges, *order)
-        .withColumn(_RANGE, F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
     sums = {f"_s{i}": value for i, value in enumerate(running_sums.values())}
     # Offsets keep the type of each running sum (an exact decimal stays exact).
-    types = {k: kept.select(F.sum(v)).schema[0].dataType for k, v in sums.items()}
+    types = {k: ranged.select(F.sum(v)).schema[0].dataType for k, v in sums.items()}
     per_range = (
         ranged.groupBy(_RANGE)
         .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(k) for k, v in sums.items()])
         .collect()
     )
-    per_range.sort(key=lambda r: r[_RANGE])
-    offsets = []
-    rows_before = 0
-    sums_before = {k: 0 for k in sums}
-    for r in per_range:
-        offsets.append((r[_RANGE], rows_before, *[sums_before[k] for k in sums]))
+    offsets, rows_before, sums_before = [], 0, dict.fromkeys(sums, 0)
+    for r in sorted(per_range, key=lambda r: r[_RANGE]):
+        offsets.append((r[_RANGE], rows_before, *[_as(types[k], sums_before[k]) for k in sums]))
         rows_before += r["_n"]
         for k in sums:
             sums_before[k] += r[k] or 0
-    offset_cols = ["_rows_before", *[f"{k}_before" for k in sums]]
-    spark = df.sparkSession
     schema = StructType(
         [StructField(_RANGE, IntegerType()), StructField("_rows_before", LongType())]
         + [StructField(f"{k}_before", types[k]) for k in sums]
     )
-    offsets_df = spark.createDataFrame(
-        [(o[0], o[1], *[_as(types[k], v) for k, v in zip(sums, o[2:])]) for o in offsets], schema
-    )
+    offsets_df = df.sparkSession.createDataFrame(offsets, schema)
 
     frame = Window.partitionBy(_RANGE).orderBy(*order)
     cumulative = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -109,36 +71,16 @@ def ordered_prefix(
         out = out.withColumn(row_number, (F.row_number().over(frame) + F.col("_rows_before")).cast("int"))
     for (name, value), key in zip(running_sums.items(), sums):
         out = out.withColumn(name, F.sum(value).over(cumulative) + F.col(f"{key}_before"))
-    return out.drop(_RANGE, *offset_cols)
+    return out.drop(_RANGE, "_rows_before", *[f"{k}_before" for k in sums])
 
 
-def global_rank(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    single_task_rows: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number rows 1..n in the total order ``order`` (a permutation, no ties)."""
-    return ordered_prefix(
-        df, order, row_number=name, single_task_rows=single_task_rows, rows_per_range=rows_per_range
-    )
+    return ordered_prefix(df, order, row_number=name)
 
 
-def global_ranks(
-    df: DataFrame,
-    orders: dict[str, Sequence[Column]],
-    single_task_rows: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Several independent global row numbers (output column -> total order), counting rows once."""
-    limit = _single_task_rows(df) if single_task_rows is None else single_task_rows
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = int(kept.agg(F.count(F.lit(1))).first()[0])
-    out = kept
+def global_ranks(df: DataFrame, orders: dict[str, Sequence[Column]]) -> DataFrame:
+    """Several independent global row numbers (output column -> total order)."""
     for name, order in orders.items():
-        if n <= limit:
-            out = out.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-        else:
-            out = ordered_prefix(out, order, row_number=name, single_task_rows=0, rows_per_range=rows_per_range)
-    return out
+        df = global_rank(df, order, name)
+    return df

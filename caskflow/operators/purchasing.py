@@ -183,7 +183,7 @@ def purchased_never_sold(costed_purchases: DataFrame, sales: DataFrame) -> DataF
     """Products bought that no store sold (same brand and exact description)."""
     bought = costed_purchases.filter(F.col("brand").isNotNull() & F.col("description").isNotNull())
     sold = sales.select(*COST_KEY).filter(F.col("brand").isNotNull() & F.col("description").isNotNull())
-    unsold = bought.join(sold, list(COST_KEY), "left_anti")
+    unsold = bought.join(sold.distinct(), list(COST_KEY), "left_anti")
     return unsold.groupBy(*COST_KEY).agg(
         F.sum("quantity").alias("units_received"),
         _spend().alias("spend"),

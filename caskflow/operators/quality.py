@@ -186,16 +186,24 @@ def purchase_quarantine(purchase_lines: DataFrame, key: tuple[str, ...] = PURCHA
     for label, keep in cleaning.purchase_filters():
         fail = ~F.coalesce(keep, F.lit(False))
         reason = F.when(fail, F.lit(label)) if reason is None else reason.when(fail, F.lit(label))
-    staged = parsed.withColumn("__reason", reason)
-    order = [F.col(f"__raw_{c}" if f"__raw_{c}" in parsed.columns else c).asc_nulls_last() for c in columns]
-    passed = cleaning.mark_survivors(staged.filter(F.col("__reason").isNull()), key, order, "__survivor")
-    dropped = staged.filter(F.col("__reason").isNotNull()).withColumn("__survivor", F.lit(False))
-    everything = passed.unionByName(dropped)
-    out = everything.filter(~F.col("__survivor")).withColumn(
-        "reason", F.coalesce(F.col("__reason"), F.lit("DUPLICATE"))
+    # Equal lines are counted first, so a key with very many of them costs a few rows.
+    lines = parsed.withColumn("__reason", reason).groupBy(*parsed.columns, "__reason").agg(F.count(F.lit(1)).alias("__n"))
+    hidden = [f"__raw_{c}" if f"__raw_{c}" in parsed.columns else c for c in columns]
+    place = F.struct(*[x for i, c in enumerate(hidden) for x in (F.isnull(c).alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
+    placed = lines.withColumn("__place", place)
+    first = placed.filter("__reason is null").groupBy(*[F.col(k).alias(f"__key_{k}") for k in key]).agg(
+        F.min("__place").alias("__first")
     )
-    restored = [F.col(f"__raw_{c}").alias(c) if f"__raw_{c}" in parsed.columns else F.col(c) for c in columns]
-    return out.select(*restored, "reason")
+    same_key = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in key]
+    survives = F.col("__reason").isNull() & F.col("__place").eqNullSafe(F.col("__first"))
+    out = (
+        placed.join(first, same_key, "left")
+        .withColumn("__dropped", F.col("__n") - survives.cast("int"))
+        .filter("__dropped > 0")
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__dropped").cast("int"))))
+        .withColumn("reason", F.coalesce("__reason", F.lit("DUPLICATE")))
+    )
+    return out.select(*[F.col(h).alias(c) for h, c in zip(hidden, columns)], "reason")
 
 
 # ------------------------------------------------------ SQL restatements

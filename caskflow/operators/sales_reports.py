@@ -76,7 +76,7 @@ def brand_month_over_month(sales: DataFrame) -> DataFrame:
     )
 
 
-def store_revenue_share(sales: DataFrame, single_task_rows: int | None = None) -> DataFrame:
+def store_revenue_share(sales: DataFrame) -> DataFrame:
     """Each store's revenue, its share of all revenue and its revenue rank."""
     per_store = sales.filter(F.col("store").isNotNull()).groupBy("store").agg(F.sum("sales_dollars").alias("__raw"))
     # The grand total is one scalar; it is computed first and inlined.
@@ -87,7 +87,7 @@ def store_revenue_share(sales: DataFrame, single_task_rows: int | None = None) -
         F.round(F.lit(100.0) * ratio(F.col("__raw"), F.lit(total)), 4).alias("share_pct"),
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("store").asc_nulls_last()]
-    return global_rank(shared, order, "revenue_rank", single_task_rows)
+    return global_rank(shared, order, "revenue_rank")
 
 
 def store_month_rank(sales: DataFrame) -> DataFrame:
@@ -212,7 +212,6 @@ def abc_revenue_classes(
     sales: DataFrame,
     a_share: float = 80.0,
     b_share: float = 95.0,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Pareto classes of products by revenue: A up to ``a_share`` %, B up to ``b_share`` %, C the rest."""
     complete = sales.filter(
@@ -224,7 +223,7 @@ def abc_revenue_classes(
         complete.groupBy(*PRODUCT).agg(F.sum(money(F.col("sales_dollars"))).alias("__rev")).filter(F.col("__rev") > 0)
     )
     order = [F.col("__rev").desc(), *[F.col(k).asc() for k in PRODUCT]]
-    prefixed = ordered_prefix(products, order, running_sums={"__cum": F.col("__rev")}, single_task_rows=single_task_rows)
+    prefixed = ordered_prefix(products, order, running_sums={"__cum": F.col("__rev")})
     total = products.agg(F.sum("__rev")).first()[0] or 0
     before = F.col("__cum") - F.col("__rev")
     # Shares compare exactly: 100 * before < share * total, all in decimals.
@@ -233,7 +232,8 @@ def abc_revenue_classes(
         .when(before * F.lit(100) < F.lit(Decimal(str(b_share))) * F.lit(total), F.lit("B"))
         .otherwise(F.lit("C"))
     )
-    share = F.try_divide(F.col("__cum") * F.lit(100), F.lit(total))
+    # Few enough digits before the point leave over ten places behind it, so rounding happens once.
+    share = F.try_divide(F.col("__cum").cast("decimal(18,2)") * F.lit(100), F.lit(total).cast("decimal(18,2)"))
     return prefixed.select(
         *PRODUCT,
         F.round(F.col("__rev"), 2).cast("double").alias("revenue"),

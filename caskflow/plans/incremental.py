@@ -4,9 +4,9 @@ Sales arrive in batches (a calendar month of sale dates; undated lines last).
 Each batch is costed, summed per product into decomposable measures and merged
 into a versioned state table of running sums; the mart is then republished from
 the state, with ranks recomputed over all products. A log of applied batches
-makes a rerun of a batch a no-op. The state is written as a new version before
-the log records it, so a job that stops between the two simply redoes the
-batch from the previous version.
+makes a rerun of a batch a no-op. The log records a batch last, after its state and
+the mart are written, so a job that stops before simply redoes the batch from the
+previous version.
 """
 
 from __future__ import annotations
@@ -90,9 +90,9 @@ class IncrementalMart:
         merged = sums if previous is None else previous.unionByName(sums)
         state = merged.groupBy(*PRODUCT_CLASS).agg(*[F.sum(m).alias(m) for m in STATE_MEASURES])
         state.hint("rebalance").write.format(self.fmt).mode("overwrite").save(self.state_path(version))
+        self.publish(self.spark.read.format(self.fmt).load(self.state_path(version)))
         entry = self.spark.createDataFrame([(batch, version)], "batch_id string, version int")
         entry.coalesce(1).write.format(self.fmt).mode("append").save(self.log_path)
-        self.publish(self.spark.read.format(self.fmt).load(self.state_path(version)))
         return True
 
     def publish(self, state: DataFrame | None = None) -> None:

@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from caskflow.operators import cleaning, costing, inventory, marts, purchasing
 from caskflow.schemas import BRONZE_NAMES, EXTRACT_SCHEMAS, GOLD_MARTS
 from caskflow.session import checkpoint_dir
+from caskflow.sources.csv import read_csv
 from caskflow.sources.extracts import extract_path
 from caskflow.sources.lake import BRONZE, GOLD, SILVER, Lake, count_rows
 
@@ -142,13 +143,21 @@ class Stage:
 
 # ------------------------------------------------------------------- bronze
 def read_declared(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """An extract read with its declared schema (no inference)."""
-    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(source_dir, name))
+    """An extract read with its declared schema: ``<name>.parquet``, or ``<name>.csv`` where there is none."""
+    try:
+        return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(source_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", EXTRACT_SCHEMAS[name])
 
 
 def _source_print(df: DataFrame, name: str) -> str:
-    # Input files, schema and row count (a Parquet count reads only footers).
-    return fingerprint(name, sorted(df.inputFiles()), df.schema.json(), count_rows(df))
+    # Rows, schema, and path, size and time of change of every input file; no data column is read.
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(file.alias("file")).groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    state = files.agg(F.sum(F.xxhash64("file", "n").cast("decimal(20,0)")), F.sum("n")).first()
+    return fingerprint(name, df.schema.json(), *map(str, state))
 
 
 def bronze_stage(spark: SparkSession, source_dir: str, lake: Lake, reuse: bool = False) -> Stage:

@@ -7,7 +7,7 @@ session has none, which is the case in local runs and tests.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -46,13 +46,16 @@ def _warehouse(spark: SparkSession) -> str:
 
 def lake_base(spark: SparkSession) -> str:
     """Folder under which jobs create their lake: ``spark.caskflow.lake.dir`` or the warehouse."""
-    base = spark.conf.get(LAKE_DIR_CONF, None)
-    return (base or f"{_warehouse(spark)}/caskflow").rstrip("/")
+    base = (spark.conf.get(LAKE_DIR_CONF, None) or f"{_warehouse(spark)}/caskflow").rstrip("/")
+    if ":/" not in base and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{base} lies on one machine; set {LAKE_DIR_CONF} to a folder that the cluster shares")
+    return base
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder path for one run of job ``name``; nothing is created yet."""
-    return f"{lake_base(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+def job_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder of job ``name`` over ``source_dir``: the same in every run, so reruns replace or resume."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{lake_base(spark)}/jobs/{name}-{source}"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -10,7 +10,9 @@ exactly, surrounding spaces included: trailing spaces tell vendor spellings apar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from caskflow.functions.names import normalize_name
 
 
 def read_csv(
@@ -25,12 +27,15 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV text at ``path`` (file, folder or glob) with a declared schema.
 
+    Columns are found by their header, in any order and in any spelling that snake-cases
+    to the declared name; a declared column without a header is an error, and further
+    columns are left out.
+
     ``multi_line`` allows quoted fields with line breaks, at the cost of reading
     each file in one task; leave it off for large exports.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    reader = (
+        spark.read.option("header", True)
         .option("sep", sep)
         .option("quote", quote)
         .option("escape", escape)
@@ -38,10 +43,12 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
-        .csv(path)
     )
-
-
-def infer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV text and infer the column types (one extra pass over the file)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    declared = {f.name: f.dataType for f in schema}
+    # Without type inference this reads the first line only.
+    headers = [normalize_name(c) for c in reader.csv(path).columns]
+    missing = sorted(set(declared) - set(headers))
+    if missing:
+        raise ValueError(f"{path} has no column for {missing}")
+    present = StructType([StructField(h, declared.get(h, StringType())) for h in headers])
+    return reader.schema(present).csv(path).select(*declared)

@@ -1,23 +1,14 @@
-"""Shared fixtures: one local Spark session, the sample folders, DuckDB views."""
+"""Shared fixtures: one local Spark session and its scratch folder."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from caskflow.session import build_session
 
-TABLES = ("retail_sales", "purchase_lines", "price_list", "stock_open", "stock_close", "vendor_invoices")
-
-
-def data_dir(name: str) -> str:
-    """A sample folder (``sf0.001``, ``sf0.01``, ``odd`` ...) under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="caskflow-tests-")
@@ -39,10 +30,3 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caskflow import jobs
 from caskflow.operators import analytics, costing, graph, sketches
 
-from conftest import data_dir
+from samples import data_dir
 
 SAMPLE = "odd"
 

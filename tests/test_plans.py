@@ -12,10 +12,11 @@ from caskflow import jobs
 from caskflow.operators import costing, marts
 from caskflow.plans import export, incremental, refresh
 from caskflow.schemas import BRONZE_NAMES, GOLD_MARTS
+from caskflow.session import job_dir
 from caskflow.sources.lake import GOLD, SILVER, Lake
 
 from compare import diff_rows
-from conftest import data_dir
+from samples import data_dir
 
 SAMPLE = "sf0.001"
 
@@ -133,3 +134,33 @@ def test_costed_sales_keep_row_count(spark, folder):
     chain = jobs.Chain(spark, folder)
     assert chain.costed_sales().count() == chain.sales().count()
     assert costing.cost_purchases(chain.clean_purchases(), chain.clean_prices()).count() == chain.clean_purchases().count()
+
+
+def test_jobs_rerun_in_place(spark, folder):
+    """A second run of a storing job leaves one set of tables and the same result."""
+    first = sorted(map(tuple, jobs.bronze_ingest(spark, folder).collect()))
+    root = job_dir(spark, "bronze_ingest", folder)
+    assert sorted(map(tuple, jobs.bronze_ingest(spark, folder).collect())) == first
+    assert len(glob.glob(f"{root}*")) == 1
+    weekly = sorted(map(tuple, jobs.streaming_weekly_store_sales(spark, folder).collect()))
+    assert sorted(map(tuple, jobs.streaming_weekly_store_sales(spark, folder).collect())) == weekly
+
+
+def test_incremental_mart_survives_a_stop_before_publishing(spark, folder, tmp_path, monkeypatch):
+    chain = jobs.Chain(spark, folder)
+    sales, lookup = chain.sales(), chain.lookup()
+    publish = incremental.IncrementalMart.publish
+    calls = []
+
+    def stop_once(self, state=None):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        publish(self, state)
+
+    monkeypatch.setattr(incremental.IncrementalMart, "publish", stop_once)
+    with pytest.raises(RuntimeError):
+        incremental.incremental_refresh(spark, sales, lookup, str(tmp_path / "mart"))
+    got = incremental.incremental_refresh(spark, sales, lookup, str(tmp_path / "mart"))
+    want = marts.product_profitability(marts.sales_facts(costing.costed_sales(sales, lookup)))
+    assert not diff_rows([tuple(r) for r in got.select(want.columns).collect()], [tuple(r) for r in want.collect()])

@@ -7,7 +7,7 @@ from caskflow.functions.names import normalize_name
 from caskflow.operators import quality
 from caskflow.schemas import REQUIRED_COLUMNS
 
-from conftest import data_dir
+from samples import data_dir
 
 
 def test_schema_check_all_present(spark):

@@ -14,7 +14,7 @@ from caskflow.streaming.sources import extract_glob
 from caskflow.streaming.state import MicroBatchLog
 
 from compare import diff_rows
-from conftest import data_dir, duck
+from samples import data_dir, duck
 
 SAMPLE = "sf0.001"
 

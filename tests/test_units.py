@@ -7,15 +7,19 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from caskflow.functions.dates import iso_date, us_date
 from caskflow.functions.names import normalize_name
 from caskflow.functions.numeric import exact_mean, scaled
 from caskflow.functions.sizes import size_litres
-from caskflow.operators.cleaning import normalize_columns
+from caskflow.operators.cleaning import clean_price_list, normalize_columns
+from caskflow.operators.graph import connected_components
 from caskflow.operators.joins import lookup_join
 from caskflow.operators.ordering import global_ranks, ordered_prefix
+from caskflow.sources.csv import read_csv
 
 
 @pytest.mark.parametrize(
@@ -89,25 +93,49 @@ def _ranking_input(spark):
     return spark.createDataFrame(rows, "k int, m double, s string")
 
 
-def test_ranged_ranks_equal_single_task(spark):
-    df = _ranking_input(spark)
+def _plain_window(df, order):
+    frame = Window.orderBy(*order)
+    return df.select("k", F.row_number().over(frame).alias("r"), F.sum("v").over(frame).alias("c"))
+
+
+def test_global_ranks_equal_a_plain_window(spark):
+    df = _ranking_input(spark).withColumn("v", F.lit(1))
     orders = {"r1": [F.col("m").desc_nulls_last(), F.col("k")], "r2": [F.col("s").asc_nulls_last(), F.col("k").desc()]}
-    single = {r["k"]: (r["r1"], r["r2"]) for r in global_ranks(df, orders).collect()}
-    ranged = {r["k"]: (r["r1"], r["r2"]) for r in global_ranks(df, orders, single_task_rows=0, rows_per_range=37).collect()}
-    assert single == ranged
-    assert sorted(v[0] for v in ranged.values()) == list(range(1, 401))
+    got = global_ranks(df, orders).collect()
+    for name, order in orders.items():
+        assert {r["k"]: r[name] for r in got} == {r["k"]: r["r"] for r in _plain_window(df, order).collect()}
 
 
-def test_ranged_running_sums_equal_single_task(spark):
+def test_running_sums_equal_a_plain_window(spark):
     df = _ranking_input(spark).withColumn("v", F.col("k") * 1.5)
     order = [F.col("m").desc_nulls_last(), F.col("k")]
-    single = {r["k"]: r["c"] for r in ordered_prefix(df, order, running_sums={"c": F.col("v")}).collect()}
-    ranged = {
-        r["k"]: r["c"]
-        for r in ordered_prefix(df, order, running_sums={"c": F.col("v")}, single_task_rows=0, rows_per_range=50).collect()
-    }
-    assert single.keys() == ranged.keys()
-    assert all(abs(single[k] - ranged[k]) < 1e-6 for k in single)
+    got = {r["k"]: r["c"] for r in ordered_prefix(df, order, running_sums={"c": F.col("v")}).collect()}
+    want = {r["k"]: r["c"] for r in _plain_window(df, order).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(1, 700).selectExpr("id as a", "id + 1 as b")
+    links = links.unionByName(spark.createDataFrame([(900, 900), (901, 902)], "a long, b long"))
+    got = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert got == {**{k: 1 for k in range(1, 701)}, 900: 900, 901: 901, 902: 901}
+
+
+def test_dates_and_numbers_in_other_types(spark):
+    df = spark.sql("select date'2025-02-03' as d, '02/03/2025' as t")
+    assert tuple(df.select(us_date("d"), us_date("t"), iso_date("d")).first()) == (dt.date(2025, 2, 3),) * 3
+    prices = spark.createDataFrame([(1, "Oak", " 4.99 "), (2, "Ale", "n/a")], "brand int, description string, price string")
+    assert [r["price"] for r in clean_price_list(prices).collect()] == [4.99]
+
+
+def test_csv_columns_are_found_by_header(spark, tmp_path):
+    # Made-up export: other order, other spelling, an extra column, quotes and commas in a text.
+    (tmp_path / "p.csv").write_text('Price,Extra,Description\n4.5,x,"Oak 12"" Cask, Old"\nbad,y,Ale\n')
+    schema = StructType([StructField("description", StringType()), StructField("price", DoubleType())])
+    rows = [tuple(r) for r in read_csv(spark, str(tmp_path / "p.csv"), schema).collect()]
+    assert rows == [('Oak 12" Cask, Old', 4.5), ("Ale", None)]
+    with pytest.raises(ValueError, match="brand"):
+        read_csv(spark, str(tmp_path / "p.csv"), StructType([StructField("brand", StringType())]))
 
 
 def test_lookup_join_broadcasts_only_small_sides(spark):
@@ -122,7 +150,7 @@ def test_lookup_join_broadcasts_only_small_sides(spark):
 
 def test_plans_push_filters_and_prune_columns(spark):
     from caskflow import jobs
-    from conftest import data_dir
+    from samples import data_dir
 
     df = jobs.sales_time_series(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -157,12 +185,16 @@ def test_flat_store_days_do_not_divide_by_zero(spark):
     assert [(r["store"], r["sales_date"].day) for r in got] == [(2, 21)]
 
 
-def test_pareto_classes_same_through_ranges(spark):
+def test_pareto_shares_are_rounded_once(spark):
     from caskflow import jobs
     from caskflow.operators.sales_reports import abc_revenue_classes
-    from conftest import data_dir
-
-    sales = jobs.Chain(spark, data_dir("odd")).sales()
-    single = sorted(tuple(r) for r in abc_revenue_classes(sales).collect())
-    ranged = sorted(tuple(r) for r in abc_revenue_classes(sales, single_task_rows=0).collect())
-    assert single == ranged
+    from samples import data_dir
+
+    rows = abc_revenue_classes(jobs.Chain(spark, data_dir("sf0.01")).sales()).collect()
+    rows.sort(key=lambda r: (-r["revenue"], r["brand"], r["description"], r["size"]))
+    cents = [Decimal(str(r["revenue"])) for r in rows]
+    total, running = sum(cents), Decimal(0)
+    for row, value in zip(rows, cents):
+        running += value
+        want = (running * 100 / total).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        assert Decimal(str(row["cum_share_pct"])) == want
