@@ -198,8 +198,9 @@ def _matches(index: ItemIndex, column: pa.Array) -> list[tuple[int, int, int, in
             text, slack = int(owner[at]), length * index.percent // 100
             first, end = int(words.bounds[text]), int(ends[at])
             windows.append(words.hashes[at : min(at + length, end)].copy())
-            low = max(first, at - slack)
-            texts.append(words.hashes[low : min(end, at + length + slack)].copy())
+            # A window can share enough runs though the match starts up to twice the slack beside it.
+            low = max(first, at - 2 * slack)
+            texts.append(words.hashes[low : min(end, at + length + 3 * slack)].copy())
             places.append((done + text, at - first, low - first, length))
         done += len(words)
     if not windows:

@@ -41,7 +41,7 @@ _MINIMA = 8
 _AGREEING = 3
 # Texts and bytes of a block of a group at most, on average.
 _BLOCK_TEXTS = 400
-_BLOCK_BYTES = 4_000_000
+_BLOCK_BYTES = 2_000_000
 # A token in more than this share of the documents of a batch counts as frequent.
 _FREQUENT_SHARE = 0.001
 # The frequent tokens sent to every task: at most 8 bytes each.
@@ -184,7 +184,7 @@ def _link_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
     column = np.cumsum(new) - 1
     shared = np.bincount(column)[column] > 1
     column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
-    both, width = np.diag(size), 20_000
+    both, width = np.diag(size), 8_000
     for first in range(0, int(column.max(initial=-1)) + 1, width):
         here = slice(*np.searchsorted(column, [first, first + width]))
         cells = np.zeros((len(sets), width), np.float32)
