@@ -26,6 +26,7 @@ from caskflow.operators import (
     quality,
     sales_reports,
     sketches,
+    stock_planning,
 )
 from caskflow.plans import export, incremental, refresh
 from caskflow.schemas import EXTRACTS
@@ -376,6 +377,26 @@ def price_list_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.price_list_conflicts(read_extract(spark, source_dir, "price_list"))
 
 
+# ---------------------------------------------------------- stock planning
+def sales_velocity_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_planning.sales_velocity_by_store(Chain(spark, source_dir).sales())
+
+
+def reorder_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Chain(spark, source_dir)
+    return stock_planning.reorder_points(c.sales(), c.clean_purchases(), c.closing())
+
+
+def inventory_shrinkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Chain(spark, source_dir)
+    return stock_planning.inventory_shrinkage(c.sales(), c.clean_purchases(), c.opening(), c.closing())
+
+
+def fifo_stock_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Chain(spark, source_dir)
+    return stock_planning.fifo_stock_valuation(c.clean_purchases(), c.closing())
+
+
 # ------------------------------------------------------------ layer plans
 def _raw_declared(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: refresh.read_declared(spark, source_dir, name) for name in EXTRACTS}
@@ -459,10 +480,10 @@ def streaming_weekly_store_sales(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def streaming_weekly_sales_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the sale lines into per-store weekly totals, dropping lines beyond the lateness bound."""
-    paths = _stream_paths(spark, source_dir, "retail_sales", "streaming_weekly_sales_watermarked")
+    """Stream the arrival feed into per-store weekly totals, dropping lines beyond the lateness bound."""
+    paths = _stream_paths(spark, source_dir, "sales_feed", "streaming_weekly_sales_watermarked")
     _run(stream_sales.weekly_sales_watermarked(spark, paths))
-    return stream_sales.read_watermarked_weeks(spark, paths.sink)
+    return stream_sales.read_weekly_store_sales(spark, paths.sink)
 
 
 def streaming_running_store_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

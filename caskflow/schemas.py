@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 
@@ -102,6 +103,21 @@ INVOICES = _schema(
 )
 
 # Extract name -> declared schema.
+# Sale lines in the order in which they reached the head office.
+SALES_FEED = _schema(
+    ("arrival_no", LongType()),
+    ("arrived_at", TimestampNTZType()),
+    ("store", IntegerType()),
+    ("brand", IntegerType()),
+    ("description", StringType()),
+    ("size", StringType()),
+    ("classification", IntegerType()),
+    ("sales_quantity", IntegerType()),
+    ("sales_dollars", DoubleType()),
+    ("sales_price", DoubleType()),
+    ("sales_date", DateType()),
+)
+
 EXTRACT_SCHEMAS: dict[str, StructType] = {
     "retail_sales": SALES,
     "purchase_lines": PURCHASES,

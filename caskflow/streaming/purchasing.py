@@ -67,7 +67,7 @@ def invoice_dedupe(
     log = MicroBatchLog(spark, paths.sink)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch in log.committed():
+        if epoch <= log.last():
             return
         first = _pick(clean_invoice_batch(batch), INVOICE_KEY, ascending=True)
         kept = log.read(before=epoch)

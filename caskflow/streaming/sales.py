@@ -7,8 +7,8 @@
   aggregations (state in the checkpoint's state store, no line dropped for
   lateness); each micro-batch's changed totals are logged, and the table is the
   latest total per store and period.
-* ``weekly_sales_watermarked``: the same weekly totals, but lines dated more
-  than a lateness bound before the newest sale date seen are dropped.
+* ``weekly_sales_watermarked``: the same weekly totals from the arrival feed, without
+  lines that come in later than a fixed bound.
 * ``running_store_kpis``: a store scorecard; each micro-batch logs its per-store
   sums and its distinct (store, brand) and (store, product) pairs, so the exact
   distinct counts and the sums are read from the logs.
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caskflow.functions.numeric import exact_mean, round_half_away, scaled
 from caskflow.operators import costing
-from caskflow.schemas import SALES
+from caskflow.schemas import SALES, SALES_FEED
 from caskflow.streaming.sources import drop_order, read_stream
 from caskflow.streaming.state import MicroBatchLog, latest_by_key, summed_by_key
 
@@ -119,13 +119,10 @@ def week_start(date_col: str = "sales_date"):
     return F.date_sub(F.col(date_col), (F.dayofweek(F.col(date_col)) + 5) % 7)
 
 
-def weekly_store_sales(
-    spark: SparkSession, paths: StreamPaths, available_now: bool = True, max_files_per_trigger: int | None = None
-) -> StreamingQuery:
-    """Weekly (Monday to Sunday) totals per store; every line counts however late it arrives."""
-    lines = read_stream(spark, paths.source, SALES, max_files_per_trigger).filter(F.col("sales_date").isNotNull())
-    weekly = (
-        lines.withColumn("week_start", week_start())
+def _weekly_totals(lines: DataFrame) -> DataFrame:
+    return (
+        lines.filter(F.col("sales_date").isNotNull())
+        .withColumn("week_start", week_start())
         .groupBy("store", "week_start")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
@@ -133,6 +130,13 @@ def weekly_store_sales(
             round_half_away(F.sum("sales_dollars"), 2).alias("revenue"),
         )
     )
+
+
+def weekly_store_sales(
+    spark: SparkSession, paths: StreamPaths, available_now: bool = True, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Weekly (Monday to Sunday) totals per store; every line counts however late it arrives."""
+    weekly = _weekly_totals(read_stream(spark, paths.source, SALES, max_files_per_trigger))
     return _start(weekly, paths, "streaming_weekly_store_sales", "update",
                   _log_into(MicroBatchLog(spark, paths.sink)), available_now)
 
@@ -148,52 +152,16 @@ def weekly_sales_watermarked(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Weekly totals per store, dropping lines dated more than ``lateness_days`` before the newest date seen.
+    """Weekly totals per store from the arrival feed, without lines that came over ``lateness_days`` late.
 
-    Spark's watermark only bounds how long aggregation state is kept; rows older
-    than it may still be counted. Here the bound is exact: each micro-batch drops
-    lines dated before (newest sale date of the earlier micro-batches minus the
-    lateness), adds the rest to the weekly totals, and records the new newest
-    date. Both are committed per micro-batch, so a replay changes nothing.
+    Stores report daily, so the newest sale date seen when a line comes in is its day of
+    arrival. Lateness is measured against that day, not against what a micro-batch
+    happens to hold, so the result does not depend on how the feed is cut into files.
     """
-    lines = drop_order(read_stream(spark, paths.source, SALES, max_files_per_trigger))
-    totals = MicroBatchLog(spark, f"{paths.sink}/weekly")
-    newest = MicroBatchLog(spark, f"{paths.sink}/newest_date")
-    keys = WEEKLY_KEYS
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch in totals.committed():
-            return
-        dated = batch.filter(F.col("sales_date").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-        seen = newest.read(before=epoch)
-        bound = None if seen is None else seen.agg(F.max("newest")).first()[0]
-        kept = dated if bound is None else dated.filter(F.col("sales_date") >= F.date_sub(F.lit(bound), lateness_days))
-        delta = (
-            kept.withColumn("week_start", week_start())
-            .groupBy(*keys)
-            .agg(
-                F.count(F.lit(1)).alias("line_count"),
-                F.sum("sales_quantity").cast("long").alias("units"),
-                F.sum("sales_dollars").alias("revenue_sum"),
-            )
-        )
-        batch_newest = dated.agg(F.max("sales_date")).first()[0]
-        newest.write(epoch, spark.createDataFrame([(batch_newest,)], "newest date"))
-        totals.write(epoch, delta)
-        dated.unpersist()
-
-    return _start(lines, paths, "streaming_weekly_sales_watermarked", "append", apply, available_now)
-
-
-def read_watermarked_weeks(spark: SparkSession, sink: str) -> DataFrame | None:
-    weekly = summed_by_key(
-        MicroBatchLog(spark, f"{sink}/weekly").read(), WEEKLY_KEYS, ("line_count", "units", "revenue_sum")
-    )
-    if weekly is None:
-        return None
-    return weekly.select(
-        "store", "week_start", "line_count", "units", round_half_away(F.col("revenue_sum"), 2).alias("revenue")
-    )
+    feed = read_stream(spark, paths.source, SALES_FEED, max_files_per_trigger)
+    in_time = feed.filter(F.date_diff(F.to_date("arrived_at"), "sales_date") <= lateness_days)
+    return _start(_weekly_totals(in_time), paths, "streaming_weekly_sales_watermarked", "update",
+                  _log_into(MicroBatchLog(spark, paths.sink)), available_now)
 
 
 # ------------------------------------------------------ running store KPIs

@@ -1,10 +1,11 @@
 """Tables fed by micro-batches, safe to replay and cheap to append to.
 
-``MicroBatchLog`` keeps one folder per micro-batch (``batch=<id>``) plus a commit
-list. Writing batch ``k`` overwrites its own folder and then records ``k``; a
-replayed batch (after a restart) finds ``k`` recorded and writes nothing, and one
-that stopped before recording simply rewrites its folder. Readers only see
-recorded batches. A write costs the size of the batch, never of the table.
+``MicroBatchLog`` keeps one folder per micro-batch (``batch=<id>``) and the id of the
+last one recorded; batches arrive in order. Writing batch ``k`` overwrites its own
+folder and then records ``k``; a replayed batch (after a restart) finds ``k`` recorded
+and writes nothing, and one that stopped before recording simply rewrites its folder.
+Readers only see recorded batches. A write costs the size of the batch, never of the
+table or of the batches before.
 
 Tables are read from the log: the latest row per key (upserts, running totals
 emitted in update mode) or the sum of per-batch deltas (additive measures).
@@ -26,33 +27,30 @@ class MicroBatchLog:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark, self.root, self.fmt = spark, root.rstrip("/"), fmt
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def committed(self) -> list[int]:
+    def last(self) -> int:
+        """The latest recorded micro-batch, or -1."""
         try:
-            rows = self.spark.read.format(self.fmt).load(self.commits_path).collect()
+            row = self.spark.read.format(self.fmt).load(f"{self.root}/_commits/slot=*").agg(F.max(BATCH)).first()
         except AnalysisException:
-            return []
-        return sorted(int(r[BATCH]) for r in rows)
+            return -1
+        return -1 if row[0] is None else int(row[0])
 
     def write(self, batch: int, rows: DataFrame) -> bool:
         """Store ``rows`` as micro-batch ``batch``; False if that batch was already recorded."""
-        if batch in self.committed():
+        if batch <= self.last():
             return False
         rows.write.format(self.fmt).mode("overwrite").save(f"{self.root}/{BATCH}={batch}")
-        entry = self.spark.createDataFrame([(int(batch),)], f"{BATCH} long")
-        entry.coalesce(1).write.format(self.fmt).mode("append").save(self.commits_path)
+        # Two slots take turns, so a stop while one is written leaves the other.
+        entry = self.spark.createDataFrame([(int(batch),)], f"{BATCH} long").coalesce(1)
+        entry.write.format(self.fmt).mode("overwrite").save(f"{self.root}/_commits/slot={batch % 2}")
         return True
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """All recorded rows with their ``batch`` id (only batches earlier than ``before`` if given)."""
-        done = [b for b in self.committed() if before is None or b < before]
-        if not done:
+        last = self.last() if before is None else min(self.last(), before - 1)
+        if last < 0:
             return None
-        rows = self.spark.read.format(self.fmt).load(self.root)
-        return rows.filter(F.col(BATCH).isin(done))
+        return self.spark.read.format(self.fmt).load(self.root).filter(F.col(BATCH) <= last)
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):

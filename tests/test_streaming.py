@@ -140,29 +140,16 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert [tuple(r) for r in summed_by_key(log.read(), ["k"], ["v"]).collect()] == [(1, 7)]
 
 
-def test_watermark_drops_lines_beyond_lateness(spark, folder, tmp_path):
-    """December lines arrive first; a later file holding January lines is beyond the bound."""
-    sales = spark.read.parquet(f"{folder}/retail_sales.parquet").filter("sales_date IS NOT NULL")
-    december = sales.filter("month(sales_date) = 12")
-    january = sales.filter("month(sales_date) = 1")
-    landing = tmp_path / "landing"
-    december.coalesce(1).write.parquet(str(landing / "drop=0"))
-    january.coalesce(1).write.parquet(str(landing / "drop=1"))
-    paths = StreamPaths(str(landing / "drop=*"), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
-    ss.weekly_sales_watermarked(spark, paths, lateness_days=14, max_files_per_trigger=1).awaitTermination()
-    got = ss.read_watermarked_weeks(spark, paths.sink)
-    counted = got.agg({"line_count": "sum"}).first()[0]
-    assert counted == december.count()
-    late_paths = StreamPaths(str(landing / "drop=*"), str(tmp_path / "sink2"), str(tmp_path / "checkpoint2"))
-    ss.weekly_store_sales(spark, late_paths, max_files_per_trigger=1).awaitTermination()
-    everything = ss.read_weekly_store_sales(spark, late_paths.sink).agg({"line_count": "sum"}).first()[0]
-    assert everything == december.count() + january.count()
-    # Lines within the bound are kept: the last week of December arrives after the rest.
-    late_ok = tmp_path / "late_ok"
-    december.filter("day(sales_date) < 25").coalesce(1).write.parquet(str(late_ok / "drop=0"))
-    december.filter("day(sales_date) >= 25").coalesce(1).write.parquet(str(late_ok / "drop=1"))
-    december.filter("day(sales_date) BETWEEN 12 AND 20").coalesce(1).write.parquet(str(late_ok / "drop=2"))
-    ok_paths = StreamPaths(str(late_ok / "drop=*"), str(tmp_path / "sink3"), str(tmp_path / "checkpoint3"))
-    ss.weekly_sales_watermarked(spark, ok_paths, lateness_days=14, max_files_per_trigger=1).awaitTermination()
-    kept = ss.read_watermarked_weeks(spark, ok_paths.sink).agg({"line_count": "sum"}).first()[0]
-    assert kept == december.count() + december.filter("day(sales_date) BETWEEN 17 AND 20").count()
+def test_late_lines_are_dropped_however_the_feed_is_cut(spark, folder, tmp_path):
+    feed = spark.read.parquet(f"{folder}/sales_feed.parquet")
+    results = []
+    for files in (1, 3):
+        landing = tmp_path / f"landing{files}"
+        feed.repartition(files).write.parquet(str(landing / "drop=0"))
+        paths = StreamPaths(str(landing / "drop=*"), str(tmp_path / f"sink{files}"), str(tmp_path / f"checkpoint{files}"))
+        ss.weekly_sales_watermarked(spark, paths, lateness_days=14, max_files_per_trigger=1).awaitTermination()
+        results.append(_rows(ss.read_weekly_store_sales(spark, paths.sink)))
+    assert not diff_rows(*results)
+    dated = feed.filter("sales_date is not null")
+    in_time = dated.filter("datediff(to_date(arrived_at), sales_date) <= 14").count()
+    assert sum(r[2] for r in results[0]) == in_time < dated.count()
