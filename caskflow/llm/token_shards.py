@@ -26,8 +26,10 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from caskflow.llm.text import mix
 from caskflow.session import checkpoint_dir
@@ -123,6 +125,19 @@ def training_slot(number: Column, count: int, key: int) -> Column:
     return slot(number)
 
 
+@F.arrow_udf(BinaryType())
+def _squeezed(ids: pa.Array) -> pa.Array:
+    """Compressed ids, as ids move through the network."""
+    squeeze = zstandard.ZstdCompressor().compress
+    return pa.array([squeeze(x) for x in ids.to_pylist()], pa.binary())
+
+
+@F.arrow_udf(BinaryType())
+def _unsqueezed(ids: pa.Array) -> pa.Array:
+    restore = zstandard.ZstdDecompressor().decompress
+    return pa.array([restore(x) for x in ids.to_pylist()], pa.binary())
+
+
 def write_shards(
     docs: DataFrame,
     folder: str,
@@ -137,7 +152,12 @@ def write_shards(
     ``n_tokens`` and ``doc_ids``, the documents that it holds a part of.
     """
     spark = docs.sparkSession
-    pack_sequences(docs, ranks, length).write.option("compression", "zstd").parquet(f"{folder}/sequences")
+    (
+        pack_sequences(docs, ranks, length)
+        .write.option("compression", "zstd")
+        .option("parquet.compression.codec.zstd.level", "6")
+        .parquet(f"{folder}/sequences")
+    )
     packed = spark.read.parquet(f"{folder}/sequences")
     parts = packed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     count = packed.count()
@@ -149,10 +169,10 @@ def write_shards(
     )
     placed = slots.withColumn("shard", F.floor(F.col("slot") / per_shard))
     (
-        placed.select("shard", "slot", "ids")
+        placed.select("shard", "slot", _squeezed("ids").alias("ids"))
         .repartitionById(max(1, -(-count // per_shard)), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "slot")
-        .select("shard", F.col("ids").cast("string").alias("value"))
+        .select("shard", _unsqueezed("ids").cast("string").alias("value"))
         .write.partitionBy("shard")
         .option("lineSep", _RECORD_END)
         .text(f"{folder}/shards")
