@@ -258,15 +258,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     bare = rows["terms"].map(len) == 0
     if bare.all() or rows["toxic"].nunique() < 2:
         return base
+    without_terms = float((rows["toxic"][bare].sum() + base) / (bare.sum() + 1))
     terms = [x if len(x) else np.array([vocabulary.size]) for x in rows["terms"]]
     counts = [x if len(x) else np.array([1]) for x in rows["counts"]]
+    # Examples with the same terms lie side by side, so that few blocks come close to a text.
+    order = sorted(range(len(rows)), key=lambda k: terms[k].tolist())
+    rows, terms, counts = rows.iloc[order], [terms[k] for k in order], [counts[k] for k in order]
     return ExampleIndex(
         vocabulary,
         _inverse_frequencies(docs, vocabulary),
         rows["doc_id"].to_numpy(),
         rows["toxic"].to_numpy(float),
         (np.repeat(np.arange(len(rows)), [len(x) for x in terms]), np.concatenate(terms), np.concatenate(counts)),
-        float((rows["toxic"][bare].sum() + base) / (bare.sum() + 1)),
+        without_terms,
     )
 
 
