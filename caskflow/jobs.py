@@ -377,6 +377,11 @@ def price_list_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.price_list_conflicts(read_extract(spark, source_dir, "price_list"))
 
 
+def conformed_product_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Chain(spark, source_dir)
+    return costing.conformed_product_profit(c.sales(), c.costed_purchases())
+
+
 # ---------------------------------------------------------- stock planning
 def sales_velocity_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock_planning.sales_velocity_by_store(Chain(spark, source_dir).sales())

@@ -12,11 +12,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
-from caskflow.functions.numeric import ratio, round_half_away
+from caskflow.functions.numeric import money, ratio, round_half_away
 from caskflow.operators.cleaning import CLEAN_PRICE_LIST_SQL, CLEAN_PURCHASES_SQL
 from caskflow.operators.joins import lookup_join
 from caskflow.schemas import COST_KEY
@@ -127,6 +127,44 @@ def fallback_flagged_sales(sales: DataFrame, lookup: DataFrame, max_broadcast_by
     return joined.withColumn("is_fallback", F.col("__costed").isNull()).drop("__costed")
 
 
+def conformed_name(description: Column) -> Column:
+    """A product name without differences in case or spaces."""
+    return F.upper(F.regexp_replace(F.trim(description), " +", " "))
+
+
+def conformed_product_profit(sales: DataFrame, costed_purchases: DataFrame) -> DataFrame:
+    """Profit per product over all its spellings: as reported by spelling, and with one cost for them all."""
+    named = costed_purchases.withColumn("description", conformed_name(F.col("description")))
+    branded = sales.filter(F.col("brand").isNotNull())
+    reported = costed_sales(branded, cost_lookup(costed_purchases)).select(
+        "brand", "description", "sales_dollars", F.col("profit_dollars").alias("reported"), F.lit(None).cast("double").alias("restated")
+    )
+    one_name = branded.withColumn("description", conformed_name(F.col("description")))
+    restated = costed_sales(one_name, cost_lookup(named)).select(
+        "brand", "description", F.lit(None).cast("double").alias("sales_dollars"), F.lit(None).cast("double").alias("reported"),
+        F.col("profit_dollars").alias("restated"),
+    )
+    lines = reported.withColumn("spelling", F.col("description")).withColumn("line", F.lit(1)).unionByName(
+        restated.withColumn("spelling", F.lit(None).cast("string")).withColumn("line", F.lit(0))
+    )
+
+    def dollars(column: str) -> Column:
+        return F.round(F.sum(money(F.col(column))), 2).cast("double")
+
+    # Counted per spelling first, so the distinct count needs no second copy of the lines.
+    per_spelling = lines.groupBy("brand", conformed_name(F.col("description")).alias("product"), "spelling").agg(
+        F.sum("line").alias("lines"),
+        *[F.sum(money(F.col(c))).alias(c) for c in ("sales_dollars", "reported", "restated")],
+    )
+    return per_spelling.groupBy("brand", "product").agg(
+        F.count("spelling").alias("spellings"),
+        F.sum("lines").alias("line_count"),
+        dollars("sales_dollars").alias("revenue"),
+        dollars("reported").alias("reported_profit"),
+        dollars("restated").alias("restated_profit"),
+    )
+
+
 # ------------------------------------------------------ SQL restatements
 COST_PURCHASES_SQL = f"""
 SELECT p.*, {sql.r('coalesce(l.price, p.purchase_price)', 4)} AS cost_per_unit,
@@ -150,3 +188,18 @@ SELECT s.store, s.brand, s.description, s.size, s.classification, s.sales_quanti
        {sql.pct(_GROSS, 's.sales_dollars')} AS margin_pct
 FROM retail_sales s
 LEFT JOIN ({PURCHASE_COST_LOOKUP_SQL}) c ON s.brand = c.brand AND s.description = c.description"""
+
+_NAME = "upper(regexp_replace(trim(description), ' +', ' ', 'g'))"
+CONFORMED_PRODUCT_PROFIT_SQL = f"""
+WITH m AS (SELECT brand, {_NAME} AS product, quantile_disc(cost_per_unit, 0.5) AS cost
+           FROM ({COST_PURCHASES_SQL}) WHERE cost_per_unit > 0 GROUP BY ALL),
+     a AS (SELECT brand, {_NAME} AS product, count(DISTINCT description) AS spellings, count(*) AS line_count,
+                  {sql.r('sum(sales_dollars::DECIMAL(18,4))', 2)}::DOUBLE AS revenue,
+                  {sql.r('sum(profit_dollars::DECIMAL(18,4))', 2)}::DOUBLE AS reported_profit
+           FROM ({COSTED_SALES_SQL}) WHERE brand IS NOT NULL GROUP BY ALL),
+     b AS (SELECT s.brand, s.product,
+                  {sql.r("sum((" + sql.r("sales_dollars - coalesce(m.cost, 0.6 * sales_price) * sales_quantity", 2) + ")::DECIMAL(18,4))", 2)}::DOUBLE
+                  AS restated_profit
+           FROM (SELECT *, {_NAME} AS product FROM retail_sales WHERE brand IS NOT NULL) s
+           LEFT JOIN m ON s.brand = m.brand AND s.product = m.product GROUP BY ALL)
+SELECT a.*, b.restated_profit FROM a JOIN b ON a.brand = b.brand AND a.product IS NOT DISTINCT FROM b.product"""
