@@ -64,10 +64,11 @@ def money(value: Column) -> Column:
 def decimal_mean(total: Column, count: Column, places: int) -> Column:
     """``total / count`` (a decimal sum and a count) rounded half away from zero, as double.
 
-    Decimal division keeps at least 14 places here, far below the rounding
-    place, so only an exact half can round either way. NULL when ``count`` is 0.
+    The casts leave room for 19 places in the division, far below the rounding
+    place, whatever sums ``total`` went through. NULL when ``count`` is 0.
     """
-    return F.round(F.try_divide(total, count), places).cast("double")
+    mean = F.try_divide(total.cast("decimal(22,6)"), count.cast("decimal(12,0)"))
+    return F.round(mean, places).cast("double")
 
 
 def exact_pct(numerator: Column, denominator: Column, places: int = 2) -> Column:

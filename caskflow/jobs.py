@@ -84,6 +84,10 @@ class Chain:
     def facts(self) -> DataFrame:
         return marts.sales_facts(self.costed_sales())
 
+    def cube(self) -> DataFrame:
+        """Facts summed first, so that counting distinct values copies groups and not lines."""
+        return marts.sales_cube(self.facts())
+
 
 def _lake(spark: SparkSession, name: str, source_dir: str) -> Lake:
     return Lake(job_dir(spark, name, source_dir))
@@ -193,11 +197,11 @@ def loss_makers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.sales_by_store(Chain(spark, source_dir).facts())
+    return marts.sales_by_store(Chain(spark, source_dir).cube())
 
 
 def sales_time_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.sales_time_series(Chain(spark, source_dir).facts())
+    return marts.sales_time_series(Chain(spark, source_dir).cube())
 
 
 def inventory_delta(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,11 +214,11 @@ def vendor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def size_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.size_analysis(Chain(spark, source_dir).facts())
+    return marts.size_analysis(Chain(spark, source_dir).cube())
 
 
 def classification_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.classification_performance(Chain(spark, source_dir).facts())
+    return marts.classification_performance(Chain(spark, source_dir).cube())
 
 
 # -------------------------------------------------------------- dashboards

@@ -18,6 +18,7 @@ from caskflow.operators.costing import COSTED_SALES_SQL, PURCHASE_COST_LOOKUP_SQ
 from caskflow.functions.sizes import litres_of, size_litres, size_millilitres
 from caskflow.operators.ordering import global_rank, ordered_prefix
 from caskflow.schemas import COST_KEY, PRODUCT
+from caskflow.session import checkpoint_dir
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -78,7 +79,9 @@ def brand_month_over_month(sales: DataFrame) -> DataFrame:
 
 def store_revenue_share(sales: DataFrame) -> DataFrame:
     """Each store's revenue, its share of all revenue and its revenue rank."""
+    checkpoint_dir(sales.sparkSession)
     per_store = sales.filter(F.col("store").isNotNull()).groupBy("store").agg(F.sum("sales_dollars").alias("__raw"))
+    per_store = per_store.checkpoint(eager=True)
     # The grand total is one scalar; it is computed first and inlined.
     total = per_store.agg(F.sum("__raw")).first()[0]
     shared = per_store.select(
