@@ -34,6 +34,7 @@ from caskflow.session import checkpoint_dir
 
 MIN_REVISIT_BYTES = 100
 MAGIC = "WARC/1.1\r\n"
+_LINKS_PER_TASK = 200_000
 _FIELDS = {
     "record_type": re.compile(rb"^WARC-Type: *(\S+)", re.M | re.I),
     "page_id": re.compile(rb"^WARC-Record-ID: *<urn:page:(-?\d+)>", re.M | re.I),
@@ -145,14 +146,18 @@ def _candidates(pieces: DataFrame) -> DataFrame:
 
 def _reachable(candidates: DataFrame) -> DataFrame:
     """The candidates (file, start) that the chain of records from the start of their file reaches."""
+    # Links are small rows: with so many in a task, a round writes few files.
+    tasks = max(1, -(-candidates.count() // _LINKS_PER_TASK))
     links = candidates.filter("length is not null").selectExpr("file", "start", "start + length as next")
-    links = links.join(candidates.selectExpr("file", "start as next"), ["file", "next"]).checkpoint(eager=True)
-    reached = candidates.filter("start = 0").select("file", "start").checkpoint(eager=True)
+    links = links.join(candidates.selectExpr("file", "start as next"), ["file", "next"])
+    links = links.coalesce(tasks).checkpoint(eager=True)
+    reached = candidates.filter("start = 0").select("file", "start").coalesce(tasks).checkpoint(eager=True)
     while not links.isEmpty():
         further = reached.join(links, ["file", "start"]).selectExpr("file", "next as start")
-        reached = reached.unionByName(further).checkpoint(eager=True)
+        reached = reached.unionByName(further).coalesce(tasks).checkpoint(eager=True)
         onward = links.selectExpr("file", "start as next", "next as far")
-        links = links.join(onward, ["file", "next"]).selectExpr("file", "start", "far as next").checkpoint(eager=True)
+        links = links.join(onward, ["file", "next"]).selectExpr("file", "start", "far as next")
+        links = links.coalesce(tasks).checkpoint(eager=True)
     return reached
 
 
