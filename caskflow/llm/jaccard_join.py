@@ -42,8 +42,9 @@ _AGREEING = 3
 # Texts and bytes of a block of a group at most, on average.
 _BLOCK_TEXTS = 400
 _BLOCK_BYTES = 2_000_000
-# A token in more than this share of the documents of a batch counts as frequent.
+# A token in more than this share of so many neighbouring texts counts as frequent.
 _FREQUENT_SHARE = 0.001
+_PART_TEXTS = 2_500
 # The frequent tokens sent to every task: at most 8 bytes each.
 _FREQUENT_TOKENS = 500_000
 # Size of the bitmap of wanted ids, in words of 64 bits.
@@ -54,12 +55,9 @@ def frequent_tokens(docs: DataFrame) -> np.ndarray:
     """Sorted shingles that are frequent in some part of the corpus, the most frequent ``_FREQUENT_TOKENS`` of them."""
 
     def scan(batches):
-        for batch in batches:
-            sets = list(shingle_sets(batch.column(0)))
-            if not sets:
-                continue
-            token, count = np.unique(np.concatenate(sets), return_counts=True)
-            often = count >= max(5, _FREQUENT_SHARE * len(sets))
+        for texts in (b.column(0).slice(at, _PART_TEXTS) for b in batches for at in range(0, b.num_rows, _PART_TEXTS)):
+            token, count = np.unique(np.concatenate(list(shingle_sets(texts))), return_counts=True)
+            often = count >= max(3, _FREQUENT_SHARE * len(texts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(token[often].view(np.int64)), pa.array(count[often].astype(np.int64))], ["token", "n"]
             )
@@ -96,7 +94,7 @@ def _signatures(docs: DataFrame, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(late, tokens), late.size - 1)
                     known = late[at] == tokens
                     tokens = np.concatenate([tokens[~known], tokens[known]])
-                firsts.append(tokens[: n - -(-percent * n // 100) + _SHARED].view(np.int64))
+                firsts.append(tokens[: n - -(-percent * n // 100) + _SHARED].view(np.int64).copy())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
