@@ -89,6 +89,20 @@ def test_language_uses_all_evidence(spark, empty):
     assert language.identify_language(empty).count() == 0
 
 
+def test_rare_languages_are_identified(spark):
+    rng = random.Random(12)
+    # Made-up syllables stand for languages; "gl" shares half of its own with "es".
+    sounds = {"en": ["the", "ing", "ough", "and"], "es": ["cion", "que", "los", "ado"], "gl": ["cion", "que", "unha", "xei"]}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(sounds[lang], k=2)) for _ in range(40))
+
+    rows = [(k, text(lang := ("en", "es")[k % 2]), lang, f"site{k % 9}.com") for k in range(6000)]
+    rows += [(9000 + k, text("gl"), "gl" if k < 4 else None, "site1.com") for k in range(5)]
+    kept = {r.doc_id: r.lang for r in language.keep_identified(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {k: ("en", "es")[k % 2] for k in range(6000)} | {9000 + k: "gl" for k in range(5)}
+
+
 def test_chats_round_trip_and_mask_assistant_texts(spark):
     # Made-up turns; several hold the template's own control strings.
     turns = [
