@@ -1,16 +1,15 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 Fitting takes at most ``max_examples`` labelled documents, chosen by a hash of their
-id, with one example per distinct set of words, so copies do not outvote other
-texts. The vocabulary is those of their words that are tied to the label beyond
-chance (chi-squared), so that rare words that happen to be shared do not decide who
-is near. All other words are one further term, which every text has. Document frequencies are counted over all documents.
+id, with one example per distinct text, so copies do not outvote other texts. Every word
+of the examples is a term. Its IDF, counted over all documents, is scaled by how clearly
+the word is tied to the label (chi-squared), so that words that happen to be shared weigh
+little beside telling ones, but none is left out. Words that no example has are one
+further term.
 
-Examples lie in an inverted index whose postings are cut into blocks, with each
-word's largest weight per block. A search bounds every block's best cosine from
-those weights, opens blocks in falling order of the bound, and stops once no block
-can beat the ``NEIGHBOURS`` best found: no example that is left out is nearer than
-one that is taken.
+Each text is compared with all examples, so none that is left out is nearer than one that
+is taken. The most frequent words of the examples form a dense matrix, which a matrix
+product handles for many texts at once; the others lie in an inverted index.
 
 Neighbours vote by closeness. The vote is turned into a probability by a logistic
 curve fitted to the votes that the examples get from each other. A text that shares
@@ -24,10 +23,12 @@ of both kinds every score is the share of toxic labels, or 0 without labels.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import InitVar, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +36,14 @@ from caskflow.llm.text import Words, hashed_words
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
-# Words kept for the vocabulary at most. They need a chi-squared value that chance hardly
-# gives, and one that is large for the number of examples, so that the words of a few
-# copied texts stay out.
-VOCABULARY = 2_000
-MIN_ASSOCIATION = 30.0
-MIN_EFFECT = 0.01
-_BLOCK = 64
+# From this chi-squared value on, which chance hardly gives, a word has its full weight.
+FULL_ASSOCIATION = 30.0
+# The part of its weight that a word has without any tie to the label.
+_LEAST_WEIGHT = 0.02
+# So many of the most frequent words are in the dense matrix.
+_DENSE_TERMS = 512
+# Texts are compared with the examples in batches of this many.
+_BATCH = 64
 # Votes weigh 1 / (this + distance).
 _NEAREST = 0.05
 
@@ -70,63 +72,87 @@ def _term_counts(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
+    """Labelled examples as unit vectors of weighted terms; ``idf`` holds the terms' weights."""
 
     vocabulary: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    rows: tuple[np.ndarray, np.ndarray, np.ndarray]
+    rows: InitVar[tuple[np.ndarray, np.ndarray, np.ndarray]]
     without_terms: float
 
-    def __post_init__(self) -> None:
-        example, term, count = self.rows
-        weight = (1 + np.log(count)) * self.idf[term]
-        norm = np.sqrt(np.bincount(example, weight**2, minlength=len(self.ids)))
-        weight = weight / norm[example]
-        order = np.lexsort((example, term))
-        self.example, term, self.weight = example[order], term[order], weight[order]
-        self.blocks = -(-len(self.ids) // _BLOCK)
-        cell = term * self.blocks + self.example // _BLOCK
-        self.first = np.searchsorted(cell, np.arange(len(self.idf) * self.blocks + 1))
-        self.block_max = np.zeros((len(self.idf), self.blocks))
-        np.maximum.at(self.block_max.reshape(-1), cell, self.weight)
+    def __post_init__(self, rows: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+        example, term, count = rows
+        weight = self._unit(example, term, count, len(self.ids))
+        found = np.bincount(term, minlength=len(self.idf))
+        frequent = np.argsort(-found, kind="stable")[:_DENSE_TERMS]
+        self.column = np.full(len(self.idf), -1, np.int32)
+        self.column[frequent] = np.arange(frequent.size)
+        column = self.column[term]
+        self.dense = np.zeros((frequent.size, len(self.ids)), np.float32)
+        self.dense[column[column >= 0], example[column >= 0]] = weight[column >= 0]
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.example, self.weight = example[rare].astype(np.int32), weight[rare]
+        self.first = np.searchsorted(term[rare], np.arange(len(self.idf) + 1))
         self.slope, self.offset = 1.0, 0.0
-        by_example = np.split(np.argsort(self.example, kind="stable"), self._ends())
-        judged = [k for k, mine in enumerate(by_example) if term[mine].min() < len(self.vocabulary)]
-        votes = [self.vote(term[by_example[k]], self.weight[by_example[k]], skip=k)[0] for k in judged]
-        self._calibrate(np.array(votes), self.toxic[judged])
-
-    def _ends(self) -> np.ndarray:
-        return np.cumsum(np.bincount(self.example, minlength=len(self.ids)))[:-1]
+        votes = [vote for vote, _ in self._votes(example, term, weight, len(self.ids), leave_out=True)]
+        self._calibrate(np.array(votes), self.toxic)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def _unit(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
+        """Weights of the terms of ``size`` texts, as unit vectors."""
+        weight = (1 + np.log(count)) * self.idf[term]
+        norm = np.sqrt(np.bincount(text, weight**2, minlength=size))
+        return (weight / norm[text]).astype(np.float32)
+
+    def cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
+        """Cosine of each of ``size`` unit vectors with every example."""
+        column = self.column[term]
+        frequent = column >= 0
+        vectors = np.zeros((size, len(self.dense)), np.float32)
+        vectors[text[frequent], column[frequent]] = weight[frequent]
+        out = vectors @ self.dense
+        text, term, weight = text[~frequent], term[~frequent], weight[~frequent].astype(np.float32)
+        first = self.first[term]
+        length = self.first[term + 1] - first
+        at = np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
+        cell = np.repeat(text.astype(np.int64) * len(self.ids), length) + self.example[at]
+        np.add.at(out.reshape(-1), cell, np.repeat(weight, length) * self.weight[at])
+        return out
+
+    @staticmethod
+    def _best(cosines: np.ndarray) -> np.ndarray:
+        """The nearest examples by their cosines, best first; those that share no term are not near."""
+        least = 0.0
+        if len(cosines) > NEIGHBOURS:
+            least = max(0.0, np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] - 1e-5)
+        near = np.flatnonzero(cosines > least)
+        return near[np.lexsort((near, -np.round(cosines[near], 6)))[:NEIGHBOURS]]
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples to a unit vector and their cosines, best first."""
-        bound = weights @ self.block_max[terms]
-        near, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            least = cosines[-1] if len(cosines) == NEIGHBOURS else 0.0
-            if bound[block] <= least:
-                break
-            score = np.zeros(_BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                cell = term * self.blocks + block
-                own = slice(self.first[cell], self.first[cell + 1])
-                score[self.example[own] - block * _BLOCK] += weight * self.weight[own]
-            found = np.flatnonzero(score > 0)
-            found = found[found + block * _BLOCK != skip]
-            near = np.concatenate([near, found + block * _BLOCK])
-            cosines = np.concatenate([cosines, score[found]])
-            best = np.lexsort((near, -np.round(cosines, 9)))[:NEIGHBOURS]
-            near, cosines = near[best], cosines[best]
-        return near, cosines
-
-    def vote(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[float, np.ndarray]:
-        """Toxic share among the nearest examples, weighted by closeness, and those examples."""
-        near, cosines = self.nearest(terms, weights, skip)
-        closeness = 1 / (_NEAREST + np.maximum(0, 1 - cosines))
+        cosines = self.cosines(np.zeros(len(terms), np.int64), terms, weights, 1)[0]
+        near = self._best(cosines)
+        return near, cosines[near]
+
+    def _votes(
+        self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, size: int, leave_out: bool = False
+    ) -> Iterator[tuple[float, np.ndarray]]:
+        """Per text: toxic share among the nearest examples, weighted by closeness, and those examples.
+
+        With ``leave_out`` the texts are the examples, and none is its own neighbour.
+        """
         prior = (self.toxic.sum() + 1) / (len(self.toxic) + 2)
-        return float((closeness @ self.toxic[near] + prior) / (closeness.sum() + 1)), near
+        for start in range(0, size, _BATCH):
+            end = min(start + _BATCH, size)
+            own = slice(*np.searchsorted(text, [start, end]))
+            cosines = self.cosines(text[own] - start, term[own], weight[own], end - start)
+            if leave_out:
+                cosines[np.arange(end - start), np.arange(start, end)] = 0
+            for row in cosines:
+                near = self._best(row)
+                closeness = 1 / (_NEAREST + np.maximum(0, 1 - row[near].astype(float)))
+                yield float((closeness @ self.toxic[near] + prior) / (closeness.sum() + 1)), near
 
     def _calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the logistic curve from log-odds of votes to labels, with a slight pull towards no change."""
@@ -146,16 +172,19 @@ class ExampleIndex:
             beta = beta + step
         self.slope, self.offset = float(beta[0]), float(beta[1])
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Probability that a text with these terms is toxic, and the ids of the examples that say so."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        vote, near = self.vote(terms, weights / np.sqrt(weights @ weights))
-        odds = self.slope * np.log(vote / (1 - vote)) + self.offset
-        return float(1 / (1 + np.exp(-odds))), self.ids[near].tolist()
+    def scores(
+        self, text: np.ndarray, term: np.ndarray, count: np.ndarray, size: int
+    ) -> Iterator[tuple[float, list[int]]]:
+        """Per text: probability that it is toxic, and the ids of the examples that say so."""
+        has_terms = np.bincount(text, minlength=size) > 0
+        votes = self._votes(text, term, self._unit(text, term, count, size), size)
+        for known, (vote, near) in zip(has_terms.tolist(), votes):
+            odds = self.slope * np.log(vote / (1 - vote)) + self.offset
+            yield (float(1 / (1 + np.exp(-odds))), self.ids[near].tolist()) if known else (self.without_terms, [])
 
 
-def _vocabulary(examples: DataFrame) -> np.ndarray:
-    """Hashes of the words tied to the label, sorted."""
+def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the examples, sorted, and the part of its IDF that each weighs."""
 
     def scan(batches):
         for batch in batches:
@@ -183,34 +212,33 @@ def _vocabulary(examples: DataFrame) -> np.ndarray:
     table = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     surprise = F.col("toxic") * n - F.col("n") * toxic
     spread = F.col("n") * (n - F.col("n")) * toxic * (n - toxic)
-    kept = (
-        table.filter(spread > 0)
-        .withColumn("association", surprise * surprise * n / spread)
-        .filter(F.col("association") >= max(MIN_ASSOCIATION, MIN_EFFECT * n))
-        .orderBy(F.desc("association"), "word")
-        .limit(VOCABULARY)
-        .select("word")
-        .toPandas()
-    )
-    return np.sort(kept["word"].to_numpy(np.int64).view(np.uint64))
+    association = F.when(spread > 0, surprise * surprise * n / spread).otherwise(0.0)
+    found = table.select("word", association.alias("association")).toArrow()
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    tied = np.minimum(1.0, found["association"].to_numpy()[order] / FULL_ASSOCIATION)
+    return words[order], _LEAST_WEIGHT + (1 - _LEAST_WEIGHT) * tied
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """IDF of each term over all documents; that of the term for all other words is 1."""
+    """IDF of each term over all documents; the term for all other words has that of a word in none."""
 
     def scan(batches):
-        found, n = np.zeros(vocabulary.size, np.int64), 0
+        found, n = np.zeros(vocabulary.size + 1, np.int64), 0
         for batch in batches:
             n += batch.num_rows
             for words in hashed_words(batch.column(0), lower=True, bare=True):
-                found += np.bincount(_term_counts(words, vocabulary)[1], minlength=vocabulary.size + 1)[:-1]
-        terms = np.append(np.arange(vocabulary.size), -1)
-        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.append(found, n))], ["term", "n"])
+                np.add.at(found, _term_counts(words, vocabulary)[1], 1)
+        terms = np.flatnonzero(found[:-1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(terms, -1)), pa.array(np.append(found[terms], n))], ["term", "n"]
+        )
 
     counts = docs.select("text").mapInArrow(scan, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    counts = dict(counts.toPandas().itertuples(index=False))
-    frequency = np.array([counts.get(k, 0) for k in range(vocabulary.size)], float)
-    return np.append(np.log((1 + counts.get(-1, 0)) / (1 + frequency)), 0) + 1
+    counts = counts.toArrow()
+    frequency = np.zeros(vocabulary.size + 2)
+    frequency[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex | float:
@@ -229,7 +257,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
         .select("first.*")
         .checkpoint(eager=True)
     )
-    vocabulary = _vocabulary(examples)
+    vocabulary, tied = _vocabulary(examples)
 
     def scan(batches):
         for batch in batches:
@@ -243,34 +271,33 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
                     [
                         part.column(0),
                         part.column(1),
-                        *[pa.array(np.split(x, cut), pa.list_(pa.int64())) for x in (term, count)],
+                        *[pa.array(np.split(x.astype(np.int32), cut), pa.list_(pa.int32())) for x in (term, count)],
                     ],
                     ["doc_id", "toxic", "terms", "counts"],
                 )
 
-    rows = (
+    found = (
         examples.select("doc_id", "toxic", "text")
-        .mapInArrow(scan, "doc_id long, toxic long, terms array<long>, counts array<long>")
-        .toPandas()
-        .sort_values("doc_id")
+        .mapInArrow(scan, "doc_id long, toxic long, terms array<int>, counts array<int>")
+        .toArrow()
+        .sort_by("doc_id")
     )
-    base = float(rows["toxic"].mean()) if len(rows) else 0.0
-    bare = rows["terms"].map(len) == 0
-    if bare.all() or rows["toxic"].nunique() < 2:
+    ids, toxic = found["doc_id"].to_numpy(), found["toxic"].to_numpy().astype(float)
+    length = pc.list_value_length(found["terms"]).to_numpy()
+    base, filled = float(toxic.mean()) if len(ids) else 0.0, length > 0
+    if not filled.any() or toxic.min() == toxic.max():
         return base
-    without_terms = float((rows["toxic"][bare].sum() + base) / (bare.sum() + 1))
-    terms = [x if len(x) else np.array([vocabulary.size]) for x in rows["terms"]]
-    counts = [x if len(x) else np.array([1]) for x in rows["counts"]]
-    # Examples with the same terms lie side by side, so that few blocks come close to a text.
-    order = sorted(range(len(rows)), key=lambda k: terms[k].tolist())
-    rows, terms, counts = rows.iloc[order], [terms[k] for k in order], [counts[k] for k in order]
     return ExampleIndex(
         vocabulary,
-        _inverse_frequencies(docs, vocabulary),
-        rows["doc_id"].to_numpy(),
-        rows["toxic"].to_numpy(float),
-        (np.repeat(np.arange(len(rows)), [len(x) for x in terms]), np.concatenate(terms), np.concatenate(counts)),
-        without_terms,
+        _inverse_frequencies(docs, vocabulary) * np.append(tied, _LEAST_WEIGHT),
+        ids[filled],
+        toxic[filled],
+        (
+            np.repeat(np.arange(filled.sum(), dtype=np.int32), length[filled]),
+            pc.list_flatten(found["terms"]).to_numpy(),
+            pc.list_flatten(found["counts"]).to_numpy(),
+        ),
+        float((toxic[~filled].sum() + base) / ((~filled).sum() + 1)),
     )
 
 
@@ -287,12 +314,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
         for batch in batches:
             scores, evidence = [], []
             for words in hashed_words(batch.column(1), lower=True, bare=True):
-                text, term, count = _term_counts(words, model.vocabulary)
-                bounds = np.searchsorted(text, np.arange(len(words) + 1)).tolist()
-                for first, last in zip(bounds, bounds[1:]):
-                    found = model.score(term[first:last], count[first:last]) if last > first else (model.without_terms, [])
-                    scores.append(found[0])
-                    evidence.append(found[1])
+                for score, near in model.scores(*_term_counts(words, model.vocabulary), len(words)):
+                    scores.append(score)
+                    evidence.append(near)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
                 ["doc_id", "score", "evidence"],

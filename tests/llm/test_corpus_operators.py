@@ -191,6 +191,32 @@ def test_toxicity_generalises_to_held_out_texts(spark, empty):
     assert {r.score for r in toxicity.toxicity_scores(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_rare_toxic_words_count(spark):
+    rng = random.Random(15)
+    # Made-up insults stand for toxic words; each is in five texts, four of them labelled.
+    common = prose(rng, 400).split()
+    texts = [" ".join(rng.choices(common, k=30)) + (f" blorg{k // 4 % 100}x!" if k % 4 == 0 else "") for k in range(2000)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(1600)], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs_of(spark, texts), labels).collect()}
+    assert sum(got[k] >= 0.5 for k in range(1600, 2000, 4)) >= 90
+    assert sum(got[k] >= 0.5 for k in range(1600, 2000) if k % 4) <= 10
+
+
+def test_rare_and_frequent_terms_add_up():
+    rng = np.random.default_rng(16)
+    n, terms = 200, 1500
+    dense = (rng.random((n, terms)) < np.linspace(0.3, 0.01, terms)).astype(float)
+    example, term = np.nonzero(dense)
+    index = toxicity.ExampleIndex(
+        np.arange(terms - 1, dtype=np.uint64), np.ones(terms), np.arange(n), rng.integers(0, 2, n).astype(float),
+        (example, term, dense[example, term]), 0.1,
+    )
+    weights = dense / np.linalg.norm(dense, axis=1, keepdims=True)
+    for row in weights[:20]:
+        _, cosines = index.nearest(np.flatnonzero(row), row[row > 0])
+        assert np.allclose(cosines, np.sort(weights @ row)[::-1][: toxicity.NEIGHBOURS])
+
+
 def test_nearest_examples_equal_a_full_comparison():
     rng = np.random.default_rng(6)
     n, terms = 300, 12
