@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.llm.text import mix, shingle_sets
@@ -280,6 +280,15 @@ def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """The documents that are the smallest id of their near-duplicate class, all columns kept."""
-    keep = near_duplicate_classes(docs, percent).filter("doc_id = component_id").select("doc_id")
-    return docs.join(keep, "doc_id", "left_semi")
+    """The documents that are the smallest id of their near-duplicate class, all columns kept.
+
+    Documents with a null id stay. Of rows that repeat an id, one with the first text stays.
+    """
+    classes = near_duplicate_classes(docs, percent)
+    others = classes.filter("doc_id != component_id").select("doc_id").checkpoint(eager=True)
+    ids = docs.filter("doc_id is not null").groupBy("doc_id").count()
+    repeated = ids.filter("count > 1").select("doc_id").checkpoint(eager=True)
+    kept = docs.join(others, "doc_id", "left_anti")
+    order = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
+    firsts = kept.join(repeated, "doc_id", "left_semi").withColumn("_row", F.row_number().over(order))
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(firsts.filter("_row = 1").drop("_row"))

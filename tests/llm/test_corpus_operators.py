@@ -73,6 +73,15 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert jaccard_join.near_duplicate_classes(empty).count() == 0
 
 
+def test_documents_without_or_with_repeated_ids(spark):
+    rng = random.Random(17)
+    texts = [prose(rng, 30) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (2, texts[2]), (3, texts[3]), (3, texts[4]), (3, None)]
+    docs = spark.createDataFrame([(k, t, "en", "a.com") for k, t in rows], DOCS)
+    kept = {(r.doc_id, r.text) for r in jaccard_join.drop_near_duplicates(docs).collect()}
+    assert kept == {(None, texts[0]), (None, texts[1]), (1, texts[2]), (3, min(texts[3:]))}
+
+
 def test_language_uses_all_evidence(spark, empty):
     rng = random.Random(2)
     sounds = {"en": ["the", "ing", "ough", "and"], "fr": ["eau", "que", "les", "oux"]}
