@@ -9,9 +9,12 @@ from caskflow.llm import (
     decontaminate,
     jaccard_join,
     language,
+    lexical_search,
     line_quality,
+    main_text,
     mixing,
     pii,
+    resampling,
     token_shards,
     toxicity,
     warc,
@@ -107,3 +110,22 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(pii.written_spans(F.col("base")), 256).alias("base_sha256"),
         pii.written_spans(F.concat("base", "more")).alias("spans"),
     )
+
+
+def target_resample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a tenth drawn to look like the benchmark texts."""
+    return resampling.importance_resample(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page, without menus, notices, adverts and comments."""
+    return main_text.extract_main_text(read_table(spark, source_dir, "pages"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.rank_documents(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    )
