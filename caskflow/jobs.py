@@ -28,7 +28,7 @@ from caskflow.operators import (
     sketches,
     stock_planning,
 )
-from caskflow.plans import export, incremental, refresh
+from caskflow.plans import export, incremental, refresh, stock_clearance
 from caskflow.schemas import EXTRACTS
 from caskflow.streaming import purchasing as stream_purchasing
 from caskflow.streaming import sales as stream_sales
@@ -406,6 +406,30 @@ def fifo_stock_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock_planning.fifo_stock_valuation(c.clean_purchases(), c.closing())
 
 
+def sales_costed_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Chain(spark, source_dir)
+    return costing.sales_costed_as_of(c.sales(), c.clean_purchases())
+
+
+def units_in_transit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchasing.units_in_transit(Chain(spark, source_dir).clean_purchases())
+
+
+def profit_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.profit_subtotals(Chain(spark, source_dir).facts())
+
+
+def trailing_28_day_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_reports.trailing_28_day_sales(Chain(spark, source_dir).sales())
+
+
+def products_sold_in_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one summary per store and month of 2025, then answer every range of months from these."""
+    lake = _lake(spark, "products_sold_in_any_period", source_dir)
+    lake.write(sketches.monthly_product_sketches(Chain(spark, source_dir).sales(), 2025), SILVER, "monthly_products")
+    return sketches.products_sold_in_any_period(lake.read(spark, SILVER, "monthly_products"))
+
+
 # ------------------------------------------------------------ layer plans
 def _raw_declared(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: refresh.read_declared(spark, source_dir, name) for name in EXTRACTS}
@@ -441,6 +465,16 @@ def layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.layer_summary(spark, lake)
 
 
+def loss_makers_in_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the two marts it needs, then report from them what selling off loss makers will cost."""
+    lake = _lake(spark, "loss_makers_in_stock", source_dir)
+    refresh.silver_refresh(spark, _raw_declared(spark, source_dir), lake)
+    builders, _ = refresh.build_marts(spark, lake)
+    for mart in ("loss_makers", "inventory_delta"):
+        lake.publish(spark, builders[mart](), mart)
+    return stock_clearance.loss_makers_in_stock(spark, lake)
+
+
 def partitioned_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Costed sales written partitioned by sale year and month, summarised from the written folder."""
     lake = _lake(spark, "partitioned_sales_export", source_dir)

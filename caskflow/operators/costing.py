@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
@@ -165,6 +165,49 @@ def conformed_product_profit(sales: DataFrame, costed_purchases: DataFrame) -> D
     )
 
 
+def cost_as_of(receipts: DataFrame, days: DataFrame) -> DataFrame:
+    """The price of the latest receipt on or before each (brand, description, ``sales_date``) of ``days``.
+
+    Receipts and days are put in one order per product and the last receipt is carried
+    forward. Both are first reduced to one row per product and day, so the rows of a product
+    are bounded by the calendar, however often it sells.
+    """
+    price, received = F.col("purchase_price"), F.col("receiving_date")
+    latest = (
+        receipts.filter((price > 0) & received.isNotNull() & F.col("description").isNotNull())
+        .groupBy(*COST_KEY, received.alias("sales_date"))
+        .agg(F.struct(F.max("purchase_price").alias("price"), F.first("receiving_date").alias("cost_date")).alias("receipt"))
+    )
+    asked = days.select(*COST_KEY, "sales_date").dropna().distinct().withColumn("receipt", F.lit(None))
+    # On one day, the receipt comes before the question.
+    order = Window.partitionBy(*COST_KEY).orderBy("sales_date", F.col("receipt").isNull())
+    carried = latest.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
+    found = carried.withColumn("receipt", F.last("receipt", ignorenulls=True).over(order))
+    return found.filter(F.col("asked") & F.col("receipt").isNotNull()).select(*COST_KEY, "sales_date", "receipt.*")
+
+
+def sales_costed_as_of(sales: DataFrame, clean_purchases: DataFrame, max_broadcast_bytes: int | None = None) -> DataFrame:
+    """Every sale line costed at the latest price paid for its product on or before the day of sale.
+
+    ``cost_date`` is the day of that receipt. Without one, the cost is the usual share of the
+    selling price and ``cost_date`` is NULL. Profit and margin follow as in ``costed_sales``.
+    """
+    facts = sales.select(*COSTED_SALES_COLUMNS)
+    costs = cost_as_of(clean_purchases, facts)
+    joined = lookup_join(facts, costs, (*COST_KEY, "sales_date"), "left", max_broadcast_bytes)
+    with_cost = joined.withColumn(
+        "cost_per_unit", F.coalesce(F.col("price"), F.lit(FALLBACK_COST_RATIO) * F.col("sales_price"))
+    )
+    gross = F.col("sales_dollars") - F.col("cost_per_unit") * F.col("sales_quantity")
+    return with_cost.select(
+        *COSTED_SALES_COLUMNS,
+        "cost_date",
+        "cost_per_unit",
+        round_half_away(gross, 2).alias("profit_dollars"),
+        round_half_away(F.lit(100.0) * ratio(gross, F.col("sales_dollars")), 2).alias("margin_pct"),
+    )
+
+
 # ------------------------------------------------------ SQL restatements
 COST_PURCHASES_SQL = f"""
 SELECT p.*, {sql.r('coalesce(l.price, p.purchase_price)', 4)} AS cost_per_unit,
@@ -203,3 +246,14 @@ WITH m AS (SELECT brand, {_NAME} AS product, quantile_disc(cost_per_unit, 0.5) A
            FROM (SELECT *, {_NAME} AS product FROM retail_sales WHERE brand IS NOT NULL) s
            LEFT JOIN m ON s.brand = m.brand AND s.product = m.product GROUP BY ALL)
 SELECT a.*, b.restated_profit FROM a JOIN b ON a.brand = b.brand AND a.product IS NOT DISTINCT FROM b.product"""
+
+_AS_OF_COST = f"coalesce(r.price, {FALLBACK_COST_RATIO} * s.sales_price)"
+_AS_OF_GROSS = f"(s.sales_dollars - {_AS_OF_COST} * s.sales_quantity)"
+SALES_COSTED_AS_OF_SQL = f"""
+SELECT s.store, s.brand, s.description, s.size, s.classification, s.sales_quantity, s.sales_dollars,
+       s.sales_price, s.sales_date, r.receiving_date AS cost_date, {_AS_OF_COST} AS cost_per_unit,
+       {sql.r(_AS_OF_GROSS, 2)} AS profit_dollars, {sql.pct(_AS_OF_GROSS, 's.sales_dollars')} AS margin_pct
+FROM retail_sales s
+ASOF LEFT JOIN (SELECT brand, description, receiving_date, max(purchase_price) AS price
+                FROM ({CLEAN_PURCHASES_SQL}) WHERE purchase_price > 0 AND receiving_date IS NOT NULL GROUP BY ALL) r
+ON s.brand = r.brand AND s.description = r.description AND s.sales_date >= r.receiving_date"""

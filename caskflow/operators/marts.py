@@ -308,6 +308,35 @@ def kpi_totals_filtered(
     return kpi_totals(chosen)
 
 
+# Levels of the subtotal report and the columns each groups by.
+SUBTOTAL_LEVELS = {
+    "TOTAL": (),
+    "CLASS": ("classification",),
+    "BRAND": ("classification", "brand"),
+    "PRODUCT": ("classification", "brand", "description", "size"),
+}
+
+
+def profit_subtotals(facts: DataFrame) -> DataFrame:
+    """Units, revenue, profit and margin per product, brand, class and in total, in one table.
+
+    ``level`` tells a subtotal from a group whose own value is missing. Facts are summed per
+    product first, so that the grouping sets copy products and not sale lines.
+    """
+    columns = SUBTOTAL_LEVELS["PRODUCT"]
+    sums = sales_cube(facts, columns)
+    level = F.lit(None)
+    for name, kept in SUBTOTAL_LEVELS.items():
+        # One bit per column, set where the level leaves it out.
+        left_out = sum(1 << k for k, c in enumerate(reversed(columns)) if c not in kept)
+        level = F.when(F.grouping_id() == left_out, name).otherwise(level)
+    sets = [[F.col(c) for c in kept] for kept in SUBTOTAL_LEVELS.values()]
+    found = sums.groupingSets(sets, *columns).agg(level.alias("level"), units(), revenue(), profit(), margin())
+    return found.select(
+        "level", *columns, "total_units_sold", "total_revenue", "total_profit_dollars", "avg_margin_pct"
+    )
+
+
 # -------------------------------------------------------------- presenting
 # Marts are stored unordered; this is the order a dashboard shows them in.
 PRESENTATION_ORDER: dict[str, tuple[tuple[str, bool], ...]] = {
@@ -319,6 +348,7 @@ PRESENTATION_ORDER: dict[str, tuple[tuple[str, bool], ...]] = {
     "size_analysis": (("total_profit_dollars", False),),
     "product_profitability": (("rank_by_profit", True),),
     "brand_profitability": (("rank_by_profit", True),),
+    "loss_makers_in_stock": (("loss_ahead", False),),
 }
 
 
@@ -421,3 +451,10 @@ KPI_TOTALS_FILTERED_SQL = f"""
 SELECT {sql.r('sum(sales_dollars)', 2)} AS total_revenue, {sql.r('sum(profit_dollars)', 2)} AS total_profit,
        CAST(sum(sales_quantity) AS BIGINT) AS total_units, {sql.r('sum(volume)', 2)} AS total_volume
 FROM ({SALES_ENRICHED_SQL}) WHERE store IN (1) AND classification = 1"""
+
+PROFIT_SUBTOTALS_SQL = f"""{_CS}
+SELECT CASE grouping(classification, brand, description, size)
+           WHEN 15 THEN 'TOTAL' WHEN 7 THEN 'CLASS' WHEN 3 THEN 'BRAND' ELSE 'PRODUCT' END AS level,
+       classification, brand, description, size, {_MEASURES}
+FROM cs
+GROUP BY GROUPING SETS ((), (classification), (classification, brand), (classification, brand, description, size))"""

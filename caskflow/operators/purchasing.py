@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import sqltext as sql
@@ -236,6 +236,44 @@ def vendor_brand_pairs(clean_purchases: DataFrame) -> DataFrame:
     )
 
 
+def units_in_transit(clean_purchases: DataFrame) -> DataFrame:
+    """Lines, units and money ordered but not yet received, per vendor and day with any.
+
+    A line is on its way from its order date to the day before its receipt. Each line only
+    counts up on the first and down on the last of these days; running sums over the days
+    with a change give the level, which then holds until the next change. So the work grows
+    with lines and days, not with lines times days.
+    """
+    sent = clean_purchases.filter(F.col("po_date") < F.col("receiving_date"))
+    days = F.array(
+        F.struct(F.col("po_date").alias("day"), F.lit(1).alias("sign")),
+        F.struct(F.col("receiving_date").alias("day"), F.lit(-1).alias("sign")),
+    )
+    changes = (
+        sent.select("vendor_number", "quantity", money(F.coalesce("dollars", F.lit(0.0))).alias("amount"), F.inline(days))
+        .groupBy("vendor_number", "day")
+        .agg(
+            F.sum("sign").alias("lines"),
+            F.sum(F.col("sign") * F.col("quantity")).alias("units"),
+            F.sum(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("dollars"),
+        )
+    )
+    order = Window.partitionBy("vendor_number").orderBy("day")
+    levels = changes.select(
+        "vendor_number",
+        "day",
+        F.date_sub(F.lead("day").over(order), 1).alias("until"),
+        *[F.sum(c).over(order).alias(c) for c in ("lines", "units", "dollars")],
+    )
+    return levels.filter(F.col("lines") > 0).select(
+        "vendor_number",
+        F.explode(F.sequence("day", "until")).alias("day"),
+        "lines",
+        "units",
+        F.round("dollars", 2).cast("double").alias("dollars"),
+    )
+
+
 # ------------------------------------------------------ SQL restatements
 _CP = f"({COST_PURCHASES_SQL})"
 _SPEND = sql.r("sum(cost_per_unit * quantity)", 2)
@@ -335,3 +373,10 @@ FROM (SELECT vendor_number, po_number, brand, description, rd, count(*) AS row_c
                              classification)) AS distinct_rows
       FROM f GROUP BY vendor_number, po_number, brand, description, rd)
 WHERE row_count > 1"""
+
+UNITS_IN_TRANSIT_SQL = f"""
+SELECT vendor_number, CAST(day AS DATE) AS day, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       {sql.r('sum(coalesce(dollars, 0)::DECIMAL(20, 6))', 2)} AS dollars
+FROM (SELECT *, unnest(generate_series(po_date, receiving_date - 1, INTERVAL 1 DAY)) AS day
+      FROM ({CLEAN_PURCHASES_SQL}) WHERE po_date < receiving_date)
+GROUP BY ALL"""

@@ -77,6 +77,27 @@ def brand_month_over_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def trailing_28_day_sales(sales: DataFrame, days: int = 28) -> DataFrame:
+    """Per store and day with sales: the last ``days`` days, and revenue of as many days before them.
+
+    Lines are summed per store and day first. The frames are ranges of dates, so days
+    without sales count as days.
+    """
+    daily = _dated(sales).groupBy("store", "sales_date").agg(
+        F.coalesce(F.sum("sales_quantity"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(money(F.col("sales_dollars"))), F.lit(0)).alias("revenue"),
+    )
+    by_day = Window.partitionBy("store").orderBy(F.unix_date("sales_date"))
+    current, previous = by_day.rangeBetween(1 - days, 0), by_day.rangeBetween(1 - 2 * days, -days)
+    return daily.select(
+        "store",
+        "sales_date",
+        F.sum("units").over(current).alias("units_28d"),
+        F.round(F.sum("revenue").over(current), 2).cast("double").alias("revenue_28d"),
+        F.coalesce(F.round(F.sum("revenue").over(previous), 2).cast("double"), F.lit(0.0)).alias("previous_revenue_28d"),
+    )
+
+
 def store_revenue_share(sales: DataFrame) -> DataFrame:
     """Each store's revenue, its share of all revenue and its revenue rank."""
     checkpoint_dir(sales.sparkSession)
@@ -372,3 +393,13 @@ WITH p AS (SELECT store, brand, description, size, sum(CAST(sales_dollars AS DEC
                           AS INTEGER) AS position FROM p)
 SELECT store, position, brand, description, size, CAST(round(raw, 2) AS DOUBLE) AS revenue, units
 FROM r WHERE position <= 5"""
+
+TRAILING_28_DAY_SALES_SQL = f"""
+WITH d AS (SELECT store, sales_date, coalesce(sum(sales_quantity), 0) AS units,
+                  coalesce(sum(sales_dollars::DECIMAL(20, 6)), 0) AS revenue
+           FROM retail_sales WHERE sales_date IS NOT NULL GROUP BY ALL)
+SELECT a.store, a.sales_date, CAST(sum(b.units) FILTER (a.sales_date - b.sales_date < 28) AS BIGINT) AS units_28d,
+       {sql.r('sum(b.revenue) FILTER (a.sales_date - b.sales_date < 28)', 2)} AS revenue_28d,
+       {sql.r('coalesce(sum(b.revenue) FILTER (a.sales_date - b.sales_date >= 28), 0)', 2)} AS previous_revenue_28d
+FROM d a JOIN d b ON a.store IS NOT DISTINCT FROM b.store AND a.sales_date - b.sales_date BETWEEN 0 AND 55
+GROUP BY a.store, a.sales_date"""

@@ -124,11 +124,8 @@ class Stage:
         path = self.lake.path(self.layer, table)
         rows = self._reusable(table, path, print_)
         if rows is not None:
-            # The files are complete; make sure the catalog points at them.
-            self.lake.ensure_gold_database(self.spark)
-            name = f"{self.lake.gold_database}.{table}"
-            if not self.spark.catalog.tableExists(name):
-                self.spark.catalog.createTable(name, path=path, source=self.lake.fmt)
+            # The files are complete; the catalog may point elsewhere if another lake shares the database.
+            self.lake.attach(self.spark, table)
         else:
             self.lake.publish(self.spark, build(), table)
             rows = count_rows(self.lake.read_gold(self.spark, table))

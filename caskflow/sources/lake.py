@@ -1,8 +1,9 @@
 """The lake layout: bronze, silver and gold tables under one root folder.
 
 Bronze and silver tables are path-addressed folders ``<root>/<layer>/<table>``.
-Gold marts are catalog tables in a database (``gold`` by default) whose files
-also live under the root. Every write is a full overwrite, so rerunning a step
+Gold marts are catalog tables in a database whose files also live under the root.
+Unless a name is given, each lake has a database of its own, so two lakes never
+publish over each other. Every write is a full overwrite, so rerunning a step
 replaces its table instead of appending to it.
 
 Writes end with a ``rebalance`` hint instead of a fixed ``repartition(n)``:
@@ -11,6 +12,7 @@ adaptive execution sizes the output files from the data, whatever the scale.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,7 +29,12 @@ class Lake:
 
     root: str
     fmt: str = "parquet"
-    gold_database: str = "gold"
+    gold_database: str = ""
+
+    def __post_init__(self) -> None:
+        if not self.gold_database:
+            own = hashlib.sha256(self.root.rstrip("/").encode()).hexdigest()[:12]
+            object.__setattr__(self, "gold_database", f"{GOLD}_{own}")
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -84,6 +91,17 @@ class Lake:
         )
         return name
 
+    def attach(self, spark: SparkSession, table: str) -> str:
+        """Make catalog table ``table`` show this lake's stored files, without writing them again."""
+        self.ensure_gold_database(spark)
+        name, path = self.gold_table(table), self.path(GOLD, table)
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=path, source=self.fmt)
+        return name
+
     def read_gold(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.table(self.gold_table(table))
 

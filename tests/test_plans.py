@@ -50,6 +50,19 @@ def test_silver_refresh_counts_match_cleaning(spark, folder, tmp_path):
     assert report["purchase_prices"] == jobs.Chain(spark, folder).clean_prices().count()
 
 
+@pytest.mark.parametrize("shared", ["", "gold_shared"])
+def test_a_resumed_lake_shows_its_own_marts(spark, folder, tmp_path, shared):
+    """Also where two lakes share one database, the one refreshed last is shown."""
+    first, second = (Lake(str(tmp_path / name), gold_database=shared) for name in ("first", "second"))
+    refresh.full_refresh(spark, folder, first)
+    want = sorted(_rows(first.read_gold(spark, "sales_by_store").select("store", "total_revenue")), key=str)
+    refresh.full_refresh(spark, data_dir("odd"), second)
+    refresh.resume_refresh(spark, folder, first)
+    assert sorted(_rows(first.read_gold(spark, "sales_by_store").select("store", "total_revenue")), key=str) == want
+    if not shared:
+        assert sorted(_rows(second.read_gold(spark, "sales_by_store").select("store", "total_revenue")), key=str) != want
+
+
 def test_gold_marts_equal_standalone_reports(spark, folder, tmp_path):
     lake = Lake(str(tmp_path / "lake"), gold_database="gold_test_a")
     raw = {n: refresh.read_declared(spark, folder, n) for n in BRONZE_NAMES}
