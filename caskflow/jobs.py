@@ -11,6 +11,7 @@ only, so a rerun replaces its tables, and a stopped stream or mart goes on.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,10 @@ from caskflow.operators import (
 )
 from caskflow.plans import export, incremental, refresh, stock_clearance
 from caskflow.schemas import EXTRACTS
+from caskflow.streaming import deliveries, matching
 from caskflow.streaming import purchasing as stream_purchasing
 from caskflow.streaming import sales as stream_sales
+from caskflow.streaming import stock as stream_stock
 from caskflow.streaming.sales import StreamPaths
 from caskflow.streaming.sources import extract_glob
 from caskflow.session import job_dir
@@ -550,6 +553,29 @@ def streaming_invoice_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_purchasing.read_deduped_invoices(spark, paths.sink)
 
 
+def streaming_invoice_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream invoices and purchase lines, match them within 30 days, and return every invoice's status."""
+    paths = _stream_paths(spark, source_dir, "vendor_invoices", "streaming_invoice_matching")
+    _run(matching.match_invoices(spark, paths, extract_glob(source_dir, "purchase_lines")))
+    return matching.read_matches(spark, paths)
+
+
+def delivery_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the arrival feed into deliveries separated by pauses; return the table after the stream."""
+    paths = _stream_paths(spark, source_dir, "sales_feed", "delivery_sessions")
+    _run(deliveries.delivery_sessions(spark, paths))
+    return deliveries.read_deliveries(spark, paths.sink)
+
+
+def streaming_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the arrival feed against opening stock and receipts of 2025; return the alerts raised."""
+    chain = Chain(spark, source_dir)
+    supplied = stream_stock.supplies(chain.opening(), chain.clean_purchases(), dt.date(2025, 1, 1))
+    paths = _stream_paths(spark, source_dir, "sales_feed", "streaming_stock_levels")
+    _run(stream_stock.stock_alerts(spark, paths, supplied))
+    return stream_stock.read_alerts(spark, paths.sink)
+
+
 # -------------------------------------------------------- sketches, graphs
 def approx_distinct_skus_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_distinct_skus_by_store(Chain(spark, source_dir).sales())

@@ -53,6 +53,33 @@ class MicroBatchLog:
         return self.spark.read.format(self.fmt).load(self.root).filter(F.col(BATCH) <= last)
 
 
+class Snapshot(MicroBatchLog):
+    """A whole table rewritten by every micro-batch, of which only the last two versions are kept.
+
+    Batches come one after the other, so each writes the slot that its predecessor did not, and
+    then records itself. A replayed batch that was recorded writes nothing.
+    """
+
+    def write(self, batch: int, rows: DataFrame) -> bool:
+        """Replace the table as of micro-batch ``batch``; False if that batch was already recorded."""
+        if batch <= self.last():
+            return False
+        rows.write.format(self.fmt).mode("overwrite").save(f"{self.root}/version={batch % 2}")
+        entry = self.spark.createDataFrame([(int(batch),)], f"{BATCH} long").coalesce(1)
+        entry.write.format(self.fmt).mode("overwrite").save(f"{self.root}/_commits/slot={batch % 2}")
+        return True
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The table as the last recorded micro-batch left it; None before the first.
+
+        ``before`` can only ask for the version that the next batch builds on.
+        """
+        last = self.last()
+        if before is not None and last != before - 1:
+            raise ValueError(f"micro-batch {before} doesn't follow {last}")
+        return None if last < 0 else self.spark.read.format(self.fmt).load(f"{self.root}/version={last % 2}")
+
+
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     cond = None
     for k in keys:
