@@ -45,7 +45,8 @@ def land(table, times, part, target):
 CUTS = [dt.date(2000, 1, 1), dt.date(2025, 4, 3), dt.date(2025, 9, 20), dt.date(2100, 1, 1)]
 
 
-def test_matching_in_parts_equals_the_whole(spark, folder, con, tmp_path):
+def test_matching_in_parts_equals_the_whole(spark, tmp_path):
+    folder = data_dir("odd")  # has invoices whose goods never came
     tables = {
         "vendor_invoices": us_date("invoice_date"),
         "purchase_lines": us_date("receiving_date"),
@@ -64,7 +65,7 @@ def test_matching_in_parts_equals_the_whole(spark, folder, con, tmp_path):
             waiting = spark.read.format("statestore").option("joinSide", "left").load(paths.checkpoint)
             assert reported.count() > 0 and waiting.filter("value.invoice_date < '2025-08-01'").count() == 0
     got = matching.read_matches(spark, paths)
-    want = con.sql(matching.STREAMING_INVOICE_MATCHING_SQL)
+    want = duck(folder).sql(matching.STREAMING_INVOICE_MATCHING_SQL)
     assert got.columns == want.columns and not diff_rows(rows_of(got), want.fetchall(), tie_share=0)
     assert {r.status for r in got.collect()} == {"RECEIVED", "NOT_RECEIVED", "UNDATED"}
 
