@@ -22,9 +22,11 @@ items are each reported.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,20 +39,26 @@ BLOCK_ITEMS = 50_000
 BLOCK_CHARS = 50_000_000
 # Lengths of the runs of words that windows must share with items; the longer first.
 _RUNS = (3, 2)
-# Keys per walk, and sampled positions per key.
+# Keys per walk, and sampled positions per key; fewer for items of over 2^6 words, whose copies are rarely in step.
 _KEYS = 8
-_POSITIONS = 3
-# Items whose edited copies serve to set the number of walks.
+_POSITIONS, _LONG_POSITIONS, _LONG_CLASS = 3, 2, 7
+# Edited copies that serve to set the number of walks: one of each of so many items, and of fewer items several.
 _TRIAL_ITEMS = 1_000
+_LEAST_TRIALS = 200
+_EDITS = ("deleted", "inserted", "replaced")
 
 
-def _walk(rows: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
-    """``_KEYS`` keys per row of word hashes (zeros fill up short rows), from one random walk."""
+def _walk(rows: np.ndarray, lengths: np.ndarray, seed: int, size: int) -> np.ndarray:
+    """``_KEYS`` keys per row of word hashes (zeros fill up short rows), from one random walk.
+
+    ``size`` is the class of their lengths.
+    """
+    positions = _LONG_POSITIONS if size >= _LONG_CLASS else _POSITIONS
     rng = np.random.default_rng(seed)
     steps = 2 * int(lengths.max())
     salt = rng.integers(1, 2**63, steps, dtype=np.uint64)
-    places = (rng.random((_KEYS, _POSITIONS))[None] * (2 * lengths)[:, None, None]).astype(np.int64)
-    factors = rng.integers(1, 2**63, (_KEYS, _POSITIONS), dtype=np.uint64) | np.uint64(1)
+    places = (rng.random((_KEYS, positions))[None] * (2 * lengths)[:, None, None]).astype(np.int64)
+    factors = rng.integers(1, 2**63, (_KEYS, positions), dtype=np.uint64) | np.uint64(1)
     padded = np.pad(rows, ((0, 0), (0, 1)))
     every, at, written = np.arange(len(rows)), np.zeros(len(rows), np.int64), np.empty((steps, len(rows)), np.uint64)
     for step in range(steps):
@@ -106,26 +114,39 @@ class ItemIndex:
         return rows
 
     def _add_walks(self, size: int) -> None:
-        """Add walks until copies with the most edits allowed share a key with their item often enough."""
+        """Add walks until copies with the most edits allowed share a key with their item often enough.
+
+        Words that are only deleted, only inserted or only replaced are tried apart, as walks
+        take longest to fall back into step after the first.
+        """
         members = np.flatnonzero(self._class(self.lengths) == size)
         texts = [self.items[k] for k in members]
         rng = np.random.default_rng(size)
-        trial = [self._edited(x, rng) for x in texts[:_TRIAL_ITEMS]]
-        rows, lengths, copies = self._rows(texts), self.lengths[members], self._rows(trial)
-        found, self.walks[size] = np.zeros(len(trial), bool), []
-        while found.mean() < TARGET_RECALL:
+        tried = np.resize(np.arange(len(members)), max(_LEAST_TRIALS, min(len(members), _TRIAL_ITEMS)))
+        rows, lengths = self._rows(texts), self.lengths[members]
+        trials = [self._rows([self._edited(texts[k], kind, rng) for k in tried]) for kind in _EDITS]
+        found, self.walks[size] = np.zeros((len(_EDITS), len(tried)), bool), []
+        while found.mean(axis=1).min() < TARGET_RECALL:
             seed = len(self.walks[size])
-            keys = _walk(rows, lengths, seed)
-            found |= (_walk(copies, lengths[: len(trial)], seed) == keys[: len(trial)]).any(axis=1)
+            keys = _walk(rows, lengths, seed, size)
+            for copies, hit in zip(trials, found):
+                hit |= (_walk(copies, lengths[tried], seed, size) == keys[tried]).any(axis=1)
             order = np.argsort(keys, axis=None)
             self.walks[size].append((keys.ravel()[order], members[order // _KEYS]))
 
-    def _edited(self, item: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        words = item.tolist()
-        for _ in range(len(item) * self.percent // 100):
-            at, kind, word = int(rng.integers(len(words))), rng.integers(3), int(rng.integers(1, 2**63))
-            words[at : at + (kind != 0)] = [word] if kind != 1 else []
-        return np.array((words + [0] * len(item))[: len(item)], np.uint64)
+    def _edited(self, item: np.ndarray, kind: str, rng: np.random.Generator) -> np.ndarray:
+        """The item-sized window at a copy with the most edits of one kind; other text follows the copy."""
+        edits = len(item) * self.percent // 100
+        places = np.sort(rng.choice(len(item), edits, replace=False))
+        new = rng.integers(1, 2**63, edits + len(item), dtype=np.uint64)
+        if kind == "deleted":
+            copy = np.delete(item, places)
+        elif kind == "inserted":
+            copy = np.insert(item, places, new[:edits])
+        else:
+            copy = item.copy()
+            copy[places] = new[:edits]
+        return np.concatenate([copy, new[edits:]])[: len(item)]
 
     def _runs_of_items(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The runs of ``n`` words in the items, sorted, each with a bit set for the lengths of its items (mod 64)."""
@@ -180,7 +201,7 @@ class ItemIndex:
                 continue
             rows = self._rows([texts[k] for k in members])
             for seed, (keys, owners) in enumerate(walks):
-                asked = _walk(rows, lengths[members], seed)
+                asked = _walk(rows, lengths[members], seed, size)
                 low, high = np.searchsorted(keys, asked, "left"), np.searchsorted(keys, asked, "right")
                 for row, column in zip(*np.nonzero(high > low)):
                     for item in owners[low[row, column] : high[row, column]].tolist():
@@ -220,13 +241,18 @@ def _matches(index: ItemIndex, column: pa.Array) -> list[tuple[int, int, int, in
     return found
 
 
-def _search(docs: DataFrame, block: DataFrame, percent: int) -> DataFrame:
+def _shared_index(block: DataFrame, percent: int) -> Broadcast:
+    """The index of one block of items, sent to the tasks once."""
     rows = block.toArrow()
     items = [w.of(k) for w in hashed_words(rows.column(1).combine_chunks(), lower=True, bare=True) for k in range(len(w))]
     filled = [k for k, x in enumerate(items) if len(x)]
     ids = rows.column(0).to_pylist()
     index = ItemIndex([ids[k] for k in filled], [items[k] for k in filled], percent)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    return block.sparkSession.sparkContext.broadcast(index)
+
+
+def _search(docs: DataFrame, block: DataFrame, percent: int) -> DataFrame:
+    shared = _shared_index(block, percent)
 
     def scan(batches):
         for batch in batches:
@@ -246,20 +272,34 @@ def _search(docs: DataFrame, block: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = MAX_EDIT_PERCENT) -> DataFrame:
-    """Per match: ``doc_id``, ``item_id``, ``start_word`` (from 0), ``n_words`` and ``edits``."""
+def _item_blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark items in blocks of bounded size."""
     items = benchmark.selectExpr("cast(item_id as long) item_id", "cast(text as string) text")
     size = items.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars")).first()
     blocks = max(1, -(-size["n"] // BLOCK_ITEMS), -(-(size["chars"] or 0) // BLOCK_CHARS))
-    found = None
-    for k in range(blocks):
-        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        part = _search(docs, block, percent)
-        found = part if found is None else found.unionByName(part)
-    return found
+    return [items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k) for k in range(blocks)]
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = MAX_EDIT_PERCENT) -> DataFrame:
+    """Per match: ``doc_id``, ``item_id``, ``start_word`` (from 0), ``n_words`` and ``edits``."""
+    found = [_search(docs, block, percent) for block in _item_blocks(benchmark)]
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = MAX_EDIT_PERCENT) -> DataFrame:
-    """The documents without any match, all columns kept."""
-    found = benchmark_matches(docs, benchmark, percent).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents without any match, all columns kept.
+
+    Each row is judged where it is read, so nothing is shuffled and rows need no id.
+    """
+    for block in _item_blocks(benchmark):
+        shared = _shared_index(block, percent)
+
+        def clean(batches, shared=shared):
+            for batch in batches:
+                text = batch.column("text").cast(pa.string())
+                kept = np.ones(batch.num_rows, bool)
+                kept[[match[0] for match in _matches(shared.value, text)]] = False
+                yield batch.filter(pa.array(kept))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
