@@ -5,8 +5,8 @@
    same whatever happens to the executors later.
 2. A keyed Feistel permutation gives every sequence its slot in the training order.
    It permutes the next power of four; a slot beyond the last sequence is permuted
-   again until it falls inside (cycle-walking). No sort of the corpus is needed, and
-   the same key gives the same order.
+   again until it falls inside (cycle-walking). No sort of the corpus is needed. The same
+   key gives the same order for the same files, as long as Spark splits them alike.
 3. Sequences are moved to the shard that holds their slot and written in slot order.
 
 A shard is a file of records of ``sequence_length + 1`` little-endian ids; the last id of
@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -69,12 +70,12 @@ def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int) -> Dat
     def scan(batches):
         encoder = Encoder(shared.value)
         closing, size = encoder.separator.to_bytes(2, "little"), 2 * length
-        # Where this task's rows come from is not needed: a random name parts its sequences from others.
-        part, place, rest, doc_ids = uuid.uuid4().hex, 0, b"", []
+        # The number of the partition parts its sequences from others, also when the task is done again.
+        part, place, rest, doc_ids = TaskContext.get().partitionId(), 0, b"", []
 
         def rows(found):
             columns = [[part] * len(found), *(zip(*found) if found else ([],) * 4)]
-            types = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types)], ["part", "place", "n_tokens", "doc_ids", "ids"]
             )
@@ -96,7 +97,7 @@ def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int) -> Dat
             yield rows([(place, len(rest) // 2, doc_ids, rest + closing * (length - len(rest) // 2))])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
-        scan, "part string, place long, n_tokens long, doc_ids array<long>, ids binary"
+        scan, "part long, place long, n_tokens long, doc_ids array<long>, ids binary"
     )
 
 
