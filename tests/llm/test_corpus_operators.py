@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -188,6 +191,34 @@ def test_edited_benchmark_items_are_found(spark, empty):
     assert decontaminate.benchmark_matches(docs_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("words", [20, 50, 120, 300])
+def test_passages_with_any_kind_of_edit_are_found(spark, words):
+    rng = random.Random(words)
+    items = [[prose(rng, 1)[:-1] for _ in range(words)] for _ in range(20)]
+    rows = []
+    for item, kind in itertools.product(range(20), ("deleted", "inserted", "replaced")):
+        copy = list(items[item])
+        for _ in range(words // 5):
+            at = rng.randrange(len(copy))
+            copy[at : at + (kind != "inserted")] = [] if kind == "deleted" else [prose(rng, 1)]
+        rows.append((1000 * item + len(rows), kind, f"{prose(rng, 30)} {' '.join(copy)} {prose(rng, 200)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, kind string, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id // 1000, r.doc_id) for r in decontaminate.benchmark_matches(docs, benchmark).collect()}
+    caught = Counter(kind for doc_id, kind, _ in rows if (doc_id // 1000, doc_id) in found)
+    assert min(caught[kind] for kind in ("deleted", "inserted", "replaced")) >= 18
+
+
+def test_contaminated_documents_go_whatever_their_id(spark):
+    rng = random.Random(18)
+    item = prose(rng, 30)
+    rows = [(None, item), (None, prose(rng, 30)), (1, prose(rng, 9)), (1, item), (2, None)]
+    docs = spark.createDataFrame([(k, t, "en", "a.com") for k, t in rows], DOCS).withColumn("item_id", F.lit("clash"))
+    kept = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[1], rows[2], rows[4]}
+
+
 def test_toxicity_generalises_to_held_out_texts(spark, empty):
     rng = random.Random(5)
     # Made-up insults stand for toxic words.
@@ -260,6 +291,56 @@ def test_personal_data_positions(spark, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_unnamed_keys_are_found_among_many_numbers(spark, monkeypatch):
+    monkeypatch.setattr(pii, "MAX_EXAMPLES", 300)  # so that a plain sample would hold hardly any key
+    rng = random.Random(19)
+
+    def key():  # made-up credentials
+        return "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=32))
+
+    texts = [" ".join(str(rng.randrange(10**7, 10**8)) for _ in range(12)) for _ in range(1500)]
+    texts += [f"{prose(rng, 5)} password: {key()} {prose(rng, 3)}" for _ in range(300)]
+    unnamed = {len(texts) + k for k in range(9)}
+    texts += [f"{prose(rng, 5)} see: {key()} {prose(rng, 3)}" for _ in unnamed]
+    found = pii.find_personal_data(docs_of(spark, texts)).filter(F.size("more") > 0).select("doc_id").collect()
+    added = {r.doc_id for r in found}
+    assert len(added & unnamed) >= 8  # recall of keys without a telling word
+    assert len([k for k in added if k < 1500]) <= 0.05 * len(added)  # precision
+
+
+def test_exact_rules_equal_the_patterns(spark):
+    rng = random.Random(20)
+    parts = ["a@b.co", "x.y@c-d.e.f", "1.2.3.4", "256.1.1.1", "4111 1111 1111 1111", "+1 (900) 555-2077", "+", "@", ".", " ", "7", "é"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(400)]
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return 13 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: all(int(x) <= 255 for x in found.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda found: luhn(re.sub("[^0-9]", "", found))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(re.sub("[^0-9]", "", found)) <= 15),
+    }
+    got = pii.find_personal_data(docs_of(spark, texts)).select("doc_id", pii.written_spans(F.col("base")).alias("spans"))
+    for row in got.collect():
+        matches = [(k, m) for k, (p, ok) in rules.items() for m in re.finditer(p, texts[row.doc_id]) if ok(m.group())]
+        assert row.spans == ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, m in matches)
+
+
+def test_token_shards_are_the_same_in_every_run(spark, tmp_path):
+    rng = random.Random(23)
+    docs_of(spark, [prose(rng, 60) for _ in range(200)]).repartition(6).write.parquet(str(tmp_path / "docs"))
+    found = []
+    for run in ("a", "b"):
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+        token_shards.write_shards(docs, str(tmp_path / run), token_shards.read_ranks(), key=5, length=64, per_shard=50)
+        slots = token_shards.read_slots(spark, str(tmp_path / run), 0, 10_000, 64, 50).collect()
+        found.append({r.slot: bytes(r.ids) for r in slots})
+    assert found[0] == found[1] and len(found[0]) > 50
+
+
 def test_token_shards_hold_every_document_once(spark, tmp_path):
     rng = random.Random(7)
     texts = [prose(rng, rng.randrange(0, 90)) for _ in range(50)] + [None, "<|endoftext|>", "a  b \n"]
