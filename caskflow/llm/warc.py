@@ -5,7 +5,7 @@ Writing: every page becomes a record. Of pages with equal payloads of at least
 refer to it (revisit records). Files are written by Spark, so a lost executor leaves
 no broken file behind.
 
-Reading: archives are cut at every occurrence of the record magic, wherever a split
+Reading, of versions 1.0 and 1.1: archives are cut at every occurrence of the record magic, wherever a split
 of the input begins, so large files are read by many tasks. A payload may hold the
 magic too. So each task only proposes candidates: where a record would start, and by
 its content length, where its successor would. From the start of each file, pointer
@@ -33,7 +33,13 @@ from caskflow.operators.joins import lookup_join
 from caskflow.session import checkpoint_dir
 
 MIN_REVISIT_BYTES = 100
-MAGIC = "WARC/1.1\r\n"
+# What every record begins with, whether of version 1.0 or 1.1, and how the first line goes on.
+MAGIC = "WARC/1."
+_VERSIONS = (b"0\r\n", b"1\r\n")
+# What a revisit record declares that refers to a record with an equal payload.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Records and pieces of a file meet in stretches of so many bytes.
+_STRETCH = 1 << 16
 _LINKS_PER_TASK = 200_000
 _FIELDS = {
     "record_type": re.compile(rb"^WARC-Type: *(\S+)", re.M | re.I),
@@ -68,10 +74,13 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         return F.coalesce(F.concat(F.lit(f"{name}: "), *value, F.lit("\r\n")), F.lit(""))
 
     page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     record = F.concat(
-        F.lit(MAGIC),
+        F.lit(f"{MAGIC}1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.lit("<urn:page:"), page, F.lit(">")),
+        line("WARC-Date", written),
+        line("WARC-Profile", F.when(revisit, _SAME_PAYLOAD)),
         line("WARC-Refers-To", F.lit("<urn:page:"), F.when(revisit, F.col("first_id").cast("string")), F.lit(">")),
         line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.lit("sha256:"), F.col("digest")),
@@ -121,7 +130,7 @@ def _candidates(pieces: DataFrame) -> DataFrame:
             for piece in batch.column(2):
                 piece = piece.as_py()
                 head = piece.find(b"\r\n\r\n") + 4
-                found = _LENGTH.search(piece, 0, head) if head > 3 else None
+                found = _LENGTH.search(piece, 0, head) if head > 3 and piece.startswith(_VERSIONS) else None
                 if not found:
                     rows.append((len(piece), None, None, None, *[None] * len(_FIELDS)))
                     continue
@@ -209,8 +218,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     torn = records.filter("payload_digest is null").select("file", "start", "length", "payload_bytes")
     if not torn.isEmpty():
         inside = (
-            candidates.select("file", "start")
-            .join(torn.withColumnRenamed("start", "record"), "file")
+            torn.withColumnRenamed("start", "record")
+            .withColumn("stretch", F.explode(F.expr(f"sequence(record div {_STRETCH}, (record + length - 1) div {_STRETCH})")))
+            .join(candidates.selectExpr("file", "start", f"start div {_STRETCH} as stretch"), ["file", "stretch"])
             .filter("start >= record and start < record + length")
             .withColumn("payload_at", F.col("length") - F.col("payload_bytes") - 4 - len(MAGIC))
             .select("file", "start", "record", "payload_bytes", "payload_at")
@@ -222,9 +232,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             .drop("joined_digest")
         )
     records = records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
-    full = records.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
-    sizes = full.agg(F.max("payload_bytes").alias("full_bytes"))
-    revisits = records.filter("record_type = 'revisit'").join(sizes, "refers_to", "left")
+    # Repeated ids may stand for different payloads, so the digest tells which one is meant.
+    full = records.filter("record_type = 'response'").selectExpr("page_id refers_to", "payload_digest digest", "payload_bytes")
+    sizes = full.groupBy("refers_to", "digest").agg(F.max("payload_bytes").alias("full_bytes"))
+    revisits = records.filter("record_type = 'revisit'").join(sizes, ["refers_to", "digest"], "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return records.filter("record_type <> 'revisit'").select(columns).unionByName(
         revisits.selectExpr("page_id", "full_bytes payload_bytes", "digest payload_digest", "record_type", "refers_to")

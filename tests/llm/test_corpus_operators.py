@@ -152,6 +152,29 @@ def test_archives_survive_magic_in_payloads(spark, tmp_path):
     assert not got
 
 
+def test_revisits_are_complete_and_tell_repeated_ids_apart(spark, tmp_path):
+    pages = [(1, "u", "a" * 200), (1, "u", "b" * 300), (2, "u", "a" * 200), (3, "u", "b" * 300)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
+    raw = b"".join(p.read_bytes() for p in (tmp_path / "w").glob("part-*"))
+    assert len(re.findall(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", raw)) == 4
+    assert raw.count(b"\r\nWARC-Profile: ") == 2
+    got = warc.read_archives(spark, str(tmp_path / "w")).select("page_id", "payload_bytes", "record_type", "refers_to")
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        (1, 200, "response", None), (1, 300, "response", None), (2, 200, "revisit", 1), (3, 300, "revisit", 1)
+    ]
+
+
+def test_archives_of_the_older_version_are_read(spark, tmp_path):
+    # Made-up records of version 1.0; the first payload names both versions.
+    payloads = [b"WARC/1.0\r\nWARC/1.1\r\nWARC/1.", b"x"]
+    record = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: %d\r\n\r\n"
+    (tmp_path / "old.warc").write_bytes(
+        b"".join((record % (k, len(p))).encode() + p + b"\r\n\r\n" for k, p in enumerate(payloads))
+    )
+    got = {r.page_id: r.payload_digest for r in warc.read_archives(spark, str(tmp_path / "old.warc")).collect()}
+    assert got == {k: hashlib.sha256(p).hexdigest() for k, p in enumerate(payloads)}
+
+
 def test_mix_meets_targets(spark, empty):
     rng = random.Random(3)
     rows = [(k, prose(rng, rng.randrange(1, 80)), "en", ("a", "b", None)[k % 3]) for k in range(600)] + [(999, None, "en", "a")]
@@ -176,6 +199,45 @@ def test_lines_are_judged_before_texts(spark, empty):
     assert line_quality.line_quality(empty).count() == 0
 
 
+def test_clean_texts_of_any_language_stay(spark):
+    texts = [
+        "राम आज सुबह जल्दी घर से बाजार गया।\nउसने वहाँ ताजे फल और सब्जियाँ खरीदीं।\nफिर वह शाम को घर लौट आया।",
+        "هل ذهبت إلى السوق هذا الصباح مع أخيك؟\nوماذا اشتريت من هناك لأهل البيت؟",
+        "วันนี้ อากาศ ดี มาก เรา ไป ตลาด\nแม่ ซื้อ ผัก และ ผลไม้ สด",
+        "今天 天气 很 好， 我们 去 公园。\n孩子 们 在 那里 玩 得 很 高兴！",
+        "The river runs beneath the hill,\nthe evening wind is cold and still,\nand no one walks the lane but me,\nwho waits to hear the sea.",
+    ]
+    assert all(r.kept and r.lost_chars == 0 for r in line_quality.line_quality(docs_of(spark, texts)).collect())
+
+
+def test_recurring_lines_go_but_copies_stay(spark):
+    rng = random.Random(24)
+    footer = "Besuchen Sie auch unsere anderen Seiten zum Thema Garten."
+    articles = [prose(rng, 40) for _ in range(30)]
+    copied, shared = f"{prose(rng, 30)}\n{prose(rng, 12)}", prose(rng, 60)
+    copies = [copied.replace(copied.split()[k % 30], "changed", 1) for k in range(40)]
+    rows = [f"{text}\n{footer}\n{shared}" for text in articles] + copies
+    found = line_quality.line_quality(docs_of(spark, rows)).orderBy("doc_id").collect()
+    assert [r.clean_text for r in found] == [f"{text}\n{shared}" for text in articles] + copies
+    assert all(r.kept for r in found) and {r.lost_chars for r in found[:30]} == {len(footer)}
+
+
+def test_base_counts_equal_brute_force(spark):
+    rng = random.Random(25)
+    parts = ["a", "b", "é", "#", "|x", " ", " ", "\t", "\n", "\n", "\x0b", "\u00a0", "a b a b a b a\n", "😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(500)]
+    for row in line_quality.line_quality(docs_of(spark, texts), clean_text=False).collect():
+        text = texts[row.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        often = Counter(windows)
+        repeated = {k + j for k, window in enumerate(windows) if often[window] > 1 for j in range(5)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == want
+        assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+
+
 def test_edited_benchmark_items_are_found(spark, empty):
     rng = random.Random(4)
     items = [prose(rng, n) for n in (12, 30, 55)]
