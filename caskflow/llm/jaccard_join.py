@@ -8,12 +8,13 @@ reachable by links. It works in these steps:
 2. Representatives that agree in several minimum hashes are similar and form a group.
    The texts of a group are compared with each other in one task, or, for a large
    group, in blocks of bounded size that each pair up in a task.
-3. The token-group matrix stores, for each token and group, that some member has
-   the token. Only each text's first tokens in one global order are needed, as
-   linked texts share some of them. Tokens found in a single group are dropped,
-   which leaves a small matrix.
-4. What is left bounds how much a text can share with members of other groups. Only
-   pairs that can reach the threshold are opened and compared.
+3. The token-group matrix stores each group's token union: a row for each token and
+   group, however many members have the token. Only each text's first tokens in one
+   global order are needed, as linked texts share some of them. Tokens found in a
+   single group are dropped, which leaves a small matrix.
+4. The tokens that a text has in common with a group's union bound what it can share
+   with any member. Only groups that reach the bound are opened: their members are
+   matched with the text by token, and compared in full where a link is possible.
 
 The global order puts tokens that are frequent anywhere in the corpus last, so a
 passage that very many documents share does not bring them together. The order
@@ -225,20 +226,50 @@ def _regroup(rows: DataFrame, links: DataFrame, column: str) -> DataFrame:
     return rows.join(groups, column, "left").withColumn("group", F.coalesce("_component", column)).drop("_component")
 
 
+def _groups_to_open(matrix: DataFrame, percent: int) -> DataFrame:
+    """For each text (doc_id) the other groups (``opened``) whose token union has enough in common with it.
+
+    Texts of the smaller group ask the larger one, so a large family is one row per token.
+    A linked set has at least ``percent`` of the text's size, which gives the least overlap.
+    """
+    # How far behind its place a token may stand and still count; see _pairs_between_groups.
+    room = F.col("n_shingles") * 100 / (100 + percent) - F.col("place")
+    unions = matrix.groupBy("token", F.col("group").alias("opened"), F.col("members").alias("opened_members")).agg(
+        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), F.max(room).alias("room")
+    )
+    asks = (F.col("members") < F.col("opened_members")) | (
+        (F.col("members") == F.col("opened_members")) & (F.col("group") < F.col("opened"))
+    )
+    sizes = (F.col("n_shingles") * percent <= F.col("largest") * 100) & (F.col("smallest") * percent <= F.col("n_shingles") * 100)
+    # Half a token more on either side makes up for rounding.
+    early = (F.col("room") > F.col("n_shingles") * percent / (100 + percent) - _SHARED - 0.5) & (
+        room > F.col("smallest") * percent / (100 + percent) - _SHARED - 0.5
+    )
+    return (
+        matrix.join(unions, "token")
+        .filter(asks & sizes & early)
+        .groupBy("doc_id", "opened")
+        .agg(F.count(F.lit(1)).alias("common"), F.min("n_shingles").alias("n_shingles"))
+        .filter(F.col("common") >= F.least(F.lit(_SHARED), F.ceil(F.col("n_shingles") * percent / 100)))
+        .select("doc_id", "opened")
+    )
+
+
 def _pairs_between_groups(matrix: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of texts in different groups whose first tokens allow a link.
+    """Pairs (a, b) of texts in different groups whose first tokens allow a link, from the groups worth opening.
 
     Linked sets of x and y tokens share at least p (x + y) / (100 + p) of them. So they
     share ``_SHARED`` of the tokens that remain when that many, less ``_SHARED``, are
     left off the end of either.
     """
-    sides = [matrix.select("token", *[F.col(c).alias(f"{c}_{k}") for c in matrix.columns if c != "token"]) for k in (1, 2)]
+    asking = matrix.join(_groups_to_open(matrix, percent), "doc_id").select(
+        "token", F.col("opened").alias("group"), *[F.col(c).alias(f"{c}_1") for c in ("doc_id", "n_shingles", "place")]
+    )
+    asked = matrix.select("token", "group", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n_shingles", "place")])
     overlap = F.ceil(F.lit(percent) * (F.col("n_shingles_1") + F.col("n_shingles_2")) / (100 + percent))
     early = [F.col(f"place_{k}") < F.col(f"n_shingles_{k}") - overlap + _SHARED for k in (1, 2)]
     return (
-        sides[0]
-        .join(sides[1], "token")
-        .filter("group_1 < group_2")
+        asking.join(asked, ["token", "group"])
         .filter(_similar_sizes("n_shingles_1", "n_shingles_2", percent) & early[0] & early[1])
         .groupBy(F.col("doc_id_1").alias("a"), F.col("doc_id_2").alias("b"))
         .agg(F.count(F.lit(1)).alias("common"), F.min(F.least(F.lit(_SHARED), overlap)).alias("needed"))
@@ -259,8 +290,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     firsts = folded.select(F.col("first_id").alias("doc_id")).checkpoint(eager=True)
     similar = _similar_texts(signed.select("doc_id", "minima").join(firsts, "doc_id")).checkpoint(eager=True)
     grouped = _regroup(firsts, similar, "doc_id").checkpoint(eager=True)
-    several = grouped.groupBy("group").count().filter("count > 1").select("group")
-    links = _links_in_groups(docs, grouped.join(several, "group"), percent).checkpoint(eager=True)
+    several = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    several = several.checkpoint(eager=True)
+    links = _links_in_groups(docs, grouped.join(several.select("group"), "group"), percent).checkpoint(eager=True)
 
     matrix = (
         signed.select("doc_id", "n_shingles", "tokens")
@@ -269,7 +301,8 @@ def near_duplicate_classes(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     )
     spans = matrix.groupBy("token").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
     spread = spans.filter("lowest < highest").select("token").checkpoint(eager=True)
-    shared = _maybe_among(matrix, spread, "token").join(spread, "token").checkpoint(eager=True)
+    shared = _maybe_among(matrix, spread, "token").join(spread, "token").join(several, "group", "left")
+    shared = shared.fillna(1, "members").checkpoint(eager=True)
     opened = _pairs_between_groups(shared, percent).checkpoint(eager=True)
     links = links.unionByName(linked_pairs(docs, opened, percent).checkpoint(eager=True))
 

@@ -53,6 +53,9 @@ def test_near_duplicates_equal_brute_force(spark, empty):
             copy[rng.randrange(120)] = "changed" + str(rng.random())
         texts.append(" ".join(copy))
     texts += [texts[-1].upper(), texts[-2] + " " + prose(rng, 10)]
+    for k in range(40):  # pairs near the threshold, and short texts, that minimum hashes alone may leave in two groups
+        long, short = prose(rng, 60).split(), prose(rng, 4 + k % 8)
+        texts += [" ".join(long), " ".join([*long[: 55 + k % 5], "x y"]), " ".join(["x", *long[5:]]), short, f"{short} z"]
     found = jaccard_join.near_duplicate_classes(docs_of(spark, texts).withColumn("group", F.lit(1))).collect()
 
     def shingles(text):
