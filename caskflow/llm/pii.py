@@ -10,9 +10,10 @@ themselves are no features. The score from which on a span is taken is the lowes
 which ``PRECISION`` holds on candidates kept out of the fit.
 
 Positions are code points, with the end exclusive. Null texts are empty. Rows are
-judged one by one, so repeated rows are kept. Positive candidates are few among many numbers,
-so both labels are sampled apart and weighted back. Where no candidate is positive, or none
-negative, there is nothing to tell apart and the exact rules stand alone. Everything runs as Spark expressions and Spark's own trees.
+judged one by one, so repeated rows are kept. The trees learn from every candidate; those with
+equal features and label are one example that weighs as much as all of them. Where no candidate
+is positive, or none negative, there is nothing to tell apart and the exact rules stand alone.
+Everything runs as Spark expressions and Spark's own trees.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from caskflow.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 PRECISION = 0.95
-# Candidates of each label that the trees are fitted to and tested on, about.
-MAX_EXAMPLES = 25_000
 
 # A match never starts inside a run of its first characters, except where the match before
 # it ended. Saying so, and giving back nothing once matched, keeps long runs linear.
@@ -139,20 +138,15 @@ def _with_features(found: DataFrame) -> DataFrame:
 def _selected(candidates: DataFrame) -> DataFrame | None:
     """Candidates (row, span) that the trees take; None if all have the same label."""
     columns = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    totals = {r["label"]: r["count"] for r in candidates.groupBy("label").count().collect()}
-    if len(totals) < 2:
-        return None
-    # One candidate in ``weight`` stands for all of its label.
-    weight = F.lit(1)
-    for label, total in totals.items():
-        weight = F.when(F.col("label") == label, max(1, -(-total // MAX_EXAMPLES))).otherwise(weight)
-    chance = F.pmod(F.xxhash64("row", "span.start", "span.end"), F.lit(1 << 40))
-    sample = columns.transform(candidates.withColumn("weight", weight.cast("double")).filter(chance % F.col("weight") == 0))
     tested = F.pmod(F.hash("row"), F.lit(4)) == 0
-    sample = sample.select("features", "label", "weight", tested.alias("tested")).checkpoint(eager=True)
-    model = GBTClassifier(maxIter=15, maxDepth=4, seed=7, weightCol="weight").fit(sample.filter(~F.col("tested")))
+    equal = candidates.groupBy(*_FEATURES, "label", tested.alias("tested"))
+    examples = equal.agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint(eager=True)
+    if examples.filter(~F.col("tested")).select("label").distinct().count() < 2:
+        return None
+    examples = columns.transform(examples)
+    model = GBTClassifier(maxIter=15, maxDepth=4, seed=7, weightCol="weight").fit(examples.filter(~F.col("tested")))
     score = F.round(vector_to_array("probability")[1], 2)
-    bins = model.transform(sample.filter("tested")).groupBy(score.alias("score"))
+    bins = model.transform(examples.filter("tested")).groupBy(score.alias("score"))
     counts = bins.agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect()
     least, right, taken = None, 0.0, 0.0
     for row in sorted(counts, reverse=True):

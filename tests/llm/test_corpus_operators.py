@@ -356,8 +356,7 @@ def test_personal_data_positions(spark, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
-def test_unnamed_keys_are_found_among_many_numbers(spark, monkeypatch):
-    monkeypatch.setattr(pii, "MAX_EXAMPLES", 300)  # so that a plain sample would hold hardly any key
+def test_unnamed_keys_are_found_among_many_numbers(spark):
     rng = random.Random(19)
 
     def key():  # made-up credentials
@@ -373,6 +372,24 @@ def test_unnamed_keys_are_found_among_many_numbers(spark, monkeypatch):
     assert len([k for k in added if k < 1500]) <= 0.05 * len(added)  # precision
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    fitted = []
+
+    class Recorded(pii.GBTClassifier):
+        def fit(self, examples):
+            fitted.append(examples.agg(F.sum("weight")).first()[0])
+            return super().fit(examples)
+
+    monkeypatch.setattr(pii, "GBTClassifier", Recorded)
+    # Made-up numbers and credentials.
+    texts = [" ".join(str(10**7 + 31 * (20 * d + k)) + "," for k in range(20)) for d in range(3000)]
+    texts += [f"password: {'aB3' * 9}{k:03d}" for k in range(40)]
+    docs = docs_of(spark, texts)
+    pii.find_personal_data(docs)
+    candidates = pii._with_features(pii._candidates(docs))
+    assert fitted == [candidates.filter(F.pmod(F.hash("row"), F.lit(4)) != 0).count()]
+
+
 def test_exact_rules_equal_the_patterns(spark):
     rng = random.Random(20)
     parts = ["a@b.co", "x.y@c-d.e.f", "1.2.3.4", "256.1.1.1", "4111 1111 1111 1111", "+1 (900) 555-2077", "+", "@", ".", " ", "7", "é"]
