@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHINGLE_WORDS = 5
 # Texts are handled in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)])
