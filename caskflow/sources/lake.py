@@ -6,8 +6,9 @@ Unless a name is given, each lake has a database of its own, so two lakes never
 publish over each other. Every write is a full overwrite, so rerunning a step
 replaces its table instead of appending to it.
 
-Writes end with a ``rebalance`` hint instead of a fixed ``repartition(n)``:
-adaptive execution sizes the output files from the data, whatever the scale.
+Rows are written by the tasks that made them: adaptive execution has sized those from
+the data, so another shuffle would only move every row once more. A table partitioned
+by columns is gathered by them first, else each task would add a file to every folder.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ class Lake:
     ) -> str:
         """Overwrite ``layer/table`` with ``df``; data and schema are replaced."""
         target = self.path(layer, table)
-        out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+        out = df.hint("rebalance", *partition_by) if partition_by else df
         writer = out.write.format(self.fmt).mode("overwrite").option("overwriteSchema", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -83,8 +84,7 @@ class Lake:
         self.ensure_gold_database(spark)
         name = self.gold_table(table)
         (
-            df.hint("rebalance")
-            .write.format(self.fmt)
+            df.write.format(self.fmt)
             .mode("overwrite")
             .option("path", self.path(GOLD, table))
             .saveAsTable(name)

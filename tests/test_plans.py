@@ -177,3 +177,11 @@ def test_incremental_mart_survives_a_stop_before_publishing(spark, folder, tmp_p
     got = incremental.incremental_refresh(spark, sales, lookup, str(tmp_path / "mart"))
     want = marts.product_profitability(marts.sales_facts(costing.costed_sales(sales, lookup)))
     assert not diff_rows([tuple(r) for r in got.select(want.columns).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_tables_are_written_by_the_tasks_that_made_their_rows(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    lake.write(spark.range(0, 60, 1, 6), SILVER, "numbers")
+    assert len(glob.glob(f"{lake.path(SILVER, 'numbers')}/part-*")) == 6
+    lake.publish(spark, spark.range(0, 60, 1, 6), "numbers")
+    assert len(glob.glob(f"{lake.path(GOLD, 'numbers')}/part-*")) == 6
