@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from caskflow.operators import costing, marts
 from caskflow.schemas import PRODUCT_CLASS
+from caskflow.session import checkpoint_dir
 
 STATE_MEASURES = ("units", "revenue", "profit", "margin_cents", "margin_n")
 NULL_BATCH = "undated"
@@ -89,7 +90,7 @@ class IncrementalMart:
         )
         merged = sums if previous is None else previous.unionByName(sums)
         state = merged.groupBy(*PRODUCT_CLASS).agg(*[F.sum(m).alias(m) for m in STATE_MEASURES])
-        state.hint("rebalance").write.format(self.fmt).mode("overwrite").save(self.state_path(version))
+        state.write.format(self.fmt).mode("overwrite").save(self.state_path(version))
         self.publish(self.spark.read.format(self.fmt).load(self.state_path(version)))
         entry = self.spark.createDataFrame([(batch, version)], "batch_id string, version int")
         entry.coalesce(1).write.format(self.fmt).mode("append").save(self.log_path)
@@ -101,7 +102,7 @@ class IncrementalMart:
         if state is None:
             return
         mart = marts.product_profitability(state)
-        mart.hint("rebalance").write.format(self.fmt).mode("overwrite").save(self.mart_path)
+        mart.write.format(self.fmt).mode("overwrite").save(self.mart_path)
 
     def mart(self) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.mart_path)
@@ -110,6 +111,9 @@ class IncrementalMart:
 def incremental_refresh(spark: SparkSession, sales: DataFrame, lookup: DataFrame, root: str) -> DataFrame:
     """Apply every month of ``sales`` in order (undated last) and return the published mart."""
     mart = IncrementalMart(spark, root)
+    # Every batch uses the same costs, so they are worked out once.
+    checkpoint_dir(spark)
+    lookup = lookup.checkpoint(eager=True)
     for year, month in month_batches(sales):
         mart.apply(batch_id(year, month), batch_rows(sales, year, month), lookup)
     return mart.mart()

@@ -185,3 +185,18 @@ def test_tables_are_written_by_the_tasks_that_made_their_rows(spark, tmp_path):
     assert len(glob.glob(f"{lake.path(SILVER, 'numbers')}/part-*")) == 6
     lake.publish(spark, spark.range(0, 60, 1, 6), "numbers")
     assert len(glob.glob(f"{lake.path(GOLD, 'numbers')}/part-*")) == 6
+
+
+def test_incremental_refresh_works_out_costs_once(spark, folder, tmp_path):
+    chain = jobs.Chain(spark, folder)
+    lookup = chain.lookup().checkpoint()
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(cost):
+        worked_out.add(1)
+        return cost
+
+    costs = lookup.withColumn("median_cost_per_unit", counted("median_cost_per_unit"))
+    incremental.incremental_refresh(spark, chain.sales(), costs, str(tmp_path / "inc"))
+    assert worked_out.value == lookup.count()
