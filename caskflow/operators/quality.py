@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from caskflow.functions import sqltext as sql
 from caskflow.functions.dates import iso_date, us_date
 from caskflow.operators import cleaning
+from caskflow.operators.joins import lookup_join
 from caskflow.schemas import INVOICE_KEY, PRICE_KEY, PURCHASE_KEY, REQUIRED_COLUMNS, STOCK_KEY
 
 
@@ -181,29 +182,33 @@ def purchase_quarantine(purchase_lines: DataFrame, key: tuple[str, ...] = PURCHA
     """Every purchase line that silver cleaning drops, unchanged, with the reason it was dropped."""
     raw = cleaning.normalize_columns(purchase_lines)
     columns = raw.columns
-    parsed = cleaning.parse_purchase_dates(raw)
     reason = None
     for label, keep in cleaning.purchase_filters():
         fail = ~F.coalesce(keep, F.lit(False))
         reason = F.when(fail, F.lit(label)) if reason is None else reason.when(fail, F.lit(label))
-    # Equal lines are counted first, so a key with very many of them costs a few rows.
-    lines = parsed.withColumn("__reason", reason).groupBy(*parsed.columns, "__reason").agg(F.count(F.lit(1)).alias("__n"))
+    parsed = cleaning.parse_purchase_dates(raw).withColumn("__reason", reason)
     hidden = [f"__raw_{c}" if f"__raw_{c}" in parsed.columns else c for c in columns]
+    unchanged = [F.col(h).alias(c) for h, c in zip(hidden, columns)]
+    unusable = parsed.filter("__reason is not null").select(*unchanged, F.col("__reason").alias("reason"))
+    # A line that has its key to itself stays. Only hashes of the keys are shuffled to find the others;
+    # keys that merely share a hash are told apart below.
+    usable = parsed.filter("__reason is null").drop("__reason").withColumn("__hash", F.xxhash64(*key))
+    shared = usable.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("__hash")
+    repeated = lookup_join(usable, shared, ["__hash"], "left_semi").drop("__hash")
+    # Equal lines are counted first, so a key with very many of them costs a few rows.
+    lines = repeated.groupBy(*repeated.columns).agg(F.count(F.lit(1)).alias("__n"))
     place = F.struct(*[x for i, c in enumerate(hidden) for x in (F.isnull(c).alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
     placed = lines.withColumn("__place", place)
-    first = placed.filter("__reason is null").groupBy(*[F.col(k).alias(f"__key_{k}") for k in key]).agg(
-        F.min("__place").alias("__first")
-    )
+    first = placed.groupBy(*[F.col(k).alias(f"__key_{k}") for k in key]).agg(F.min("__place").alias("__first"))
     same_key = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in key]
-    survives = F.col("__reason").isNull() & F.col("__place").eqNullSafe(F.col("__first"))
-    out = (
-        placed.join(first, same_key, "left")
+    survives = F.col("__place").eqNullSafe(F.col("__first"))
+    duplicates = (
+        placed.join(first, same_key)
         .withColumn("__dropped", F.col("__n") - survives.cast("int"))
         .filter("__dropped > 0")
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__dropped").cast("int"))))
-        .withColumn("reason", F.coalesce("__reason", F.lit("DUPLICATE")))
     )
-    return out.select(*[F.col(h).alias(c) for h, c in zip(hidden, columns)], "reason")
+    return unusable.unionByName(duplicates.select(*unchanged, F.lit("DUPLICATE").alias("reason")))
 
 
 # ------------------------------------------------------ SQL restatements

@@ -38,3 +38,8 @@ def test_column_name_mapping(spark):
     got = {r["column_name"]: r for r in quality.column_name_normalization(spark, {"t": made_up}).collect()}
     assert got["PONumber"]["normalized_name"] == "po_number" and got["PONumber"]["collision"]
     assert got["onHand"]["normalized_name"] == "on_hand" and not got["onHand"]["collision"]
+
+
+def test_quarantine_gathers_only_lines_that_share_their_key(spark):
+    rows = quality.purchase_quarantine(spark.read.parquet(f"{data_dir('sf0.001')}/purchase_lines.parquet"))
+    assert "LeftSemi" in rows._jdf.queryExecution().executedPlan().toString()
