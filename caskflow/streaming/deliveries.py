@@ -19,6 +19,8 @@ from caskflow.streaming.state import Snapshot
 # A line that comes in exactly this long after the one before still belongs to its delivery.
 PAUSE_MINUTES = 30
 LATE_DAYS = 7
+# Stored bytes that one task reads: it sorts its lines in memory, which takes many times as much.
+TASK_BYTES = 16 * 1024 * 1024
 
 
 def delivery_sessions(
@@ -33,6 +35,7 @@ def delivery_sessions(
     # Lines of one task are merged before the shuffle, so a busy store sends deliveries and not lines.
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(TASK_BYTES))
     feed = read_stream(session, paths.source, SALES_FEED, max_files_per_trigger)
     # A session window ends before its gap does, and times are whole microseconds.
     window = F.session_window("arrived_at", f"{int(pause_minutes)} minutes 1 microsecond")

@@ -153,3 +153,16 @@ def test_late_lines_are_dropped_however_the_feed_is_cut(spark, folder, tmp_path)
     dated = feed.filter("sales_date is not null")
     in_time = dated.filter("datediff(to_date(arrived_at), sales_date) <= 14").count()
     assert sum(r[2] for r in results[0]) == in_time < dated.count()
+
+
+def test_tasks_that_merge_deliveries_read_little(spark, folder, tmp_path, monkeypatch):
+    limits, read = [], deliveries.read_stream
+
+    def noted(session, *args):
+        limits.append(int(session.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")))
+        return read(session, *args)
+
+    monkeypatch.setattr(deliveries, "read_stream", noted)
+    paths = StreamPaths(extract_glob(folder, "sales_feed"), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    deliveries.delivery_sessions(spark, paths).awaitTermination()
+    assert limits == [deliveries.TASK_BYTES]
