@@ -7,6 +7,7 @@ import pytest
 
 from caskflow import jobs
 from caskflow.operators import sales_reports
+from caskflow.streaming import deliveries
 from caskflow.streaming import purchasing as sp
 from caskflow.streaming import sales as ss
 from caskflow.streaming.sales import StreamPaths
