@@ -7,12 +7,12 @@ boosted trees from their format and from the signs around them. There are no lab
 spans to learn from, so labels come from what is certain: candidates that cover a
 checked span, or that follow a word such as "password", are positive. The words
 themselves are no features. The score from which on a span is taken is the lowest at
-which ``PRECISION`` holds on candidates kept out of the fit.
+which ``PRECISION`` holds when each half of the candidates is judged by trees fitted to the other.
+Where a half lacks one of the labels, the exact rules stand alone.
 
 Positions are code points, with the end exclusive. Null texts are empty. Rows are
 judged one by one, so repeated rows are kept. The trees learn from every candidate; those with
-equal features and label are one example that weighs as much as all of them. Where no candidate
-is positive, or none negative, there is nothing to tell apart and the exact rules stand alone.
+equal features and label are one example that weighs as much as all of them.
 Everything runs as Spark expressions and Spark's own trees.
 """
 
@@ -138,15 +138,16 @@ def _with_features(found: DataFrame) -> DataFrame:
 def _selected(candidates: DataFrame) -> DataFrame | None:
     """Candidates (row, span) that the trees take; None if all have the same label."""
     columns = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    tested = F.pmod(F.hash("row"), F.lit(4)) == 0
-    equal = candidates.groupBy(*_FEATURES, "label", tested.alias("tested"))
+    equal = candidates.groupBy(*_FEATURES, "label", F.pmod(F.hash("row"), F.lit(2)).alias("half"))
     examples = equal.agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint(eager=True)
-    if examples.filter(~F.col("tested")).select("label").distinct().count() < 2:
+    if examples.select("half", "label").distinct().count() < 4:
         return None
     examples = columns.transform(examples)
-    model = GBTClassifier(maxIter=15, maxDepth=4, seed=7, weightCol="weight").fit(examples.filter(~F.col("tested")))
+    trees = GBTClassifier(maxIter=15, maxDepth=4, seed=7, weightCol="weight")
     score = F.round(vector_to_array("probability")[1], 2)
-    bins = model.transform(examples.filter("tested")).groupBy(score.alias("score"))
+    # Each half is scored by trees that have not seen it, so that precision is measured on all candidates.
+    first, second = (examples.filter(F.col("half") == k) for k in (0, 1))
+    bins = trees.fit(first).transform(second).unionByName(trees.fit(second).transform(first)).groupBy(score.alias("score"))
     counts = bins.agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect()
     least, right, taken = None, 0.0, 0.0
     for row in sorted(counts, reverse=True):
@@ -155,7 +156,7 @@ def _selected(candidates: DataFrame) -> DataFrame | None:
             least = row["score"]
     if least is None:
         return None
-    judged = model.transform(columns.transform(candidates.filter(~F.col("covered"))))
+    judged = trees.fit(examples).transform(columns.transform(candidates.filter(~F.col("covered"))))
     return judged.filter(score >= least).select("row", "span.kind", "span.start", "span.end")
 
 

@@ -387,7 +387,7 @@ def test_trees_learn_from_every_candidate(spark, monkeypatch):
     docs = docs_of(spark, texts)
     pii.find_personal_data(docs)
     candidates = pii._with_features(pii._candidates(docs))
-    assert fitted == [candidates.filter(F.pmod(F.hash("row"), F.lit(4)) != 0).count()]
+    assert fitted[-1] == sum(fitted[:-1]) == candidates.count()
 
 
 def test_exact_rules_equal_the_patterns(spark):
