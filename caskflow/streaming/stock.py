@@ -6,8 +6,9 @@ sale that may still turn out to be the last one. Every micro-batch takes this st
 its alerts, appends them to a table, and replaces the state; a batch that is replayed after a
 restart finds its alerts recorded and adds none.
 
-Running totals are taken within a day first and then over days, so the lines of a product that
-sells all the time are spread over its days. Lines have to come in by time of arrival from one
+Lines are summed per day first; the levels at the start of each day tell on which days an alert is
+possible, and only there it is looked for line by line. So the lines of a product that sells all
+the time are spread over its days. Lines have to come in by time of arrival from one
 micro-batch to the next; within one they may be in any order.
 """
 
@@ -43,15 +44,53 @@ def supplies(opening: DataFrame, clean_purchases: DataFrame, since: dt.date) ->
     return every.groupBy(*STOCK_KEY, "day").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("supplied"))
 
 
-def _last_sales(lines: DataFrame, state: DataFrame, unsold_days: int) -> DataFrame:
-    """The last sale of each product and day, when it turns unsold, and whether another one comes before that."""
+def _days(lines: DataFrame, state: DataFrame, supplied: DataFrame) -> DataFrame:
+    """What moved each product's level per day, and the last sale of a day with the time of the next one."""
     at_no = F.struct(F.col("arrived_at").alias("at"), F.col("arrival_no").alias("no"))
-    sold = lines.filter(F.col("units") > 0).groupBy(*STOCK_KEY, F.to_date("arrived_at").alias("day"))
-    daily = sold.agg(F.min("arrived_at").alias("first_at"), F.max(at_no).alias("last")).drop("day")
-    waiting = state.filter(F.col("last").isNotNull()).select(*STOCK_KEY, F.col("last.at").alias("first_at"), "last")
-    following = F.lead("first_at").over(Window.partitionBy(*STOCK_KEY).orderBy("last"))
+    units, sale = F.col("units"), F.col("units") > 0
+    daily = lines.groupBy(*STOCK_KEY, F.to_date("arrived_at").alias("day")).agg(
+        F.sum("units").alias("sold"),
+        F.sum(F.greatest(units, F.lit(0))).alias("taken"),
+        F.sum(F.greatest(-units, F.lit(0))).alias("returned"),
+        F.min(F.when(sale, F.col("arrived_at"))).alias("first_at"),
+        F.max(F.when(sale, at_no)).alias("last"),
+    )
+    waiting = state.filter(F.col("last").isNotNull()).select(
+        *STOCK_KEY, F.to_date("last.at").alias("day"), F.col("last.at").alias("first_at"), "last"
+    )
+    earlier = state.select(*STOCK_KEY, F.lit(_BEFORE.date()).alias("day"), "sold")
+    every = daily
+    for part in (waiting, earlier, supplied):
+        every = every.unionByName(part, allowMissingColumns=True)
+    later = Window.partitionBy(*STOCK_KEY).orderBy(F.col("day").desc(), F.col("last").desc())
+    following = F.last("first_at", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return every.fillna(0, ["sold", "supplied"]).withColumn("next_at", following)
+
+
+def _marks(days: DataFrame, now: dt.datetime, unsold_days: int) -> DataFrame:
+    """Where an alert is possible, with the level at the start of that day, its receipts included.
+
+    These are the days on which a product can run out, and the moments when a last sale turns unsold.
+    """
+    by_day = Window.partitionBy(*STOCK_KEY).orderBy(F.unix_date("day"))
+    stock = F.sum(F.col("supplied") - F.col("sold"))
+    start = stock.over(by_day.rangeBetween(Window.unboundedPreceding, 0)) + F.col("sold")
+    sold_then = F.coalesce(F.sum("sold").over(by_day.rangeBetween(unsold_days, unsold_days)), F.lit(0))
+    start_then = stock.over(by_day.rangeBetween(Window.unboundedPreceding, unsold_days)) + sold_then
     due = F.col("last.at") + F.make_dt_interval(F.lit(unsold_days))
-    return daily.unionByName(waiting).withColumns({"due": due, "next_at": following})
+    levels = days.withColumns({"start": start, "start_then": start_then, "due": due})
+
+    can_run_out = (F.col("start") + F.col("returned") > 0) & (F.col("start") <= F.col("taken"))
+    passed = F.col("due") <= F.lit(now.isoformat()).cast("timestamp_ntz")
+    unsold = passed & (F.col("next_at").isNull() | (F.col("next_at") > F.col("due")))
+    no_line = [F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit(None).cast("long").alias("arrival_no")]
+    day = F.struct("day", *no_line, "start", F.lit(False).alias("timer"))
+    timer = F.struct(
+        F.to_date("due").alias("day"), F.col("due").alias("arrived_at"), F.col("last.no").alias("arrival_no"),
+        F.col("start_then").alias("start"), F.lit(True).alias("timer"),
+    )
+    found = F.array_compact(F.array(F.when(can_run_out, day), F.when(unsold, timer)))
+    return levels.select(*STOCK_KEY, F.inline(found)).withColumn("units", F.lit(0).cast("long"))
 
 
 def follow_batch(
@@ -62,31 +101,13 @@ def follow_batch(
     ``lines`` have the stock key, ``arrival_no``, ``arrived_at`` and ``units``; ``now`` is the
     latest arrival seen, up to which sales can turn out to be unsold.
     """
-    last = _last_sales(lines, state, unsold_days)
-    passed = F.col("due") <= F.lit(now.isoformat()).cast("timestamp_ntz")
-    alone = F.col("next_at").isNull() | (F.col("next_at") > F.col("due"))
-    timers = last.filter(passed & alone).select(
-        *STOCK_KEY, F.col("last.no").alias("arrival_no"), F.col("due").alias("arrived_at"), F.lit(0).alias("units")
-    )
-    events = lines.withColumn("timer", F.lit(False)).unionByName(timers.withColumn("timer", F.lit(True)))
-    events = events.withColumn("day", F.to_date("arrived_at"))
-
-    # Level at the start of each day with events: everything that came in until then, less earlier sales.
-    nothing = F.lit(0).cast("long")
-    sold = events.groupBy(*STOCK_KEY, "day").agg(F.sum("units").alias("sold")).withColumn("supplied", nothing)
-    earlier = state.select(*STOCK_KEY, F.lit(_BEFORE.date()).alias("day"), "sold", nothing.alias("supplied"))
-    booked = sold.unionByName(earlier).unionByName(supplied.withColumn("sold", nothing))
-    booked = booked.groupBy(*STOCK_KEY, "day").agg(F.sum("sold").alias("sold"), F.sum("supplied").alias("supplied"))
-    days = Window.partitionBy(*STOCK_KEY).orderBy("day")
-    level = F.sum(F.col("supplied") - F.col("sold")).over(days) + F.col("sold")
-    levels = booked.select(*STOCK_KEY, "day", level.alias("start"))
-
+    marks = _marks(_days(lines, state, supplied), now, unsold_days)
+    dated = lines.withColumns({"day": F.to_date("arrived_at"), "timer": F.lit(False)})
+    # The mark of a day has no time, so it comes before the lines; days without one can't have an alert.
     within = Window.partitionBy(*STOCK_KEY, "day").orderBy("arrived_at", "timer", "arrival_no")
-    gone = F.sum("units").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    followed = (
-        events.withColumn("gone", gone)
-        .join(levels, [*STOCK_KEY, "day"])
-        .withColumn("level", (F.col("start") - F.col("gone")).cast("long"))
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    followed = dated.unionByName(marks, allowMissingColumns=True).withColumn(
+        "level", (F.max("start").over(so_far) - F.sum("units").over(so_far)).cast("long")
     )
     ran_out = ~F.col("timer") & (F.col("level") <= 0) & (F.col("level") + F.col("units") > 0)
     alert = F.when(ran_out, "RAN_OUT").when(F.col("timer") & (F.col("level") > 0), "UNSOLD")
@@ -95,11 +116,11 @@ def follow_batch(
     ).filter(F.col("alert").isNotNull())
 
     # The newest sale waits on, unless its time has passed.
-    open_sales = last.filter(F.col("next_at").isNull() & ~passed).select(*STOCK_KEY, nothing.alias("sold"), "last")
-    no_sale = F.lit(None).cast("struct<at: timestamp_ntz, no: long>").alias("last")
-    totals = lines.groupBy(*STOCK_KEY).agg(F.sum("units").alias("sold")).select("*", no_sale)
-    parts = totals.unionByName(open_sales).unionByName(state.select(*STOCK_KEY, "sold", no_sale))
-    return alerts, parts.groupBy(*STOCK_KEY).agg(F.sum("sold").alias("sold"), F.max("last").alias("last"))
+    at_no = F.struct(F.col("arrived_at").alias("at"), F.col("arrival_no").alias("no"))
+    new = lines.select(*STOCK_KEY, F.col("units").alias("sold"), F.when(F.col("units") > 0, at_no).alias("last"))
+    after = new.unionByName(state).groupBy(*STOCK_KEY).agg(F.sum("sold").alias("sold"), F.max("last").alias("last"))
+    due = F.col("last.at") + F.make_dt_interval(F.lit(unsold_days))
+    return alerts, after.withColumn("last", F.when(due > F.lit(now.isoformat()).cast("timestamp_ntz"), F.col("last")))
 
 
 def stock_alerts(

@@ -119,3 +119,20 @@ def test_a_snapshot_keeps_the_last_recorded_version(spark, tmp_path):
     spark.range(50).write.mode("overwrite").parquet(str(tmp_path / "t" / "version=0"))
     assert table.read(before=4).count() == 4
     assert table.write(4, spark.range(5)) and table.read().count() == 5
+
+
+def test_stock_lines_are_shuffled_once_per_question(spark):
+    lines = spark.range(1).selectExpr(
+        "1 as store", "2 as brand", "'a' as description", "'1L' as size", "id as arrival_no",
+        "timestamp_ntz'2025-01-02 10:00:00' as arrived_at", "3L as units",
+    )
+    state = spark.createDataFrame([], stock._STATE)
+    supplied = lines.selectExpr(*stock.STOCK_KEY, "date'1900-01-01' as day", "3L as supplied")
+    alerts, after = stock.follow_batch(lines, state, supplied, dt.datetime(2025, 1, 2, 10))
+    assert [(a.alert, a.level) for a in alerts.collect()] == [("RAN_OUT", 0)]
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning")
+
+    # By day, over the days and within the days; and once for the state.
+    assert shuffles(alerts) == 3 and shuffles(after) == 1
