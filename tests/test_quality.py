@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from caskflow import jobs
 from caskflow.functions.names import normalize_name
-from caskflow.operators import quality
+from caskflow.operators import cleaning, quality
 from caskflow.schemas import REQUIRED_COLUMNS
 
 from samples import data_dir
@@ -43,3 +43,19 @@ def test_column_name_mapping(spark):
 def test_quarantine_gathers_only_lines_that_share_their_key(spark):
     rows = quality.purchase_quarantine(spark.read.parquet(f"{data_dir('sf0.001')}/purchase_lines.parquet"))
     assert "LeftSemi" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clean_purchases_shuffle_only_lines_that_share_their_key(spark):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/purchase_lines.parquet")
+    plan = cleaning.clean_purchases(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_the_first_row_of_a_key_is_kept_whether_or_not_the_key_is_shared(spark):
+    # Made-up rows: a key of its own, a shared one, and shared ones with missing parts.
+    rows = [(1, "a", 5), (2, "b", 7), (2, "b", 6), (None, "c", 2), (None, "c", 1), (3, None, 4), (None, None, 3), (None, None, 3)]
+    df = spark.createDataFrame(rows, "k int, t string, v int")
+    kept = cleaning.keep_first_of_shared(df, ["k", "t"], cleaning.survivor_order(df.columns)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, "a", 5), (2, "b", 6), (None, "c", 1), (3, None, 4), (None, None, 3)], key=str
+    )
