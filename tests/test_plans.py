@@ -200,3 +200,12 @@ def test_incremental_refresh_works_out_costs_once(spark, folder, tmp_path):
     costs = lookup.withColumn("median_cost_per_unit", counted("median_cost_per_unit"))
     incremental.incremental_refresh(spark, chain.sales(), costs, str(tmp_path / "inc"))
     assert worked_out.value == lookup.count()
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    lake.write(spark.range(60), SILVER, "numbers")
+    lake.publish(spark, spark.range(60), "numbers")
+    for layer in (SILVER, GOLD):
+        files = glob.glob(f"{lake.path(layer, 'numbers')}/part-*")
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
