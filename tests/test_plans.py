@@ -209,3 +209,21 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     for layer in (SILVER, GOLD):
         files = glob.glob(f"{lake.path(layer, 'numbers')}/part-*")
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_a_refresh_sums_products_and_months_apart(spark):
+    # Made-up sales: two products in two stores on every month's first day, and lines that lack a part of the key.
+    lines = [(s, b, f"d{b}", "750mL", 1, b, 9.5 * b, 9.5, f"2025-{m:02}-01") for s in (1, 2) for b in (1, 2) for m in range(1, 13)]
+    lines += [(None, 1, "d1", "1L", 2, 1, 3.0, 3.0, "2025-01-02"), (1, None, None, None, None, 2, 8.0, 4.0, "2025-02-01")]
+    lines += [(2, 2, "d2", "750mL", 1, None, None, None, "2025-02-01"), (2, 2, "d2", "750mL", 1, 1, 5.0, 5.0, None)]
+    schema = "store int, brand int, description string, size string, classification int, sales_quantity int, sales_dollars double, sales_price double, day string"
+    sales = spark.createDataFrame(lines, schema).withColumn("sales_date", F.to_date("day"))
+    costs = spark.createDataFrame([(1, "d1", 12.0), (2, "d2", 4.0)], "brand int, description string, median_cost_per_unit double")
+    facts = marts.sales_facts(costing.costed_sales(sales, costs)).cache()
+    sums = marts.refresh_sums(facts).cache()
+    products = marts.product_sums(sums)
+    assert products.count() == 6
+    assert not diff_rows(_rows(marts.sales_time_series(marts.month_sums(sums))), _rows(marts.sales_time_series(facts)))
+    for mart in ("sales_enriched", "product_profitability", "brand_profitability", "loss_makers", "sales_by_store", "size_analysis", "classification_performance"):
+        build = getattr(marts, mart)
+        assert _rows(build(facts)) and not diff_rows(_rows(build(products)), _rows(build(facts))), mart
