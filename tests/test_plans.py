@@ -227,3 +227,8 @@ def test_a_refresh_sums_products_and_months_apart(spark):
     for mart in ("sales_enriched", "product_profitability", "brand_profitability", "loss_makers", "sales_by_store", "size_analysis", "classification_performance"):
         build = getattr(marts, mart)
         assert _rows(build(facts)) and not diff_rows(_rows(build(products)), _rows(build(facts))), mart
+
+
+def test_a_report_on_one_sales_mart_needs_no_sums_for_the_others(spark, folder, monkeypatch):
+    monkeypatch.setattr(marts, "refresh_sums", None)
+    assert jobs.loss_makers_in_stock(spark, folder).columns[:3] == ["brand", "description", "size"]
